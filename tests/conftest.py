@@ -6,6 +6,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -51,6 +52,10 @@ def duck(sql: str, data_dir: str, tables: list[str]):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
