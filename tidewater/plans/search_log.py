@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import match_rate, top_k
 from tidewater.session import new_database
+from tidewater.sources.files import relative_path
 from tidewater.sources.searchlog import parse_search_log, valid_search_log
 from tidewater.sources.tables import read_table
+from tidewater.streaming.sinks import run_checkpointed
 
 
 def search_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +131,29 @@ def approx_top_query_words(spark: SparkSession, data_dir: str, support: float =
         .where(F.col("searches") >= F.col("total") * F.lit(support))
         .select("query_word", "searches")
     )
+
+
+def ingest_search_log_files(spark: SparkSession, folder: str, table_path: str, rejects_path: str, work: str) -> None:
+    """Stream the log files arriving under ``folder`` into a parsed table and a rejects table.
+
+    The file source remembers the files it has read in its checkpoint and the
+    file sinks commit each batch once, so a restart with the same ``work``
+    folder reads only new files and never writes a line twice.
+    """
+    raw = (
+        spark.readStream.format("text")
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select(
+            relative_path(spark, F.col("_metadata.file_path"), folder).alias("path"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("value").alias("line"),
+        )
+    )
+    rows, bad = parse_search_log(raw)
+    rows = rows.drop("line_no")
+    bad = bad.select("path", "line")
+    for df, path, name in ((rows, table_path, "rows"), (bad, rejects_path, "rejects")):
+        writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
+        run_checkpointed(writer, f"{work}/checkpoint-{name}")

@@ -28,9 +28,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(data_dir)
 
 
-def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """All Parquet files of ``folder`` read as a file stream."""
-    reader = spark.readStream.schema(schema)
+def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """All Parquet files of ``folder`` (and its subfolders when ``recursive``) read as a file stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", str(recursive).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
