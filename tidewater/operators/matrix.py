@@ -40,48 +40,51 @@ def matrix_column(rows: DataFrame, index: int) -> DataFrame:
     )
 
 
-def side_checks(rows: DataFrame) -> DataFrame:
-    """Per (problem, side): row count, whether indices are exactly 0..n-1, row length, nulls."""
-    return rows.groupBy("problem", "side").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("row_idx").alias("distinct_idx"),
-        F.min("row_idx").alias("lo"),
-        F.max("row_idx").alias("hi"),
-        F.min(F.size("vals")).alias("min_len"),
-        F.max(F.size("vals")).alias("max_len"),
-        F.max(F.exists("vals", lambda x: x.isNull()).cast("int")).alias("has_null"),
-    ).select(
-        "problem",
-        "side",
-        "n",
-        F.col("min_len").alias("width"),
-        ((F.col("distinct_idx") == F.col("n")) & (F.col("lo") == 0) & (F.col("hi") == F.col("n") - 1)).alias("dense_rows"),
-        (F.col("min_len") == F.col("max_len")).alias("even_rows"),
-        (F.col("has_null") == 0).alias("no_nulls"),
-    )
-
-
 def check_problems(rows: DataFrame) -> DataFrame:
-    """``(problem, valid, reason)`` for every problem, from its two sides' checks."""
-    s = side_checks(rows)
-    left = s.where(F.col("side") == "left").drop("side").select("problem", *[F.col(c).alias(f"l_{c}") for c in s.columns if c not in ("problem", "side")])
-    right = s.where(F.col("side") == "right").drop("side").select("problem", *[F.col(c).alias(f"r_{c}") for c in s.columns if c not in ("problem", "side")])
-    both = left.join(right, "problem", "full_outer")
+    """``(problem, valid, reason)`` for every problem, from one aggregate over its rows.
+
+    ``(problem, side, row_idx)`` identifies a stored row, so a side's indices
+    are exactly 0..n-1 when the smallest is 0 and the largest is n - 1.
+    """
+
+    def on(side: str, col):
+        return F.when(F.col("side") == side, col)
+
+    stats = []
+    for side, p in (("left", "l"), ("right", "r")):
+        stats += [
+            F.count(on(side, F.lit(1))).alias(f"{p}_n"),
+            F.min(on(side, F.col("row_idx"))).alias(f"{p}_lo"),
+            F.max(on(side, F.col("row_idx"))).alias(f"{p}_hi"),
+            F.min(on(side, F.size("vals"))).alias(f"{p}_min_len"),
+            F.max(on(side, F.size("vals"))).alias(f"{p}_max_len"),
+            F.max(on(side, F.exists("vals", lambda x: x.isNull()).cast("int"))).alias(f"{p}_nulls"),
+        ]
+    agg = rows.groupBy("problem").agg(*stats)
+
+    def dense(p: str):
+        return (F.col(f"{p}_lo") == 0) & (F.col(f"{p}_hi") == F.col(f"{p}_n") - 1)
+
     reason = (
-        F.when(F.col("l_n").isNull(), "missing left side")
-        .when(F.col("r_n").isNull(), "missing right side")
-        .when(~F.col("l_dense_rows") | ~F.col("r_dense_rows"), "row indices are not 0..n-1")
-        .when(~F.col("l_even_rows") | ~F.col("r_even_rows"), "rows differ in length")
-        .when(~F.col("l_no_nulls") | ~F.col("r_no_nulls"), "null element")
-        .when(F.col("l_width") != F.col("r_n"), "inner dimensions differ")
+        F.when(F.col("l_n") == 0, "missing left side")
+        .when(F.col("r_n") == 0, "missing right side")
+        .when(~dense("l") | ~dense("r"), "row indices are not 0..n-1")
+        .when((F.col("l_min_len") != F.col("l_max_len")) | (F.col("r_min_len") != F.col("r_max_len")), "rows differ in length")
+        .when((F.col("l_nulls") > 0) | (F.col("r_nulls") > 0), "null element")
+        .when(F.col("l_min_len") != F.col("r_n"), "inner dimensions differ")
     )
-    return both.select("problem", reason.isNull().alias("valid"), reason.alias("reason"))
+    return agg.select("problem", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def multiply(rows: DataFrame) -> DataFrame:
-    """``(problem, i, j, v)``: every cell of left x right for each valid problem, zeros included."""
+    """``(problem, i, j, v)``: every cell of left x right for each valid problem, zeros included.
+
+    Only the left side is filtered to valid problems; the join on
+    ``(problem, t)`` then drops the right cells of every other problem.
+    """
     valid = check_problems(rows).where("valid").select("problem")
-    c = cells(rows.join(valid, "problem", "left_semi"))
-    a = c.where(F.col("side") == "left").select("problem", "i", F.col("j").alias("t"), F.col("v").alias("a"))
-    b = c.where(F.col("side") == "right").select("problem", F.col("i").alias("t"), "j", F.col("v").alias("b"))
+    left = rows.where(F.col("side") == "left").join(valid, "problem", "left_semi")
+    right = rows.where(F.col("side") == "right")
+    a = cells(left).select("problem", "i", F.col("j").alias("t"), F.col("v").alias("a"))
+    b = cells(right).select("problem", F.col("i").alias("t"), "j", F.col("v").alias("b"))
     return a.join(b, ["problem", "t"]).groupBy("problem", "i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("v"))

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import logging
 import time
+from dataclasses import dataclass
+
+import numpy as np
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -38,15 +41,159 @@ def fit_linear(df: DataFrame) -> tuple[LinearRegressionModel, float]:
     return model, seconds
 
 
-def fit_logistic(df: DataFrame, reg: float = 0.0, max_iter: int = 1000) -> LogisticRegressionModel:
-    """Binary logistic regression without intercept on unscaled features.
+@dataclass
+class LogisticWeights:
+    """A logistic model without intercept: ``P(y = 1 | x) = 1 / (1 + exp(-w . x))``."""
 
-    ``reg`` is Spark's regParam: the objective is the mean log-loss plus
-    ``reg / 2`` times the squared weights.
+    coefficients: np.ndarray
+    iterations: int
+
+    def margin(self, features: str = "features"):
+        return sum((F.col(features).getItem(i) * F.lit(float(w)) for i, w in enumerate(self.coefficients)), F.lit(0.0))
+
+    def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
+        """``df`` with ``probability`` of class 1 and ``prediction`` (1 when it exceeds 0.5)."""
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(features)))
+        return df.withColumn("probability", p).withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+
+
+def _softplus(z):
+    """``log(1 + exp(z))`` without overflow."""
+    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
+
+
+def fit_logistic_newton(df: DataFrame, reg: float = 0.0, max_iter: int = 100, tol: float = 1e-10, weight: str | None = None) -> LogisticWeights:
+    """Newton's method on mean log-loss + ``reg / 2`` x squared weights, no intercept.
+
+    Every iteration is one aggregate over the rows giving the loss, the
+    gradient and the k x k Hessian at the current weights; only those numbers
+    reach the driver, where the k x k system is solved.  A step that does not
+    lower the loss is halved.  Newton steps are invariant to feature scale, so
+    unscaled features with very different magnitudes converge in few passes.
     """
+    k = df.select(F.max(F.size("features"))).first()[0] or 0
+    base = df.select(
+        *[F.col("features").getItem(i).alias(f"x{i}") for i in range(k)],
+        F.col("label").cast("double").alias("y"),
+        (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("w"),
+    )
+    x = [F.col(f"x{i}") for i in range(k)]
+
+    def stats(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        m = sum((xi * F.lit(float(b)) for xi, b in zip(x, beta)), F.lit(0.0))
+        scored = base.withColumn("m", m).select(
+            *x,
+            "w",
+            (F.col("w") * F.when(F.col("y") == 1.0, _softplus(-F.col("m"))).otherwise(_softplus(F.col("m")))).alias("wl"),
+            (F.col("w") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))) - F.col("y"))).alias("wd"),
+            (F.col("w") * F.exp(-F.abs(F.col("m"))) / F.pow(F.lit(1.0) + F.exp(-F.abs(F.col("m"))), 2)).alias("wr"),
+        )
+        aggs = [F.sum("w").alias("n"), F.sum("wl").alias("loss")]
+        aggs += [F.sum(F.col("wd") * x[i]).alias(f"g{i}") for i in range(k)]
+        aggs += [F.sum(F.col("wr") * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+        row = scored.agg(*aggs).first()
+        n = row["n"] or 1.0
+        g = np.array([row[f"g{i}"] for i in range(k)]) / n + reg * beta
+        h = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                h[i, j] = h[j, i] = row[f"h{i}_{j}"] / n
+        h += reg * np.eye(k)
+        return row["loss"] / n + 0.5 * reg * float(beta @ beta), g, h
+
+    beta = np.zeros(k)
+    loss, g, h = stats(beta)
+    it = 0
+    for it in range(1, max_iter + 1):
+        step = np.linalg.lstsq(h, g, rcond=None)[0]
+        t = 1.0
+        while True:
+            cand = beta - t * step
+            c_loss, c_g, c_h = stats(cand)
+            if c_loss <= loss + 1e-15 * abs(loss) or t < 1e-8:
+                break
+            t /= 2
+        converged = abs(loss - c_loss) <= tol * max(1.0, abs(loss)) and np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(cand)))
+        beta, loss, g, h = cand, c_loss, c_g, c_h
+        if converged or np.max(np.abs(g)) < 1e-14:
+            break
+    return LogisticWeights(beta, it)
+
+
+def newton_on_summary(x: np.ndarray, y: np.ndarray, w: np.ndarray, reg: float = 0.0, max_iter: int = 200, tol: float = 1e-12) -> LogisticWeights:
+    """``fit_logistic_newton`` on an in-memory weighted summary of distinct rows."""
+    n = w.sum() or 1.0
+
+    def stats(beta):
+        m = x @ beta
+        loss = np.where(y == 1.0, np.logaddexp(0.0, -m), np.logaddexp(0.0, m))
+        p = 0.5 * (1.0 + np.tanh(0.5 * m))
+        g = x.T @ (w * (p - y)) / n + reg * beta
+        h = (x.T * (w * p * (1.0 - p))) @ x / n + reg * np.eye(len(beta))
+        return float(w @ loss) / n + 0.5 * reg * float(beta @ beta), g, h
+
+    beta = np.zeros(x.shape[1])
+    loss, g, h = stats(beta)
+    it = 0
+    for it in range(1, max_iter + 1):
+        step = np.linalg.lstsq(h, g, rcond=None)[0]
+        t = 1.0
+        while True:
+            cand = beta - t * step
+            c_loss, c_g, c_h = stats(cand)
+            if c_loss <= loss + 1e-15 * abs(loss) or t < 1e-8:
+                break
+            t /= 2
+        done = abs(loss - c_loss) <= tol * max(1.0, abs(loss)) and np.max(np.abs(t * step)) <= 1e-10 * max(1.0, np.max(np.abs(cand)))
+        beta, loss, g, h = cand, c_loss, c_g, c_h
+        if done:
+            break
+    return LogisticWeights(beta, it)
+
+
+def check_binary_labels(df: DataFrame) -> None:
     labels = {r[0] for r in df.select("label").distinct().limit(3).collect()}
     if not labels <= {0.0, 1.0}:
         raise ValueError(f"labels must be 0 or 1, found {sorted(labels)}")
+
+
+# Largest number of distinct weighted rows solved in memory after collapsing duplicates.
+SUMMARY_ROW_LIMIT = 200_000
+
+
+def fit_logistic(df: DataFrame, reg: float = 0.0, max_iter: int = 1000, solver: str = "lbfgs", collapse_duplicates: bool = False):
+    """Binary logistic regression without intercept on unscaled features.
+
+    ``reg`` is Spark's regParam: the objective is the mean log-loss plus
+    ``reg / 2`` times the squared weights.  ``solver='lbfgs'`` runs
+    ``pyspark.ml``'s solver; ``'newton'`` runs ``fit_logistic_newton``.
+
+    With ``collapse_duplicates`` equal rows are first merged into one weighted
+    row by a distributed aggregate, which leaves the objective unchanged.  When
+    features come from a small code table the merged summary is bounded
+    whatever the input size; if it has at most ``SUMMARY_ROW_LIMIT`` rows it is
+    solved in memory by Newton's method, otherwise by the distributed Newton.
+    """
+    check_binary_labels(df)
+    weight = None
+    if collapse_duplicates:
+        df = df.groupBy("features", "label").agg(F.count(F.lit(1)).cast("double").alias("_w"))
+        weight = "_w"
+        summary = df.limit(SUMMARY_ROW_LIMIT + 1).collect()
+        if len(summary) <= SUMMARY_ROW_LIMIT:
+            if not summary:
+                return LogisticWeights(np.zeros(0), 0)
+            x = np.array([r.features for r in summary], dtype=float)
+            y = np.array([r.label for r in summary], dtype=float)
+            w = np.array([r._w for r in summary], dtype=float)
+            return newton_on_summary(x, y, w, reg=reg)
+        solver = "newton"
+    if solver == "newton":
+        data = df.select("features", "label", *([weight] if weight else [])).persist()
+        try:
+            return fit_logistic_newton(data, reg=reg, max_iter=min(max_iter, 200), weight=weight)
+        finally:
+            data.unpersist()
     lr = LogisticRegression(
         family="binomial",
         fitIntercept=False,
@@ -56,11 +203,15 @@ def fit_logistic(df: DataFrame, reg: float = 0.0, max_iter: int = 1000) -> Logis
         maxIter=max_iter,
         tol=1e-12,
     )
+    if weight:
+        lr = lr.setWeightCol(weight)
     return lr.fit(labeled_features(df))
 
 
 def predict(model, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns, ``label``, ``prediction`` and, for classifiers, ``probability`` of class 1."""
+    if isinstance(model, LogisticWeights):
+        return model.transform(df).select(*keep, F.col("label").cast("double"), "prediction", "probability")
     scored = model.transform(labeled_features(df))
     cols = [*keep, "label", "prediction"]
     if "probability" in scored.columns:
@@ -72,7 +223,8 @@ def predict(model, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def coefficients(spark: SparkSession, model, names: list[str], intercept: bool = False) -> DataFrame:
     """``(term, weight)`` rows of a fitted linear model."""
     rows = [("intercept", float(model.intercept))] if intercept else []
-    rows += [(n, float(w)) for n, w in zip(names, model.coefficients.toArray())]
+    weights = model.coefficients if isinstance(model, LogisticWeights) else model.coefficients.toArray()
+    rows += [(n, float(w)) for n, w in zip(names, weights)]
     return spark.createDataFrame(rows, "term string, weight double")
 
 

@@ -43,7 +43,7 @@ def bankruptcy_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _split_ratings(spark, data_dir).cache()
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    model = ml.fit_logistic(train, reg=0.0)
+    model = ml.fit_logistic(train, reg=0.0, collapse_duplicates=True)
     err = ml.error_rate(ml.predict(model, test)).collect()[0].error
     counts = {r.split: r.n for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     data.unpersist()
@@ -55,7 +55,7 @@ def bankruptcy_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the unpenalised logistic model fitted on the training split of the ratings."""
     train = _split_ratings(spark, data_dir).where(F.col("split") == "train")
-    return ml.coefficients(spark, ml.fit_logistic(train, reg=0.0), list(RATING_NAMES))
+    return ml.coefficients(spark, ml.fit_logistic(train, reg=0.0, collapse_duplicates=True), list(RATING_NAMES))
 
 
 # --- linear regression --------------------------------------------------------

@@ -86,11 +86,9 @@ def search_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_click_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per hit rank and their share of all valid searches."""
-    per_rank = search_log(spark, data_dir).groupBy("hit_rank").agg(F.count(F.lit(1)).alias("searches"))
-    total = per_rank.agg(F.sum("searches").alias("total"))
-    return per_rank.crossJoin(F.broadcast(total)).select(
-        "hit_rank", "searches", (F.col("searches") / F.col("total")).alias("share")
-    )
+    per_rank = search_log(spark, data_dir).groupBy("hit_rank").agg(F.count(F.lit(1)).alias("searches")).cache()
+    total = per_rank.agg(F.sum("searches")).first()[0] or 0
+    return per_rank.select("hit_rank", "searches", (F.col("searches") / F.lit(float(total))).alias("share"))
 
 
 def first_result_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +121,9 @@ def approx_top_query_words(spark: SparkSession, data_dir: str, support: float =
     it saw; the support threshold then keeps only the heavy words.  Counts are
     exact, which is within any approximation budget.
     """
-    log = search_log(spark, data_dir).select("query_word")
-    counts = log.groupBy("query_word").agg(F.count(F.lit(1)).alias("searches"))
-    total = log.agg(F.count(F.lit(1)).alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("searches") >= F.col("total") * F.lit(support))
-        .select("query_word", "searches")
-    )
+    counts = search_log(spark, data_dir).groupBy("query_word").agg(F.count(F.lit(1)).alias("searches")).cache()
+    total = counts.agg(F.sum("searches")).first()[0] or 0
+    return counts.where(F.col("searches") >= F.lit(total * support))
 
 
 def ingest_search_log_files(spark: SparkSession, folder: str, table_path: str, rejects_path: str, work: str) -> None:
