@@ -1,12 +1,12 @@
 """PageRank over an edge table ``(src, dst)``.
 
 Each round joins the ranks to the weighted edges on ``src`` and sums the
-contributions by ``dst``.  The join is left to Spark: it broadcasts a small
-rank table, and otherwise adaptive execution splits a source with a huge
-out-degree across tasks.  The sum is a partial-then-final aggregate, so a
-vertex receiving a large share of all edges is reduced map-side.  Every few
-rounds the ranks are written to the shared work folder and read back, which
-keeps the plan short without recomputing earlier rounds.
+contributions by ``dst``.  Edges are weighted (multiplicity / out-degree) and
+hash-partitioned by ``src`` once, so no round moves the edge table again.  The
+sum is a partial-then-final aggregate, so a vertex receiving a large share of
+all edges is reduced map-side before the shuffle.  Every few rounds the ranks
+are checkpointed to the shared checkpoint folder, which keeps the plan short
+and survives the loss of executors without recomputing earlier rounds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import new_work_dir
+from tidewater.session import checkpoint_root
 
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,20 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
     return multiplicity.join(out_degree, "src").select("src", "dst", (F.col("m") / F.col("d")).alias("w"))
 
 
-def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = None, checkpoint_every: int = 5, work: str | None = None) -> DataFrame:
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint keeps the output partitioning, so a rank table that came
+    out of the sum by ``dst`` still lines up with edges partitioned by ``src``.
+    """
+    df = df.cache()
+    df.count()
+    cut = df.checkpoint()
+    df.unpersist()
+    return cut
+
+
+def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = None, checkpoint_every: int = 10) -> DataFrame:
     """Ranks ``(id, rank)`` after ``iterations`` rounds over ``edges`` (``src``, ``dst``).
 
     Without ``damping`` the ranks are undamped: sources start at 1.0, a
@@ -32,19 +45,23 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
     drops out.  With ``damping`` d, every vertex of the edge list starts at 1.0
     and keeps a rank of ``(1 - d) + d * received``.  Repeated edges count
     separately and self-loops count.
+
+    The weighted edges are hash-partitioned by ``src`` once and kept; each
+    round's sum by ``dst`` yields ranks hash-partitioned the same way, so a
+    sort-merge join between them needs no exchange and the only shuffle per
+    round is the partially aggregated contributions.  A small rank table is
+    broadcast instead.
     """
     spark = edges.sparkSession
-    work = work or new_work_dir(spark, "pagerank")
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.select(F.col("src").cast("string"), F.col("dst").cast("string"))
-    edges.transform(weighted_edges).write.parquet(f"{work}/edges")
-    w = spark.read.parquet(f"{work}/edges")
+    w = _materialize(weighted_edges(edges).repartition(parts, "src"))
     if damping is None:
-        ranks = edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
         vertices = None
+        ranks = edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
     else:
-        vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-        vertices.write.parquet(f"{work}/vertices")
-        vertices = spark.read.parquet(f"{work}/vertices")
+        vertices = _materialize(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct())
         ranks = vertices.withColumn("rank", F.lit(1.0))
     for i in range(1, iterations + 1):
         sent = ranks.join(w, ranks.id == w.src).select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"))
@@ -54,7 +71,5 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
             received = sent.unionByName(vertices.withColumn("c", F.lit(0.0)))
             ranks = received.groupBy("id").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
         if i % checkpoint_every == 0 or i == iterations:
-            path = f"{work}/ranks-{i}"
-            ranks.write.parquet(path)
-            ranks = spark.read.parquet(path)
+            ranks = _materialize(ranks)
     return ranks
