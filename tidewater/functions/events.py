@@ -20,9 +20,13 @@ def _member_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def click_event_columns(value: Column) -> dict[str, Column]:
-    """Typed event fields of a JSON message ``value`` plus a ``valid`` flag."""
-    v = F.try_parse_json(value)
+def parse_json_value(value: Column) -> Column:
+    """The JSON text ``value`` as a VARIANT, or null when it is not valid JSON."""
+    return F.try_parse_json(value)
+
+
+def click_event_columns(v: Column) -> dict[str, Column]:
+    """Typed event fields of a parsed JSON message ``v`` (a VARIANT) plus a ``valid`` flag."""
     uid_type = _member_type(v, "$.uid")
     uid = F.try_variant_get(v, "$.uid", "string")
     count_type = _member_type(v, "$.click_count")

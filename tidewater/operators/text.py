@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.tokens import space_tokens, text_words
+from tidewater.functions.tokens import space_tokens
 from tidewater.operators.aggregates import top_k
 
 
@@ -21,8 +21,12 @@ def word_count(df: DataFrame, col: str, keep_empty: bool = True) -> DataFrame:
 
 
 def document_word_count(df: DataFrame, col: str = "text") -> DataFrame:
-    """Occurrences ``n`` of every non-empty word of prose split at spaces and line breaks."""
-    words = df.select(F.explode(text_words(col)).alias("word"))
+    """Occurrences ``n`` of every non-empty word of prose split at spaces and line breaks.
+
+    Pieces are exploded first and empty ones dropped by a plain filter, which
+    stays inside whole-stage code generation.
+    """
+    words = df.select(F.explode(F.split(F.col(col), "[ \r\n]", -1)).alias("word")).where(F.col("word") != "")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 

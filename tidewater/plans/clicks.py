@@ -26,7 +26,7 @@ def clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed click events of every valid record, redeliveries included."""
-    return parse_click_messages(read_table(spark, data_dir, "click_messages"))[0]
+    return parse_click_messages(read_table(spark, data_dir, "click_messages", spread=True))[0]
 
 
 def batch_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def encode_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_click_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish each valid event once as a keyless JSON message; read the topic back."""
-    records = read_table(spark, data_dir, "click_messages").dropDuplicates(["topic", "partition", "offset"])
+    records = read_table(spark, data_dir, "click_messages", spread=True).dropDuplicates(["topic", "partition", "offset"])
     events = parse_click_messages(records)[0]
     encoded = events.select(
         encode_click_event(F.col("uid"), F.col("event_time"), F.col("os_type"), F.col("click_count")).alias("value")

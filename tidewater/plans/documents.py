@@ -10,4 +10,4 @@ from tidewater.sources.tables import read_table
 
 def top_document_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words over all documents (rank, word, n)."""
-    return top_words(read_table(spark, data_dir, "documents").select("text"), "text", 10)
+    return top_words(read_table(spark, data_dir, "documents", spread=True).select("text"), "text", 10)

@@ -19,7 +19,7 @@ from tidewater.streaming.sinks import run_checkpointed
 
 
 def search_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_search_log(read_table(spark, data_dir, "query_log"))
+    return valid_search_log(read_table(spark, data_dir, "query_log", spread=True))
 
 
 def ingest_search_log(lines: DataFrame, table: str, quarantine_table: str) -> None:
@@ -32,7 +32,7 @@ def ingest_search_log(lines: DataFrame, table: str, quarantine_table: str) -> No
 def search_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log into a new database and return the parsed table."""
     db = new_database(spark, "search_log")
-    ingest_search_log(read_table(spark, data_dir, "query_log"), f"{db}.search_log", f"{db}.search_log_rejects")
+    ingest_search_log(read_table(spark, data_dir, "query_log", spread=True), f"{db}.search_log", f"{db}.search_log_rejects")
     return spark.table(f"{db}.search_log")
 
 
@@ -86,8 +86,9 @@ def search_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_click_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per hit rank and their share of all valid searches."""
-    per_rank = search_log(spark, data_dir).groupBy("hit_rank").agg(F.count(F.lit(1)).alias("searches")).cache()
-    total = per_rank.agg(F.sum("searches")).first()[0] or 0
+    log = search_log(spark, data_dir)
+    total = log.select("hit_rank").count()
+    per_rank = log.groupBy("hit_rank").agg(F.count(F.lit(1)).alias("searches"))
     return per_rank.select("hit_rank", "searches", (F.col("searches") / F.lit(float(total))).alias("share"))
 
 
@@ -121,8 +122,9 @@ def approx_top_query_words(spark: SparkSession, data_dir: str, support: float =
     it saw; the support threshold then keeps only the heavy words.  Counts are
     exact, which is within any approximation budget.
     """
-    counts = search_log(spark, data_dir).groupBy("query_word").agg(F.count(F.lit(1)).alias("searches")).cache()
-    total = counts.agg(F.sum("searches")).first()[0] or 0
+    log = search_log(spark, data_dir)
+    total = log.select("query_word").count()
+    counts = log.groupBy("query_word").agg(F.count(F.lit(1)).alias("searches"))
     return counts.where(F.col("searches") >= F.lit(total * support))
 
 

@@ -13,7 +13,7 @@ HUB_HOST = "hub.portal.test"
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_pages")
+    return read_table(spark, data_dir, "web_pages", spread=True)
 
 
 def extract_page_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,18 +23,18 @@ WINDOW, SLIDE = "10 seconds", "2 seconds"
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word over all word messages, redeliveries counted again."""
-    return word_count(read_table(spark, data_dir, "word_messages"), "value")
+    return word_count(read_table(spark, data_dir, "word_messages", spread=True), "value")
 
 
 def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word of every message with its 0-based position."""
-    words = tokenize(read_table(spark, data_dir, "word_messages"), "value", keep=("topic", "partition", "offset"))
+    words = tokenize(read_table(spark, data_dir, "word_messages", spread=True), "value", keep=("topic", "partition", "offset"))
     return words.select("topic", "partition", "offset", F.col("pos").cast("int"), "word")
 
 
 def top_words_per_window(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of every 10 s window sliding by 2 s."""
-    counts = windowed_word_counts(read_table(spark, data_dir, "word_messages"), WINDOW, SLIDE)
+    counts = windowed_word_counts(read_table(spark, data_dir, "word_messages", spread=True), WINDOW, SLIDE)
     ranked = top_k_per_group(counts, "window_start", "n", "word", k)
     return ranked.select("window_start", F.col("rank").cast("int"), "word", "n")
 

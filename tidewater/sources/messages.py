@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidewater.functions.events import click_event_columns
+from tidewater.functions.evaluation import with_computed
+from tidewater.functions.events import click_event_columns, parse_json_value
 from tidewater.sources.tables import table_path
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "key", "value", "timestamp")
@@ -68,8 +69,9 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def parse_click_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(events, quarantine)``: typed click events and the records that are not events."""
-    cols = click_event_columns(F.col("value"))
-    staged = messages.select(*MESSAGE_COLUMNS, *[c.alias(f"_{n}") for n, c in cols.items()])
+    parsed = with_computed(messages.select(*MESSAGE_COLUMNS), "_json", parse_json_value(F.col("value")))
+    cols = click_event_columns(F.col("_json"))
+    staged = parsed.select(*MESSAGE_COLUMNS, *[c.alias(f"_{n}") for n, c in cols.items()])
     events = staged.where("_valid").select(
         "topic",
         "partition",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.evaluation import with_computed
 from tidewater.functions.numbers import int32_or_null
 from tidewater.sources.lines import split_valid
 
@@ -23,10 +24,11 @@ def _fields(line: Column) -> Column:
 
 def parse_search_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(rows, quarantine)`` from a line table of the search log."""
-    f = _fields(F.col("line"))
+    split = with_computed(lines.select("path", "line_no", "line"), "_f", _fields(F.col("line")))
+    f = F.col("_f")
     rank = int32_or_null(F.trim(f.getItem(3)))
     seq = int32_or_null(F.trim(f.getItem(4)))
-    staged = lines.select("path", "line_no", "line", f.alias("_f"), rank.alias("_rank"), seq.alias("_seq"))
+    staged = split.select("path", "line_no", "line", "_f", rank.alias("_rank"), seq.alias("_seq"))
     valid = (F.size("_f") >= 6) & F.col("_rank").isNotNull() & F.col("_seq").isNotNull()
     rows = [
         F.col("path"),
