@@ -104,3 +104,16 @@ def test_merge_inventory_and_size(spark, tmp_path):
     data = [f for f in os.listdir(dst) if f.startswith("part-")]
     assert len(data) == 1
     assert sorted(r.line for r in read_text_lines(spark, dst).collect()) == sorted(["a", "b\r", "", "天"])
+
+
+def test_cli_ingest_rerun_replaces(spark, sf_dir, tmp_path):
+    from tidewater.cli import main
+
+    out = str(tmp_path / "warehouse")
+    args = ["search-log-ingest", "--input", f"{sf_dir}/query_log.parquet", "--output", out, "--database", "cli_logs"]
+    main(args)
+    first = spark.table("cli_logs.search_log").count()
+    main(args)
+    assert spark.table("cli_logs.search_log").count() == first
+    total = spark.read.parquet(f"{sf_dir}/query_log.parquet").count()
+    assert first + spark.table("cli_logs.search_log_rejects").count() == total
