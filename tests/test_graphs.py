@@ -88,6 +88,20 @@ def test_pagerank_matches_brute_force(spark, damping):
         assert got[k] == pytest.approx(want[k], rel=1e-9)
 
 
+@pytest.mark.parametrize("damping", [None, 0.85])
+def test_pagerank_salting_keeps_results(spark, damping):
+    """A hub source with many out-edges, spread over salt buckets, gives the same ranks."""
+    edges = [("hub", f"v{i}") for i in range(40)] + [(f"v{i}", "hub") for i in range(0, 40, 3)] + [("v1", "v2"), ("v2", "v2")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    plain = {r.id: r.rank for r in pagerank(df, 7, damping=damping).collect()}
+    salted = {r.id: r.rank for r in pagerank(df, 7, damping=damping, bucket_edges=4).collect()}
+    want = brute_pagerank(edges, 7, damping)
+    assert plain.keys() == salted.keys() == want.keys()
+    for k in want:
+        assert salted[k] == pytest.approx(want[k], rel=1e-9)
+        assert plain[k] == pytest.approx(want[k], rel=1e-9)
+
+
 @pytest.mark.parametrize("damping", [None, 0.85])
 def test_pagerank_on_link_edges(spark, sf_dir, damping):
     edges = duck("SELECT src, dst FROM link_edges", sf_dir, ["link_edges"])

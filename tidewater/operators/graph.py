@@ -2,7 +2,8 @@
 
 Each round joins the ranks to the weighted edges on ``src`` and sums the
 contributions by ``dst``.  Edges are weighted (multiplicity / out-degree) and
-hash-partitioned by ``src`` once, so no round moves the edge table again.  The
+hash-partitioned by ``(src, salt)`` once, so no round moves the edge table
+again; sources with huge out-degrees are salted over several buckets.  The
 sum is a partial-then-final aggregate, so a vertex receiving a large share of
 all edges is reduced map-side before the shuffle.  Every few rounds the ranks
 are checkpointed to the shared checkpoint folder, which keeps the plan short
@@ -17,11 +18,31 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpoint_root
 
 
-def weighted_edges(edges: DataFrame) -> DataFrame:
-    """``(src, dst, w)``: each distinct edge with its multiplicity over the source's out-degree."""
+def weighted_edges(edges: DataFrame, bucket_edges: int = 1_000_000) -> DataFrame:
+    """``(src, salt, dst, w)``: each distinct edge with its multiplicity over the source's out-degree.
+
+    A source with more than ``bucket_edges`` out-edges has them spread over
+    ``ceil(d / bucket_edges)`` salt buckets by a hash of ``dst``; every other
+    edge has salt 0.
+    """
     multiplicity = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
-    return multiplicity.join(out_degree, "src").select("src", "dst", (F.col("m") / F.col("d")).alias("w"))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(bucket_edges))).cast("int")
+    return multiplicity.join(out_degree, "src").select(
+        "src",
+        F.pmod(F.xxhash64("dst"), buckets).cast("int").alias("salt"),
+        "dst",
+        (F.col("m") / F.col("d")).alias("w"),
+    )
+
+
+def salted_sources(w: DataFrame) -> DataFrame:
+    """``(src, buckets)`` of the sources whose edges are spread over several salt buckets."""
+    return w.groupBy("src").agg((F.max("salt") + 1).alias("buckets")).where(F.col("buckets") > 1)
+
+
+# Largest number of salted sources broadcast to every task (at most |E| / bucket_edges).
+BROADCAST_HOT_SOURCES = 1_000_000
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -37,7 +58,7 @@ def _materialize(df: DataFrame) -> DataFrame:
     return cut
 
 
-def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = None, checkpoint_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = None, checkpoint_every: int = 10, bucket_edges: int = 1_000_000) -> DataFrame:
     """Ranks ``(id, rank)`` after ``iterations`` rounds over ``edges`` (``src``, ``dst``).
 
     Without ``damping`` the ranks are undamped: sources start at 1.0, a
@@ -46,17 +67,24 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
     and keeps a rank of ``(1 - d) + d * received``.  Repeated edges count
     separately and self-loops count.
 
-    The weighted edges are hash-partitioned by ``src`` once and kept; each
-    round's sum by ``dst`` yields ranks hash-partitioned the same way, so a
-    sort-merge join between them needs no exchange and the only shuffle per
-    round is the partially aggregated contributions.  A small rank table is
+    The weighted edges are hash-partitioned by ``(src, salt)`` once and kept,
+    so no round moves the edge table.  A source with more than
+    ``bucket_edges`` out-edges is salted: its edges are spread over several
+    buckets and its rank row is repeated once per bucket, so no task holds
+    more than about ``bucket_edges`` edges of one source.  Per round only the
+    rank table (one row per vertex, plus one per extra bucket) and the
+    partially aggregated contributions are shuffled; a small rank table is
     broadcast instead.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.select(F.col("src").cast("string"), F.col("dst").cast("string"))
-    w = _materialize(weighted_edges(edges).repartition(parts, "src"))
+    w = _materialize(weighted_edges(edges, bucket_edges).repartition(parts, "src", "salt"))
+    hot = _materialize(salted_sources(w))
+    n_hot = hot.count()
+    if n_hot and n_hot <= BROADCAST_HOT_SOURCES:
+        hot = F.broadcast(hot)
     if damping is None:
         vertices = None
         ranks = edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
@@ -64,7 +92,15 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
         vertices = _materialize(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct())
         ranks = vertices.withColumn("rank", F.lit(1.0))
     for i in range(1, iterations + 1):
-        sent = ranks.join(w, ranks.id == w.src).select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"))
+        if n_hot:
+            salted = ranks.join(hot, ranks.id == hot.src, "left").select(
+                "id", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt"), "rank"
+            )
+        else:
+            salted = ranks.select("id", F.lit(0).alias("salt"), "rank")
+        sent = salted.join(w, (salted.id == w.src) & (salted.salt == w.salt)).select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c")
+        )
         if vertices is None:
             ranks = sent.groupBy("id").agg(F.sum("c").alias("rank"))
         else:
