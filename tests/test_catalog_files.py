@@ -7,7 +7,15 @@ import os
 
 from conftest import duck, rows_of, same_rows
 
-from tidewater.operators.catalog import create_external_table, create_table, drop_table, list_tables, load_into_table, scan_table
+from tidewater.operators.catalog import (
+    create_external_table,
+    create_table,
+    drop_table,
+    list_tables,
+    load_into_table,
+    load_text_into_table,
+    scan_table,
+)
 from tidewater.plans import catalog_jobs as cj
 from tidewater.plans import files as fl
 from tidewater.session import new_database
@@ -117,3 +125,16 @@ def test_cli_ingest_rerun_replaces(spark, sf_dir, tmp_path):
     assert spark.table("cli_logs.search_log").count() == first
     total = spark.read.parquet(f"{sf_dir}/query_log.parquet").count()
     assert first + spark.table("cli_logs.search_log_rejects").count() == total
+
+
+def test_load_text_files_appends(spark, tmp_path):
+    folder = tmp_path / "kv"
+    folder.mkdir()
+    (folder / "part-0.txt").write_bytes("1\x01val_1\n 2\x01x\nnokey\n".encode())
+    db = new_database(spark, "load")
+    name = f"{db}.src"
+    create_table(spark, name, cj.KV_SCHEMA)
+    load_text_into_table(spark, str(folder), name)
+    load_text_into_table(spark, str(folder), name)
+    got = sorted((tuple(r) for r in scan_table(spark, name).collect()), key=repr)
+    assert got == sorted([(1, "val_1"), (None, "x"), (None, None)] * 2, key=repr)

@@ -8,6 +8,10 @@ them leaves the files in place.  None of this needs Hive support.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.functions.numbers import int32_or_null
+from tidewater.sources.lines import read_lines
 
 
 def create_table(spark: SparkSession, name: str, schema: str, fmt: str = "parquet") -> None:
@@ -20,6 +24,27 @@ def load_into_table(df: DataFrame, name: str) -> None:
     df.write.insertInto(name)
 
 
+def load_text_into_table(spark: SparkSession, path: str, name: str, sep: str = "\x01") -> None:
+    """Append the delimited text files under ``path`` to table ``name``.
+
+    Field i of each line fills column i of the table; missing fields and
+    values that do not fit the column type become null, extra fields are
+    ignored, and every line becomes a row.
+    """
+    fields = spark.table(name).schema.fields
+    f = F.split(F.col("line"), sep, -1)
+    cols = []
+    for i, field in enumerate(fields):
+        text = F.when(F.size(f) > i, f.getItem(i))
+        if field.dataType.simpleString() == "int":
+            cols.append(int32_or_null(text).alias(field.name))
+        elif field.dataType.simpleString() == "string":
+            cols.append(text.alias(field.name))
+        else:
+            cols.append(text.try_cast(field.dataType).alias(field.name))
+    load_into_table(read_lines(spark, path).select(*cols), name)
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 

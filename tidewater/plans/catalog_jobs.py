@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.catalog import create_table, load_into_table, scan_table
+from tidewater.operators.catalog import create_external_table, create_table, load_into_table, scan_table
 from tidewater.session import new_database
 from tidewater.sources.kv import parse_kv
 from tidewater.sources.tables import read_table
@@ -99,8 +99,6 @@ def ratings_external_table(spark: SparkSession, folder: str, table: str | None =
 
     The table is external: dropping it keeps the files.
     """
-    from tidewater.operators.catalog import create_external_table
-
     name = table or f"{new_database(spark, 'ratings')}.Bankruptcy"
     create_external_table(spark, name, RATINGS_SCHEMA, folder, sep="\t")
     return scan_table(spark, name)
