@@ -100,3 +100,33 @@ def test_topic_folder_round_trip(spark, tmp_path):
     assert sorted(r.value for r in read_topic(spark, target).collect()) == ["", " a  b "]
     assert all(r.key is None for r in read_topic(spark, target).collect())
     assert os.path.isdir(target)
+
+
+def test_grouping_helpers(spark):
+    from tidewater.functions.numbers import finite_double_or_null
+    from tidewater.operators.aggregates import count_by, distinct_values, sum_by
+
+    df = spark.createDataFrame([("u1", 2), ("u1", 3), ("u2", 1), (None, 4)], "uid string, clicks int")
+    assert sorted((tuple(r) for r in count_by(df, "uid").collect()), key=repr) == sorted([("u1", 2), ("u2", 1), (None, 1)], key=repr)
+    assert dict((r.uid, r.total) for r in sum_by(df, ["uid"], "clicks", "total").collect()) == {"u1": 5, "u2": 1, None: 4}
+    assert distinct_values(df, "uid").count() == 3
+    nums = spark.createDataFrame([("1.5",), ("3e-05",), ("NA",), ("",), ("inf",), (" 2",)], "t string")
+    got = [r.v for r in nums.select(finite_double_or_null(F.col("t")).alias("v")).collect()]
+    assert got == [1.5, 3e-05, None, None, None, None]
+
+
+def test_per_trigger_click_sums(spark, tmp_path):
+    from tidewater.streaming.micro_batch import batch_user_click_sums
+
+    src = tmp_path / "clicks"
+    schema = "topic string, partition int, offset long, key string, value string, timestamp timestamp"
+    # Made-up click messages for the test, one file per micro-batch.
+    first = [("t", 0, 0, None, '{"uid":"a","click_count":2}', None), ("t", 0, 1, None, '{"uid":"a","click_count":"3"}', None)]
+    second = [("t", 0, 2, None, '{"uid":"a","click_count":1}', None), ("t", 0, 3, None, "not json", None)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(src / "1"))
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(src / "2"))
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(str(src))
+    work = new_work_dir(spark, "click_batches")
+    batch_user_click_sums(stream, f"{work}/out", f"{work}/cp", available_now=True)
+    totals = sorted(r.clicks for r in spark.read.parquet(f"{work}/out").collect())
+    assert totals == [1, 5]
