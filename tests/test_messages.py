@@ -127,3 +127,15 @@ def test_click_ingest_survives_restart(spark, sf_dir, tmp_path):
 def test_stream_source_reads_one_table(spark, sf_dir):
     stream = table_stream(spark, sf_dir, "word_messages")
     assert stream.isStreaming and "value" in stream.columns
+
+
+def test_stream_over_empty_input_gives_no_rows(spark, tmp_path):
+    from tidewater.streaming.aggregates import windowed_message_counts
+    from tidewater.streaming.runs import aggregate_to_date
+
+    folder = tmp_path / "empty"
+    folder.mkdir()
+    schema = "topic string, partition int, offset long, key string, value string, timestamp timestamp"
+    stream = spark.readStream.schema(schema).parquet(str(folder))
+    got = aggregate_to_date(spark, windowed_message_counts(stream, "10 seconds", "2 seconds"), ["window_start", "window_end"], "empty")
+    assert got.count() == 0 and got.columns == ["window_start", "window_end", "messages"]

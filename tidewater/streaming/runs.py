@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import new_work_dir
@@ -16,8 +17,10 @@ def aggregate_to_date(spark: SparkSession, aggregate: DataFrame, keys: list[str]
     work = work or new_work_dir(spark, label)
     log = f"{work}/updates"
     run_update_log(aggregate, log, f"{work}/checkpoint")
-    schema = aggregate.schema
     try:
         return latest_rows(spark, log, keys)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        # No batch produced rows: the input held nothing to aggregate.
+        return spark.createDataFrame([], aggregate.schema)

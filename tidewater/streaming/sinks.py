@@ -48,14 +48,9 @@ def run_update_log(aggregate: DataFrame, folder: str, checkpoint: str, available
     return run_checkpointed(update_log_writer(aggregate, folder), checkpoint, available_now)
 
 
-def latest_rows(spark: SparkSession, folder: str, keys: list[str], schema: str | None = None) -> DataFrame:
+def latest_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """The newest row per key of an update log written by ``update_log_writer``."""
-    try:
-        log = spark.read.parquet(folder)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(folder)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return newest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values])
