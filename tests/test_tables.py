@@ -38,8 +38,9 @@ def test_bid_parsing_rules(spark):
         (au.auction_bids_ingest, au.AUCTION_BIDS_INGEST_SQL),
         (au.auction_distinct_count, au.AUCTION_DISTINCT_COUNT_SQL),
         (au.auction_summary, au.AUCTION_SUMMARY_SQL),
+        (au.auction_price_vs_open, au.AUCTION_PRICE_VS_OPEN_SQL),
     ],
-    ids=["ingest", "distinct", "summary"],
+    ids=["ingest", "distinct", "summary", "price_vs_open"],
 )
 def test_auction_jobs_match_sql(spark, sf_dir, job, sql):
     assert same_rows(rows_of(job(spark, sf_dir)), duck(sql, sf_dir, ["auction_bids"]))
@@ -74,8 +75,9 @@ def test_incident_ingest_matches_python_csv(spark, sf_dir):
         (inc.incident_top_categories, inc.INCIDENT_TOP_CATEGORIES_SQL),
         (inc.incident_top_resolutions, inc.INCIDENT_TOP_RESOLUTIONS_SQL),
         (inc.incident_category_lines, inc.INCIDENT_CATEGORY_LINES_SQL),
+        (inc.incident_district_weekday, inc.INCIDENT_DISTRICT_WEEKDAY_SQL),
     ],
-    ids=["distinct", "categories", "resolutions", "lines"],
+    ids=["distinct", "categories", "resolutions", "lines", "district_weekday"],
 )
 def test_incident_jobs_match_sql(spark, sf_dir, job, sql):
     assert same_rows(rows_of(job(spark, sf_dir)), duck(sql, sf_dir, ["incident_files"]))

@@ -49,6 +49,25 @@ def auction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def auction_price_vs_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: auctions, bids, bids per auction and the mean final-price markup over the opening bid.
+
+    Each auction is reduced to one row first (its bids, final price and
+    opening bid), then auctions are averaged per item.
+    """
+    per_auction = bids(spark, data_dir).groupBy("auctionid").agg(
+        F.min("item").alias("item"),
+        F.count(F.lit(1)).alias("n"),
+        (F.max("price").cast("double") - F.max("openbid").cast("double")).alias("markup"),
+    )
+    return per_auction.groupBy("item").agg(
+        F.count(F.lit(1)).alias("auctions"),
+        F.sum("n").alias("bids"),
+        (F.sum("n") / F.count(F.lit(1))).alias("bids_per_auction"),
+        F.avg("markup").alias("avg_markup"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw auction_bids line table.
 VALID_BIDS_SQL = r"""
 WITH f AS (SELECT path, line_no, string_split(line, ',') AS f FROM auction_bids)
@@ -74,3 +93,11 @@ SELECT auctionid, count(*) AS bids, max(bid) AS max_bid,
        count(DISTINCT bidder) FILTER (WHERE bidder <> '') AS bidders
 FROM ({VALID_BIDS_SQL}) GROUP BY auctionid
 """
+
+AUCTION_PRICE_VS_OPEN_SQL = f"""
+SELECT item, count(*) AS auctions, sum(n) AS bids, sum(n) / count(*) AS bids_per_auction, avg(markup) AS avg_markup
+FROM (
+  SELECT auctionid, min(item) AS item, count(*) AS n, CAST(max(price) AS DOUBLE) - CAST(max(openbid) AS DOUBLE) AS markup
+  FROM ({VALID_BIDS_SQL}) GROUP BY auctionid
+) GROUP BY item
+"""

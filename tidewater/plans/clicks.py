@@ -8,7 +8,7 @@ consumed; their results are the aggregate's state at that point.
 from __future__ import annotations
 
 from pyspark import AccumulatorParam
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.events import encode_click_event
@@ -120,6 +120,18 @@ def click_windows_with_watermark(spark: SparkSession, data_dir: str, watermark:
     return aggregate_to_date(spark, sums, ["window_start", "window_end", "uid"], "click_watermark_windows")
 
 
+def click_os_share_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour of broker time and os_type (absent os_type is its own group), with the hour's share.
+
+    Each record id counts once.  The share is a window over one hour's rows
+    after aggregation, one row per os_type.
+    """
+    records = read_table(spark, data_dir, "click_messages", spread=True).dropDuplicates(["topic", "partition", "offset"])
+    events = parse_click_messages(records)[0]
+    counts = events.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "os_type").agg(F.count(F.lit(1)).alias("events"))
+    return counts.select("hour", "os_type", "events", (F.col("events") / F.sum("events").over(Window.partitionBy("hour"))).alias("share"))
+
+
 class _Sum(AccumulatorParam):
     def zero(self, value):
         return 0

@@ -45,3 +45,9 @@ SELECT date_trunc('minute', event_time) AS window_start, date_trunc('minute', ev
        count(*) AS events, sum(click_count) AS clicks, count(DISTINCT uid) AS users
 FROM ({UNIQUE_CLICK_EVENTS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+CLICK_OS_SHARE_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', timestamp) AS hour, os_type, count(*) AS events,
+       count(*) / sum(count(*)) OVER (PARTITION BY date_trunc('hour', timestamp)) AS share
+FROM ({UNIQUE_CLICK_EVENTS_SQL}) GROUP BY 1, 2
+"""

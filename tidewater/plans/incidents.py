@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import top_k
@@ -58,6 +58,17 @@ def incident_category_lines(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
 
 
+def incident_district_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per district and weekday, with the weekday's share of the district's incidents.
+
+    The share is a window over one district's rows after aggregation (at most
+    one row per weekday), so no raw rows move to a single task.
+    """
+    counts = incidents(spark, data_dir).groupBy("District", "Weekday").agg(F.count(F.lit(1)).alias("incidents"))
+    district_total = F.sum("incidents").over(Window.partitionBy("District"))
+    return counts.select("District", "Weekday", "incidents", (F.col("incidents") / district_total).alias("share"))
+
+
 # Reference SQL (DuckDB) over the raw incident_files line table: field n of a CSV
 # line is taken by a pattern that skips n - 1 plain or double-quoted fields.
 def _csv_field_sql(n: int) -> str:
@@ -88,3 +99,9 @@ SELECT CAST(row_number() OVER (ORDER BY catcount DESC, Category ASC NULLS LAST)
        'column 0: ' || coalesce(Category, 'null') AS line
 FROM ({INCIDENT_TOP_CATEGORIES_SQL})
 """
+
+INCIDENT_DISTRICT_WEEKDAY_SQL = f"""
+SELECT District, Weekday, count(*) AS incidents, count(*) / sum(count(*)) OVER (PARTITION BY District) AS share
+FROM (SELECT {_csv_field_sql(7)} AS District, {_csv_field_sql(4)} AS Weekday FROM incident_files WHERE line_no > 0)
+GROUP BY District, Weekday
+"""
