@@ -14,8 +14,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Stream state kept in RocksDB spills to local disk instead of the executor heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", app: str = "tidewater", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, UI off."""
+    """A session with the settings the jobs assume: UTC, AQE with skew-join splitting, RocksDB stream state.
+
+    ``shuffle_partitions`` should be sized so a shuffle partition holds a few
+    hundred MB at the target scale; AQE coalesces small ones at run time.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -23,6 +31,7 @@ def build_session(master: str = "local[*]", app: str = "tidewater", shuffle_part
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
