@@ -70,6 +70,13 @@ def test_kv_jobs_match_sql(spark, sf_dir):
         assert same_rows(rows_of(job(spark, sf_dir)), duck(sql, sf_dir, ["kv_lines"])), job.__name__
 
 
+def test_src_readable_by_name(spark, sf_dir):
+    n = cj.kv_table_reload_count(spark, sf_dir).collect()[0].n
+    assert spark.table("src").count() == n
+    cj.kv_table_load(spark, sf_dir).count()
+    assert spark.table("src").count() == n // 2
+
+
 def test_small_keys_in_key_order(spark, sf_dir):
     keys = [r.key for r in cj.kv_small_keys(spark, sf_dir).collect()]
     assert keys == sorted(keys)

@@ -1,6 +1,8 @@
 """Key/value catalog jobs: load with append semantics, filter and render, join records.
 
-Each job works in a new database so a run starts from an absent ``src``.
+Each job works in a new database so a run starts from an absent ``src``;
+afterwards ``src`` is readable by name in the session through a view of that
+run's table.
 """
 
 from __future__ import annotations
@@ -22,11 +24,17 @@ def load_kv(spark: SparkSession, lines: DataFrame, table: str) -> None:
     load_into_table(parse_kv(lines), table)
 
 
+def expose_by_name(spark: SparkSession, table: str, name: str) -> None:
+    """Make ``table`` readable as ``name`` in this session (a view resolved at query time)."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {table}")
+
+
 def _loaded_src(spark: SparkSession, data_dir: str, loads: int = 1) -> str:
     table = f"{new_database(spark, 'kv')}.src"
     lines = read_table(spark, data_dir, "kv_lines")
     for _ in range(loads):
         load_kv(spark, lines, table)
+    expose_by_name(spark, table, "src")
     return table
 
 
@@ -101,4 +109,6 @@ def ratings_external_table(spark: SparkSession, folder: str, table: str | None =
     """
     name = table or f"{new_database(spark, 'ratings')}.Bankruptcy"
     create_external_table(spark, name, RATINGS_SCHEMA, folder, sep="\t")
+    if table is None:
+        expose_by_name(spark, name, "Bankruptcy")
     return scan_table(spark, name)
