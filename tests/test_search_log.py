@@ -39,6 +39,7 @@ CASES = [
     (sl.search_top_queries, q.SEARCH_TOP_QUERIES_SQL),
     (sl.search_top_users, q.SEARCH_TOP_USERS_SQL),
     (sl.search_hourly_volume, q.SEARCH_HOURLY_VOLUME_SQL),
+    (sl.search_sessions_per_user, q.SEARCH_SESSIONS_PER_USER_SQL),
     (sl.search_click_positions, q.SEARCH_CLICK_POSITIONS_SQL),
     (sl.first_result_click_rate, q.FIRST_RESULT_CLICK_RATE_SQL),
     (sl.search_log_ingest, q.SEARCH_LOG_INGEST_SQL),
@@ -88,3 +89,20 @@ def test_ingest_rerun_replaces_rows(spark, sf_dir, tmp_path):
     n_bad = spark.table(f"{db}.bad").count()
     assert n_rows + n_bad == lines.count()
     assert n_rows == len(duck(q.VALID_SEARCH_LOG_SQL, sf_dir, ["query_log"]))
+
+
+def test_sessions_split_at_gaps(spark, tmp_path):
+    import os
+
+    from tidewater.plans.search_log import search_sessions_per_user
+
+    rows = [
+        ("00:00:01", "u1"), ("00:10:00", "u1"), ("00:40:01", "u1"), ("00:40:01", "u1"),
+        ("23:59:59", "u1"), ("12:00:00", "u2"), ("25:00:00", "u2"), ("1:00:00", "u2"),
+    ]
+    lines = [("p", i, f"{t}\t{u}\tq\t1\t1\turl") for i, (t, u) in enumerate(rows)]
+    folder = tmp_path / "tables"
+    os.makedirs(folder)
+    spark.createDataFrame(lines, "path string, line_no long, line string").write.parquet(str(folder / "query_log.parquet"))
+    got = {r.user_id: (r.searches, r.sessions) for r in search_sessions_per_user(spark, str(folder)).collect()}
+    assert got == {"u1": (5, 3), "u2": (1, 1)}

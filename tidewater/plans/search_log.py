@@ -7,7 +7,7 @@ repeated lines count every time they appear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import match_rate, top_k
@@ -84,6 +84,27 @@ def search_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.groupBy("hour").agg(F.sum("n").alias("searches"), F.count(F.lit(1)).alias("users"))
 
 
+def search_sessions_per_user(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Searches and sessions per user; a session ends after ``gap_seconds`` without a search.
+
+    Only lines whose access time is a well-formed ``HH:MM:SS`` take part.
+    Searches are first reduced to distinct (user, second of day) rows with a
+    count, at most 86,400 per user whatever the log size, and only those rows
+    are ordered per user to find the gaps that start new sessions.
+    """
+    log = search_log(spark, data_dir)
+    well_formed = F.col("access_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    second = (
+        F.substring("access_time", 1, 2).cast("int") * 3600
+        + F.substring("access_time", 4, 2).cast("int") * 60
+        + F.substring("access_time", 7, 2).cast("int")
+    )
+    per_second = log.where(well_formed).groupBy("user_id", second.alias("second")).agg(F.count(F.lit(1)).alias("n"))
+    previous = F.lag("second").over(Window.partitionBy("user_id").orderBy("second"))
+    starts = per_second.withColumn("start", (previous.isNull() | (F.col("second") - previous > gap_seconds)).cast("int"))
+    return starts.groupBy("user_id").agg(F.sum("n").alias("searches"), F.sum("start").cast("bigint").alias("sessions"))
+
+
 def search_click_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per hit rank and their share of all valid searches."""
     log = search_log(spark, data_dir)

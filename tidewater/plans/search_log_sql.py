@@ -54,3 +54,19 @@ SELECT count(*) AS total, count(*) FILTER (WHERE hit_rank = 1) AS matches,
        CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE hit_rank = 1) / count(*) END AS rate
 FROM ({VALID_SEARCH_LOG_SQL})
 """
+
+SEARCH_SESSIONS_PER_USER_SQL = f"""
+WITH s AS (
+  SELECT user_id, CAST(substr(access_time, 1, 2) AS INTEGER) * 3600 + CAST(substr(access_time, 4, 2) AS INTEGER) * 60
+         + CAST(substr(access_time, 7, 2) AS INTEGER) AS second
+  FROM ({VALID_SEARCH_LOG_SQL})
+  WHERE regexp_full_match(access_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+), d AS (
+  SELECT user_id, second, count(*) AS n FROM s GROUP BY 1, 2
+), g AS (
+  SELECT user_id, n, CASE WHEN lag(second) OVER (PARTITION BY user_id ORDER BY second) IS NULL
+                            OR second - lag(second) OVER (PARTITION BY user_id ORDER BY second) > 1800 THEN 1 ELSE 0 END AS start
+  FROM d
+)
+SELECT user_id, sum(n) AS searches, CAST(sum(start) AS BIGINT) AS sessions FROM g GROUP BY user_id
+"""

@@ -56,6 +56,17 @@ def latest_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     return newest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values])
 
 
+def compact_update_log(spark: SparkSession, folder: str, keys: list[str], target: str) -> DataFrame:
+    """Write the current result of an update log to ``target`` and return it.
+
+    A long-running job can start a new log after compaction and resolve
+    ``target`` together with the new log, so reads never scan every batch
+    written since the stream began.
+    """
+    latest_rows(spark, folder, keys).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def console_sink(stream: DataFrame, rows: int = 10, output_mode: str = "append") -> DataStreamWriter:
     """A writer printing the first ``rows`` rows of every batch to the console."""
     return stream.writeStream.format("console").outputMode(output_mode).option("numRows", rows).option("truncate", False)
