@@ -128,7 +128,7 @@ def click_os_share_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = read_table(spark, data_dir, "click_messages", spread=True).dropDuplicates(["topic", "partition", "offset"])
     events = parse_click_messages(records)[0]
-    counts = events.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "os_type").agg(F.count(F.lit(1)).alias("events"))
+    counts = events.groupBy(F.window("timestamp", "1 hour").start.alias("hour"), "os_type").agg(F.count(F.lit(1)).alias("events"))
     return counts.select("hour", "os_type", "events", (F.col("events") / F.sum("events").over(Window.partitionBy("hour"))).alias("share"))
 
 
