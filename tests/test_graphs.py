@@ -48,6 +48,7 @@ LINK_CASES = [
     (web.link_frontier, wq.LINK_FRONTIER_SQL),
     (web.page_inlink_counts, wq.PAGE_INLINK_COUNTS_SQL),
     (web.reachable_pages, wq.REACHABLE_PAGES_SQL),
+    (web.page_host_links, wq.PAGE_HOST_LINKS_SQL),
 ]
 
 

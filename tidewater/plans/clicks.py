@@ -132,6 +132,20 @@ def click_os_share_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("hour", "os_type", "events", (F.col("events") / F.sum("events").over(Window.partitionBy("hour"))).alias("share"))
 
 
+def click_late_event_share(spark: SparkSession, data_dir: str, late_after_seconds: int = 60) -> DataFrame:
+    """Per hour of broker time: valid events, those whose event time trails the broker time by more
+    than ``late_after_seconds``, their share, and the largest delay in seconds (each record id once)."""
+    records = read_table(spark, data_dir, "click_messages", spread=True).dropDuplicates(["topic", "partition", "offset"])
+    events = parse_click_messages(records)[0]
+    delay = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1e6)
+    per_hour = events.groupBy(F.window("timestamp", "1 hour").start.alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(delay > late_after_seconds).alias("late"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+    return per_hour.select("hour", "events", "late", (F.col("late") / F.col("events")).alias("late_share"), "max_delay_seconds")
+
+
 class _Sum(AccumulatorParam):
     def zero(self, value):
         return 0

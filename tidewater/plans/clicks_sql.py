@@ -51,3 +51,11 @@ SELECT date_trunc('hour', timestamp) AS hour, os_type, count(*) AS events,
        count(*) / sum(count(*)) OVER (PARTITION BY date_trunc('hour', timestamp)) AS share
 FROM ({UNIQUE_CLICK_EVENTS_SQL}) GROUP BY 1, 2
 """
+
+CLICK_LATE_EVENT_SHARE_SQL = f"""
+SELECT date_trunc('hour', timestamp) AS hour, count(*) AS events,
+       count(*) FILTER (WHERE (epoch_us(timestamp) - epoch_us(event_time)) / 1e6 > 60) AS late,
+       count(*) FILTER (WHERE (epoch_us(timestamp) - epoch_us(event_time)) / 1e6 > 60) / count(*) AS late_share,
+       max((epoch_us(timestamp) - epoch_us(event_time)) / 1e6) AS max_delay_seconds
+FROM ({UNIQUE_CLICK_EVENTS_SQL}) GROUP BY 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.urls import url_host
 from tidewater.operators import links as lk
 from tidewater.operators.graph import pagerank
 from tidewater.sources.tables import read_table
@@ -51,6 +52,16 @@ def page_inlink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.inlink_counts(lk.resolve_links(lk.extract_links(pages(spark, data_dir))))
 
 
+def page_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between hosts: distinct linking pages and distinct (page, target) links per host pair."""
+    edges = lk.resolve_links(lk.extract_links(pages(spark, data_dir)))
+    hosts = edges.select(
+        url_host(F.col("url")).alias("src_host"), url_host(F.col("target")).alias("dst_host"), "url"
+    ).where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull())
+    per_page = hosts.groupBy("src_host", "dst_host", "url").agg(F.count(F.lit(1)).alias("n"))
+    return per_page.groupBy("src_host", "dst_host").agg(F.count(F.lit(1)).alias("pages"), F.sum("n").alias("links"))
+
+
 def pagerank_undamped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty undamped rounds over the edge list; vertices receiving nothing drop out."""
     return pagerank(read_table(spark, data_dir, "link_edges"), 50)

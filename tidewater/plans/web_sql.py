@@ -58,3 +58,14 @@ WITH RECURSIVE edges AS (
 )
 SELECT url, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY url
 """
+
+PAGE_HOST_LINKS_SQL = f"""
+SELECT src_host, dst_host, count(DISTINCT url) AS pages, count(*) AS links
+FROM (
+  SELECT url,
+         CASE WHEN regexp_extract(url, {_PARTS}, 1) <> '' THEN regexp_extract(url, {_PARTS}, 2) END AS src_host,
+         CASE WHEN regexp_extract(target, {_PARTS}, 1) <> '' THEN regexp_extract(target, {_PARTS}, 2) END AS dst_host
+  FROM ({RESOLVED_LINKS_SQL})
+) WHERE src_host IS NOT NULL AND dst_host IS NOT NULL
+GROUP BY 1, 2
+"""
