@@ -141,3 +141,16 @@ def test_stream_over_empty_input_gives_no_rows(spark, tmp_path):
     stream = spark.readStream.schema(schema).parquet(str(folder))
     got = aggregate_to_date(spark, windowed_message_counts(stream, "10 seconds", "2 seconds"), ["window_start", "window_end"], "empty")
     assert got.count() == 0 and got.columns == ["window_start", "window_end", "messages"]
+
+
+@pytest.mark.parametrize(
+    "job", [ck.click_os_share_per_hour, ck.batch_user_clicks, ck.click_event_time_windows, wd.sliding_message_count], ids=lambda j: j.__name__
+)
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir, job):
+    utc = rows_of(job(spark, sf_dir))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = rows_of(job(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert same_rows(utc, shifted)
