@@ -12,6 +12,9 @@ and survives the loss of executors without recomputing earlier rounds.
 
 from __future__ import annotations
 
+import math
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +44,8 @@ def salted_sources(w: DataFrame) -> DataFrame:
     return w.groupBy("src").agg((F.max("salt") + 1).alias("buckets")).where(F.col("buckets") > 1)
 
 
+# Edges per partition of the kept edge table, which sets its partition count.
+EDGES_PER_PARTITION = 2_000_000
 # Largest number of salted sources broadcast to every task (at most |E| / bucket_edges).
 BROADCAST_HOT_SOURCES = 1_000_000
 
@@ -58,6 +63,18 @@ def _materialize(df: DataFrame) -> DataFrame:
     return cut
 
 
+@contextmanager
+def _shuffle_partitions(spark, n: int):
+    """Run the enclosed actions with ``n`` shuffle partitions, then restore the session value."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = None, checkpoint_every: int = 10, bucket_edges: int = 1_000_000) -> DataFrame:
     """Ranks ``(id, rank)`` after ``iterations`` rounds over ``edges`` (``src``, ``dst``).
 
@@ -74,38 +91,40 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
     more than about ``bucket_edges`` edges of one source.  Per round only the
     rank table (one row per vertex, plus one per extra bucket) and the
     partially aggregated contributions are shuffled; a small rank table is
-    broadcast instead.
+    broadcast instead.  Shuffles inside the rounds use one partition per
+    ``EDGES_PER_PARTITION`` edges whatever the session's default.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.select(F.col("src").cast("string"), F.col("dst").cast("string"))
-    w = _materialize(weighted_edges(edges, bucket_edges).repartition(parts, "src", "salt"))
-    hot = _materialize(salted_sources(w))
-    n_hot = hot.count()
-    if n_hot and n_hot <= BROADCAST_HOT_SOURCES:
-        hot = F.broadcast(hot)
-    if damping is None:
-        vertices = None
-        ranks = edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
-    else:
-        vertices = _materialize(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct())
-        ranks = vertices.withColumn("rank", F.lit(1.0))
-    for i in range(1, iterations + 1):
-        if n_hot:
-            salted = ranks.join(hot, ranks.id == hot.src, "left").select(
-                "id", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt"), "rank"
-            )
-        else:
-            salted = ranks.select("id", F.lit(0).alias("salt"), "rank")
-        sent = salted.join(w, (salted.id == w.src) & (salted.salt == w.salt)).select(
-            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c")
-        )
-        if vertices is None:
-            ranks = sent.groupBy("id").agg(F.sum("c").alias("rank"))
+    parts = max(1, math.ceil(edges.count() / EDGES_PER_PARTITION))
+    with _shuffle_partitions(spark, parts):
+        w = _materialize(weighted_edges(edges, bucket_edges).repartition(parts, "src", "salt"))
+        hot = _materialize(salted_sources(w))
+        n_hot = hot.count()
+        if n_hot and n_hot <= BROADCAST_HOT_SOURCES:
+            hot = F.broadcast(hot)
+        if damping is None:
+            vertices = None
+            ranks = edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
         else:
-            received = sent.unionByName(vertices.withColumn("c", F.lit(0.0)))
-            ranks = received.groupBy("id").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
-        if i % checkpoint_every == 0 or i == iterations:
-            ranks = _materialize(ranks)
+            vertices = _materialize(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct())
+            ranks = vertices.withColumn("rank", F.lit(1.0))
+        for i in range(1, iterations + 1):
+            if n_hot:
+                salted = ranks.join(hot, ranks.id == hot.src, "left").select(
+                    "id", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt"), "rank"
+                )
+            else:
+                salted = ranks.select("id", F.lit(0).alias("salt"), "rank")
+            sent = salted.join(w, (salted.id == w.src) & (salted.salt == w.salt)).select(
+                F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c")
+            )
+            if vertices is None:
+                ranks = sent.groupBy("id").agg(F.sum("c").alias("rank"))
+            else:
+                received = sent.unionByName(vertices.withColumn("c", F.lit(0.0)))
+                ranks = received.groupBy("id").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
+            if i % checkpoint_every == 0 or i == iterations:
+                ranks = _materialize(ranks)
     return ranks
