@@ -16,7 +16,7 @@ from tidewater.session import new_work_dir
 from tidewater.sources.messages import parse_click_messages, publish_messages, read_topic, table_stream
 from tidewater.sources.tables import read_table
 from tidewater.streaming.aggregates import drop_redelivered, windowed_key_sums
-from tidewater.streaming.runs import aggregate_to_date
+from tidewater.streaming.runs import aggregate_to_date, state_partitions
 from tidewater.streaming.sinks import partition_sink, run_checkpointed
 
 
@@ -62,7 +62,9 @@ def click_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_click_stream(messages: DataFrame, events_path: str, rejects_path: str, work: str, dedup_watermark: str | None = None) -> None:
+def ingest_click_stream(
+    messages: DataFrame, events_path: str, rejects_path: str, work: str, dedup_watermark: str | None = None, partitions: int | None = None
+) -> None:
     """Parse a click stream into an events folder and a rejects folder, exactly once.
 
     Both outputs are file sinks (their commit log makes them exactly-once) and
@@ -74,7 +76,8 @@ def ingest_click_stream(messages: DataFrame, events_path: str, rejects_path: str
     events = events.select("topic", "partition", "offset", "uid", "click_count", "os_type", "event_time", "timestamp")
     for df, path, name in ((events, events_path, "events"), (bad, rejects_path, "rejects")):
         writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
-        run_checkpointed(writer, f"{work}/checkpoint-{name}")
+        with state_partitions(messages.sparkSession, partitions):
+            run_checkpointed(writer, f"{work}/checkpoint-{name}")
 
 
 def click_ingest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
