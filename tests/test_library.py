@@ -130,3 +130,16 @@ def test_per_trigger_click_sums(spark, tmp_path):
     batch_user_click_sums(stream, f"{work}/out", f"{work}/cp", available_now=True)
     totals = sorted(r.clicks for r in spark.read.parquet(f"{work}/out").collect())
     assert totals == [1, 5]
+
+
+def test_heavy_hitters_match_brute_force(spark):
+    from collections import Counter
+
+    from tidewater.operators.aggregates import heavy_hitters
+
+    # Skewed made-up values: one value holds a third of rows, a long tail of singletons.
+    values = ["hot"] * 3000 + ["warm"] * 400 + ["mild"] * 95 + [f"tail{i}" for i in range(5505)] + [None] * 120
+    df = spark.createDataFrame([(v,) for v in values], "w string").repartition(7)
+    got = {r.w: r.n for r in heavy_hitters(df, "w", 0.01).collect()}
+    want = {v: n for v, n in Counter(values).items() if n >= 0.01 * len(values)}
+    assert got == want

@@ -7,9 +7,12 @@ share of the rows is collapsed to one row per task before it moves.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 
 def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     """Rows per distinct combination of ``keys``."""
@@ -85,3 +88,47 @@ def safe_corr(x: Column | str, y: Column | str) -> Column:
 def correlation(df: DataFrame, x: str, y: str, name: str = "corr") -> DataFrame:
     """One row holding the Pearson correlation of ``x`` and ``y``."""
     return df.agg(safe_corr(x, y).alias(name))
+
+
+def heavy_hitters(df: DataFrame, col: str, support: float, broadcast_limit: int = 1_000_000) -> DataFrame:
+    """Values of string column ``col`` occurring in at least ``support`` of all rows, with exact counts.
+
+    Two passes, neither of which shuffles the long tail:
+
+    1. Every partition counts its own values (vectorised, inside the task) and
+       emits only those reaching ``support`` of its rows, plus its row count.
+       A value reaching ``support`` of all rows must do so in some partition,
+       so this candidate set misses no heavy value; it holds at most
+       ``1 / support`` values per partition.
+    2. Rows whose value is a candidate are counted exactly; candidates are
+       broadcast when there are at most ``broadcast_limit`` of them.
+    """
+    def local_candidates(batches):
+        counts: dict = {}
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            for value, n in pdf[col].value_counts(dropna=False).items():
+                key = None if pd.isna(value) else value
+                counts[key] = counts.get(key, 0) + int(n)
+        keep = [(v, n) for v, n in counts.items() if n >= support * rows]
+        yield pd.DataFrame(
+            {
+                "value": pd.Series([v for v, _ in keep] + [None], dtype=object),
+                "is_total": [False] * len(keep) + [True],
+                "n": [n for _, n in keep] + [rows],
+            }
+        )
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    local = df.select(col).mapInPandas(local_candidates, "value string, is_total boolean, n long").cache()
+    try:
+        total = local.where("is_total").agg(F.sum("n")).first()[0] or 0
+        candidates = local.where("NOT is_total").select(F.col("value").alias(col)).distinct().checkpoint()
+    finally:
+        local.unpersist()
+    if candidates.count() <= broadcast_limit:
+        candidates = F.broadcast(candidates)
+    counted = df.select(col).join(candidates, df[col].eqNullSafe(candidates[col]), "left_semi")
+    return counted.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(support * total))

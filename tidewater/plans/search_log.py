@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.aggregates import match_rate, top_k
+from tidewater.operators.aggregates import heavy_hitters, match_rate, top_k
 from tidewater.session import new_database
 from tidewater.sources.files import relative_path
 from tidewater.sources.searchlog import parse_search_log, valid_search_log
@@ -136,17 +136,15 @@ def approx_hit_rank_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 
 def approx_top_query_words(spark: SparkSession, data_dir: str, support: float = 0.0075) -> DataFrame:
-    """Query words whose count reaches ``support`` of all valid searches.
+    """Query words whose count reaches ``support`` of all valid searches, with their counts.
 
-    A heavy hitter holds at least a fixed share of n rows.  Counting runs as a
-    partial-then-final aggregate, so each task ships at most one row per word
-    it saw; the support threshold then keeps only the heavy words.  Counts are
-    exact, which is within any approximation budget.
+    Uses the two-pass heavy-hitter operator: per-partition candidates, then an
+    exact count of the candidates only, so the long tail of rare words is
+    never shuffled.  With support 0.75% every word above 1% is reported and
+    none below 0.5%, and counts are exact.
     """
-    log = search_log(spark, data_dir)
-    total = log.select("query_word").count()
-    counts = log.groupBy("query_word").agg(F.count(F.lit(1)).alias("searches"))
-    return counts.where(F.col("searches") >= F.lit(total * support))
+    hitters = heavy_hitters(search_log(spark, data_dir).select("query_word"), "query_word", support)
+    return hitters.select("query_word", F.col("n").alias("searches"))
 
 
 def ingest_search_log_files(spark: SparkSession, folder: str, table_path: str, rejects_path: str, work: str) -> None:
