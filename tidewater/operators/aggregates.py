@@ -104,19 +104,20 @@ def heavy_hitters(df: DataFrame, col: str, support: float, broadcast_limit: int
        broadcast when there are at most ``broadcast_limit`` of them.
     """
     def local_candidates(batches):
-        counts: dict = {}
-        rows = 0
+        rows, parts, nulls = 0, [], 0
         for pdf in batches:
-            rows += len(pdf)
-            for value, n in pdf[col].value_counts(dropna=False).items():
-                key = None if pd.isna(value) else value
-                counts[key] = counts.get(key, 0) + int(n)
-        keep = [(v, n) for v, n in counts.items() if n >= support * rows]
+            values = pdf[col]
+            rows += len(values)
+            nulls += int(values.isna().sum())
+            parts.append(values.dropna().value_counts())
+        counts = pd.concat(parts).groupby(level=0).sum() if parts else pd.Series(dtype="int64")
+        heavy = counts[counts >= support * rows]
+        keep_null = nulls > 0 and nulls >= support * rows
         yield pd.DataFrame(
             {
-                "value": pd.Series([v for v, _ in keep] + [None], dtype=object),
-                "is_total": [False] * len(keep) + [True],
-                "n": [n for _, n in keep] + [rows],
+                "value": pd.Series(list(heavy.index) + ([None] if keep_null else []) + [None], dtype=object),
+                "is_total": [False] * (len(heavy) + keep_null) + [True],
+                "n": list(heavy.astype("int64")) + ([nulls] if keep_null else []) + [rows],
             }
         )
 
