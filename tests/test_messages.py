@@ -154,3 +154,31 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_dir, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert same_rows(utc, shifted)
+
+
+def test_watermark_drops_rows_later_than_the_previous_batch_watermark(spark, tmp_path):
+    """Late rows are judged against the watermark left by the previous micro-batch.
+
+    Batch 0 (10:00, 10:20) leaves watermark 10:10.  Batch 1 (10:12) evicts
+    windows ending by 10:10.  In batch 2 the 09:55 and 10:00 events are
+    dropped and 10:15 counts, so the evicted 10:00 window is never reopened.
+    """
+    import datetime as dt
+    import time
+
+    from tidewater.streaming.aggregates import windowed_key_sums
+    from tidewater.streaming.runs import aggregate_to_date
+
+    def ev(minute, clicks):
+        return ("u", dt.datetime(2026, 11, 3, 10, 0) + dt.timedelta(minutes=minute), clicks)
+
+    schema = "uid string, event_time timestamp, clicks int"
+    src = tmp_path / "events"
+    for i, rows in enumerate([[ev(0, 1), ev(20, 2)], [ev(12, 8)], [ev(-5, 4), ev(0, 16), ev(15, 32)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(src / str(i)))
+        time.sleep(1.1)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(str(src))
+    sums = windowed_key_sums(stream, "uid", "clicks", "1 minute", ts="event_time", watermark="10 minutes", name="clicks")
+    result = aggregate_to_date(spark, sums, ["window_start", "window_end", "uid"], "watermark").collect()
+    got = {r.window_start.strftime("%H:%M"): r.clicks for r in result}
+    assert got == {"10:00": 1, "10:20": 2, "10:12": 8, "10:15": 32}

@@ -1,9 +1,10 @@
 """Windowed stream aggregates over message records.
 
 Windows follow a timestamp column: the broker time for arrival-time windows,
-or an event time.  ``watermark`` (optional) bounds state by letting Spark
-forget windows older than the watermark; rows later than that are dropped,
-so exact jobs leave it unset.
+or an event time.  ``watermark`` (optional) bounds state: a window's state is
+dropped once the watermark passes its end, and rows older than the watermark
+left by the previous micro-batch are dropped, so a dropped window is never
+reopened by a late row.  Exact jobs leave it unset.
 """
 
 from __future__ import annotations
