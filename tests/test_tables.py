@@ -88,3 +88,18 @@ def test_distinct_categories_same_through_both_interfaces(spark, sf_dir):
     a = rows_of(inc.distinct_categories(df, "dataframe"))
     b = rows_of(inc.distinct_categories(df, "sql"))
     assert same_rows(a, b)
+
+
+def test_csv_files_with_different_headers(spark):
+    lines = spark.createDataFrame(
+        [
+            ("a.csv", 0, "Id,Category"),
+            ("a.csv", 1, "1,THEFT"),
+            ("b.csv", 0, "Category,Id,Extra"),
+            ("b.csv", 1, '"FRAUD, WIRE",2,x'),
+            ("b.csv", 2, "ARSON,3,"),
+        ],
+        "path string, line_no long, line string",
+    )
+    got = sorted(tuple(r) for r in parse_csv_lines(lines).select("Id", "Category", "Extra").collect())
+    assert got == [("1", "THEFT", None), ("2", "FRAUD, WIRE", "x"), ("3", "ARSON", None)]

@@ -16,19 +16,42 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def header_columns(lines: DataFrame) -> list[str]:
-    """Column names from the header lines (line 0) of the files; all files must agree."""
-    headers = [r.line for r in lines.where(F.col("line_no") == 0).select("line").distinct().limit(2).collect()]
+# Most distinct header lines handled; each one adds a parse branch to the plan.
+MAX_HEADERS = 64
+
+
+def header_lines(lines: DataFrame) -> list[str]:
+    """The distinct header lines (line 0 of each file)."""
+    headers = [r.line for r in lines.where(F.col("line_no") == 0).select("line").distinct().limit(MAX_HEADERS + 1).collect()]
     if not headers:
         raise ValueError("no header line found")
-    if len(headers) > 1:
-        raise ValueError("files disagree on their header line")
-    return next(csv.reader([headers[0]]))
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"more than {MAX_HEADERS} different header lines")
+    return sorted(headers)
 
 
-def parse_csv_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row of string columns per data line (``line_no`` above 0) of every file."""
-    names = columns if columns is not None else header_columns(lines)
+def _parse_with(lines: DataFrame, names: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     parsed = lines.where(F.col("line_no") > 0).select(F.from_csv(F.col("line"), schema.simpleString(), CSV_OPTIONS).alias("r"))
     return parsed.select(*[F.col("r").getField(n).alias(n) for n in names])
+
+
+def parse_csv_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row of string columns per data line (``line_no`` above 0) of every file.
+
+    Columns are named by each file's header.  When files have different
+    headers, each group of files is parsed with its own header and the groups
+    are combined by column name (a column missing from a group is null).
+    """
+    if columns is not None:
+        return _parse_with(lines, columns)
+    headers = header_lines(lines)
+    if len(headers) == 1:
+        return _parse_with(lines, next(csv.reader([headers[0]])))
+    files = lines.where(F.col("line_no") == 0).select("path", F.col("line").alias("_header"))
+    tagged = lines.join(files, "path")
+    parts = [_parse_with(tagged.where(F.col("_header") == h), next(csv.reader([h]))) for h in headers]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part, allowMissingColumns=True)
+    return result
