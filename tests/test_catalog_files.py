@@ -17,6 +17,7 @@ from tidewater.operators.catalog import (
     scan_table,
 )
 from tidewater.plans import catalog_jobs as cj
+from tidewater.plans.clicks_sql import CLICK_INGEST_DEDUP_SQL
 from tidewater.plans import files as fl
 from tidewater.session import new_database
 from tidewater.sources.files import append_text, dataset_size, file_inventory, merge_files, read_text_lines, write_compressed
@@ -145,3 +146,18 @@ def test_load_text_files_appends(spark, tmp_path):
     load_text_into_table(spark, str(folder), name)
     got = sorted((tuple(r) for r in scan_table(spark, name).collect()), key=repr)
     assert got == sorted([(1, "val_1"), (None, "x"), (None, None)] * 2, key=repr)
+
+
+def test_cli_click_ingest_resumes(spark, sf_dir, tmp_path):
+    from tidewater.cli import main
+
+    landing, out, work = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "work")
+    msgs = spark.read.parquet(f"{sf_dir}/click_messages.parquet")
+    msgs.where("partition = 0").write.parquet(str(landing / "a"))
+    args = ["click-ingest", "--input", str(landing), "--output", out, "--work", work]
+    main(args)
+    msgs.write.parquet(str(landing / "b"))
+    main(args)
+    events = spark.read.parquet(f"{out}/events")
+    assert events.count() == events.select("topic", "partition", "offset").distinct().count()
+    assert same_rows(rows_of(events), duck(CLICK_INGEST_DEDUP_SQL, sf_dir, ["click_messages"]))
