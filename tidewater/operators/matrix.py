@@ -1,8 +1,8 @@
 """Dense matrices stored as rows ``(problem, side, row_idx, vals)``.
 
-Products are computed on cells: the left cells ``(i, t, a)`` join the right
-cells ``(t, j, b)`` on ``(problem, t)`` and ``a * b`` is summed per
-``(problem, i, j)``.  Shapes are checked first and invalid problems reported.
+Products join left cells ``(i, t, a)`` to right rows ``t`` on ``(problem, t)``
+and sum ``a * b_tj`` per ``(problem, i, j)``.  Shapes are checked first and
+invalid problems reported.
 """
 
 from __future__ import annotations
@@ -79,12 +79,15 @@ def check_problems(rows: DataFrame) -> DataFrame:
 def multiply(rows: DataFrame) -> DataFrame:
     """``(problem, i, j, v)``: every cell of left x right for each valid problem, zeros included.
 
-    Only the left side is filtered to valid problems; the join on
-    ``(problem, t)`` then drops the right cells of every other problem.
+    Each left cell ``(i, t, a)`` joins the single right row ``t`` of its
+    problem (a many-to-one join), the row scaled by ``a`` is exploded into
+    ``(i, j, a * b_tj)`` inside the same task, and the terms are summed per
+    ``(problem, i, j)`` with map-side partial sums.  Only the left side is
+    filtered to valid problems; the join drops the right rows of all others.
     """
     valid = check_problems(rows).where("valid").select("problem")
     left = rows.where(F.col("side") == "left").join(valid, "problem", "left_semi")
-    right = rows.where(F.col("side") == "right")
     a = cells(left).select("problem", "i", F.col("j").alias("t"), F.col("v").alias("a"))
-    b = cells(right).select("problem", F.col("i").alias("t"), "j", F.col("v").alias("b"))
-    return a.join(b, ["problem", "t"]).groupBy("problem", "i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
+    b = rows.where(F.col("side") == "right").select("problem", F.col("row_idx").alias("t"), F.col("vals").alias("b"))
+    terms = a.join(b, ["problem", "t"]).select("problem", "i", "a", F.posexplode("b").alias("j", "b"))
+    return terms.groupBy("problem", "i", F.col("j").cast("bigint").alias("j")).agg(F.sum(F.col("a") * F.col("b")).alias("v"))
