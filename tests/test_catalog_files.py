@@ -6,6 +6,7 @@ import gzip
 import os
 
 from conftest import duck, rows_of, same_rows
+from pyspark.sql import functions as F
 
 from tidewater.operators.catalog import (
     create_external_table,
@@ -161,3 +162,19 @@ def test_cli_click_ingest_resumes(spark, sf_dir, tmp_path):
     events = spark.read.parquet(f"{out}/events")
     assert events.count() == events.select("topic", "partition", "offset").distinct().count()
     assert same_rows(rows_of(events), duck(CLICK_INGEST_DEDUP_SQL, sf_dir, ["click_messages"]))
+
+
+def test_sort_splits_a_frequent_key_across_partitions(spark, sf_dir):
+    df = cj.kv_small_keys(spark, sf_dir)
+    keys = [r.key for r in df.collect()]
+    assert keys == sorted(keys)
+    # Made-up rows: one key holding most rows still sorts in order over several partitions.
+    rows = spark.createDataFrame([(5, "v")] * 4000 + [(1, "a")] * 10 + [(7, "b")] * 10, "key int, value string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = rows.orderBy("key", F.rand(11))
+        sizes = [n for n in ordered.rdd.glom().map(len).collect() if n]
+        assert len(sizes) > 2
+        assert [r.key for r in ordered.collect()] == [1] * 10 + [5] * 4000 + [7] * 10
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

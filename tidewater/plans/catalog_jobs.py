@@ -49,11 +49,16 @@ def kv_table_reload_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_small_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with key below 10, by key, rendered as ``Key: k, Value: v``."""
+    """Rows with key below 10, by key, rendered as ``Key: k, Value: v``.
+
+    Small keys are common, so the sort adds a seeded random tie-breaker: the
+    range partitioner can then split one frequent key over several tasks,
+    while rows still come out in key order.
+    """
     src = scan_table(spark, _loaded_src(spark, data_dir))
     return (
         src.where(F.col("key") < 10)
-        .orderBy("key")
+        .orderBy("key", F.rand(11))
         .select("key", "value", F.format_string("Key: %d, Value: %s", F.col("key"), F.coalesce(F.col("value"), F.lit("null"))).alias("line"))
     )
 
