@@ -18,4 +18,4 @@ def test_work_folders_are_new_each_time(spark):
 
 def test_new_database_is_empty(spark):
     db = new_database(spark, "fresh")
-    assert spark.sql(f"SHOW TABLES IN {db}").count() == 0
+    assert spark.sql(f"SHOW TABLES IN {db}").where("NOT isTemporary").count() == 0
