@@ -148,6 +148,23 @@ def click_late_event_share(spark: SparkSession, data_dir: str, late_after_second
     return per_hour.select("hour", "events", "late", (F.col("late") / F.col("events")).alias("late_share"), "max_delay_seconds")
 
 
+def click_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: first and last hour of broker time with a valid event, distinct active hours, events.
+
+    Each record id counts once.  Aggregates (user, hour) first and then the
+    user, so a user holding a large share of events is reduced map-side.
+    """
+    records = read_table(spark, data_dir, "click_messages", spread=True).dropDuplicates(["topic", "partition", "offset"])
+    events = parse_click_messages(records)[0]
+    hourly = events.groupBy("uid", F.window("timestamp", "1 hour").start.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    return hourly.groupBy("uid").agg(
+        F.min("hour").alias("first_hour"),
+        F.max("hour").alias("last_hour"),
+        F.count(F.lit(1)).alias("active_hours"),
+        F.sum("n").alias("events"),
+    )
+
+
 def visit_click_partitions(spark: SparkSession, data_dir: str, fn) -> None:
     """Stream the click table and call ``fn(rows)`` on every partition of every batch."""
     work = new_work_dir(spark, "partition_sink")

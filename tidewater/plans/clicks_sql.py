@@ -59,3 +59,8 @@ SELECT date_trunc('hour', timestamp) AS hour, count(*) AS events,
        max((epoch_us(timestamp) - epoch_us(event_time)) / 1e6) AS max_delay_seconds
 FROM ({UNIQUE_CLICK_EVENTS_SQL}) GROUP BY 1
 """
+
+CLICK_USER_RETENTION_SQL = f"""
+SELECT uid, min(h) AS first_hour, max(h) AS last_hour, count(DISTINCT h) AS active_hours, count(*) AS events
+FROM (SELECT uid, date_trunc('hour', timestamp) AS h FROM ({UNIQUE_CLICK_EVENTS_SQL})) GROUP BY uid
+"""
