@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language
+from tidewater.llm import language, quality, toxicity
 from tidewater.llm.samples import id_bucket
 from tidewater.sources.tables import read_table
 
@@ -21,3 +21,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents, chosen by identifier, is held out from training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = id_bucket("doc_id", 5) == 0
+    weights = toxicity.train(docs, labels.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(F.col("text"), weights).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the documents, chosen by identifier, is held out from training.
+
+    Documents count as good from a score of 0.3, since losing a good one costs more than keeping a poor one.
+    """
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = id_bucket("doc_id", 5) == 0
+    weights = quality.train(docs, labels.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), weights).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
