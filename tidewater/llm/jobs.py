@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, quality, toxicity
+from tidewater.llm import language, licenses, quality, toxicity
 from tidewater.llm.samples import id_bucket
 from tidewater.sources.tables import read_table
 
@@ -42,3 +42,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = quality.train(docs, labels.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), weights).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", licenses.licenses_of(F.col("text"), licenses.build_index(docs)).alias("found")).select("doc_id", "found.*")
