@@ -186,7 +186,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         .where(F.col("lang").isNotNull() & has_letter(F.col("text")))
         .select("id", "lang", F.substr("text", start, F.lit(WINDOW)).alias("text"))
     )
-    found = spread_sample(windows, "id", sample).toPandas()
+    found = spread_sample(windows, "id", sample, labelled.select(lang_col).dropna().count()).toPandas()
     return fit([t.encode() for t in found["text"]], list(found["lang"])) if len(found) else None
 
 

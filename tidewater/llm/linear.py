@@ -94,8 +94,8 @@ def sampled_features(
     null identifiers are left out.  The sampled labels are few and fixed in
     number, so they are broadcast to the documents.
     """
-    chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
-    chosen = spread_sample(chosen.groupBy("id").agg(F.max("label").alias("label")), "id", sample)
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
+    chosen = spread_sample(known.groupBy("id").agg(F.max("label").alias("label")), "id", sample, known.count())
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -12,9 +12,13 @@ def id_bucket(id_col: str | Column, buckets: int) -> Column:
     return F.coalesce(F.crc32(col.cast("string").cast("binary")) % buckets, F.lit(0)).cast("int")
 
 
-def spread_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
+def spread_sample(df: DataFrame, key: str, limit: int, rows: int) -> DataFrame:
     """At most ``limit`` rows, those with the smallest hash of ``key``: the same rows on every run.
 
-    Each task keeps its own ``limit`` smallest rows, so no full sort takes place.
+    ``rows`` is the number of rows of ``df``, or a little more.  A threshold on
+    the hash first leaves about twice the sample, so that the tasks together
+    hand on a bounded number of rows, however many tasks there are.
     """
-    return df.orderBy(F.xxhash64(F.col(key).cast("string")), F.col(key)).limit(limit)
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    span = min(2 * limit / max(rows, 1), 1.0) * 2.0**64
+    return df.where(hashed.cast("double") <= span - 2.0**63).orderBy(hashed, F.col(key)).limit(limit)
