@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, licenses, quality, toxicity
+from tidewater.llm.exact_duplicates import exact_duplicates
 from tidewater.llm.samples import id_bucket
 from tidewater.sources.tables import read_table
 
@@ -48,3 +49,15 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence names and notices in every document."""
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", licenses.licenses_of(F.col("text"), licenses.build_index(docs)).alias("found")).select("doc_id", "found.*")
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the copy to keep among the documents with the same text but for white space."""
+    found = exact_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "keep_id",
+        "group_size",
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.col("digest").alias("text_sha256"),
+    )

@@ -66,12 +66,16 @@ def swap_difference(text: str, buckets: WordMemo) -> linear.Features | None:
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", swap_penalty: float = 1.0, sample: int = 6000, **columns: str) -> np.ndarray:
-    """Weights learned from at most ``sample`` labelled documents; zeros when there is none."""
+    """Weights learned from at most ``sample`` labelled documents; zeros when there is none.
+
+    Toxic texts are the rarer ones and count three times.
+    """
     buckets = WordMemo(word_buckets)
     rows = linear.sampled_features(
         docs, labels, label_col, lambda t: features_of_words(text_words(t), buckets), lambda t: swap_difference(t, buckets), sample=sample, **columns
     )
-    return linear.fit(rows, rate=0.2, l1=4.0, l2=0.0, epochs=8, swap_penalty=swap_penalty)
+    rows += 2 * [r for r in rows if r[0]]
+    return linear.fit(rows, rate=0.5, l1=8.0, l2=0.0, epochs=8, swap_penalty=swap_penalty)
 
 
 def toxicity_of(text: Column, weights: np.ndarray) -> Column:
