@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import language, licenses, quality, toxicity
 from tidewater.llm.exact_duplicates import exact_duplicates
+from tidewater.llm.near_duplicates import Likeness, near_duplicates
 from tidewater.llm.samples import id_bucket
 from tidewater.sources.tables import read_table
 
@@ -61,3 +62,10 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    like = Likeness(words=3, percent=85, bands=48, rows=8)
+    found = near_duplicates(read_table(spark, data_dir, "documents"), like)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
