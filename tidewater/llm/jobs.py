@@ -13,6 +13,7 @@ from tidewater.llm import language, licenses, quality, toxicity
 from tidewater.llm.exact_duplicates import exact_duplicates
 from tidewater.llm.near_duplicates import Likeness, near_duplicates
 from tidewater.llm.samples import id_bucket
+from tidewater.llm.sharding import sharded
 from tidewater.sources.tables import read_table
 
 
@@ -69,3 +70,10 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     like = Likeness(words=3, percent=85, bands=48, rows=8)
     found = near_duplicates(read_table(spark, data_dir, "documents"), like)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of the documents with nearly equal bytes, copies of a text kept together."""
+    return sharded(read_table(spark, data_dir, "documents"), shards=8).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

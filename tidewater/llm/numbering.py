@@ -1,0 +1,19 @@
+"""Gapless numbers within a key, without sorting a whole key in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def numbered(rows: DataFrame, key: str, run: str, order: str, name: str) -> DataFrame:
+    """``rows`` with column ``name``: 0, 1, 2, ... within each value of ``key``.
+
+    ``run`` names a column that cuts the rows into parts of bounded size, such
+    as the partition that a checkpoint stored them in.  Each (key, run) part is
+    numbered by itself, behind the rows of that key in earlier runs.
+    """
+    before = Window.partitionBy(key).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(key, run).agg(F.count("*").alias("_n")).select(key, run, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(key, run).orderBy(order)) - 1
+    return rows.withColumn("_place", place).join(starts, [key, run]).withColumn(name, F.col("_start") + F.col("_place")).drop("_start", "_place")
