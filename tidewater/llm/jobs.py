@@ -6,14 +6,18 @@ columns of the result; the operators beside this module do the work.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, licenses, quality, toxicity
 from tidewater.llm.exact_duplicates import exact_duplicates
 from tidewater.llm.near_duplicates import Likeness, near_duplicates
+from tidewater.llm.packing import packed
 from tidewater.llm.samples import id_bucket
 from tidewater.llm.sharding import sharded
+from tidewater.llm.tokens import token_pieces
 from tidewater.sources.tables import read_table
 
 
@@ -77,3 +81,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded(read_table(spark, data_dir, "documents"), shards=8).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def byte_level_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), byte_level_tokenizer(), 2048)
+    digests = pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packed(digests, 2048, order_col="doc_id")
