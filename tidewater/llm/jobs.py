@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, licenses, quality, toxicity
+from tidewater.llm.decontamination import contamination
 from tidewater.llm.exact_duplicates import exact_duplicates
 from tidewater.llm.near_duplicates import Likeness, near_duplicates
 from tidewater.llm.packing import packed
@@ -93,3 +94,16 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(read_table(spark, data_dir, "documents"), byte_level_tokenizer(), 2048)
     digests = pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packed(digests, 2048, order_col="doc_id")
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of every document's words that stand in passages of 13 words from the benchmark."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=13)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
