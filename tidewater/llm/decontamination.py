@@ -26,6 +26,21 @@ def text_words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
 
 
+def count_words(text: Column) -> Column:
+    """Number of the text's words; capitals count as letters, so that nothing needs lower-casing."""
+    either_case = WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(either_case)).cast("long")
+
+
+def text_key(text: Column) -> Column:
+    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
+
+
+def is_contaminated(n_hit: Column, n_words: Column) -> Column:
+    """Whether at least a twentieth of a text's words come from the benchmark."""
+    return (n_hit > 0) & (20 * n_hit >= n_words)
+
+
 def runs_of(words: Column, length: Column) -> Column:
     """Array of (at, length, passage) for every run of ``length`` words, counted from 0."""
     places = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
@@ -60,7 +75,7 @@ def contaminated_texts(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     known = passages(items, window).persist()
     lengths = [r.length for r in known.select("length").distinct().collect()]
     few = known.count() <= BROADCAST_PASSAGES
-    texts = docs.select(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_key"), text_words(F.col(text_col)).alias("words"))
+    texts = docs.select(text_key(F.col(text_col)).alias("text_key"), text_words(F.col(text_col)).alias("words"))
     runs = F.flatten(F.array(*(runs_of(F.col("words"), F.lit(n)) for n in sorted(lengths)))) if lengths else runs_of(F.col("words"), F.lit(window))
     looked_up = texts.select("text_key", F.explode(runs).alias("run")).select("text_key", "run.*")
     found = looked_up.join(F.broadcast(known) if few else known, ["passage", "length"])
@@ -78,10 +93,17 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     the words are hit.  Texts that are null or without words are clean.  Items
     without words are ignored, as are other columns.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.md5(text.cast("binary")).alias("text_key"), F.regexp_count(text, F.lit(WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60"))).cast("long").alias("n_words"))
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).alias("id"), text_key(text).alias("text_key"), count_words(text).alias("n_words"))
     found = rows.join(contaminated_texts(docs, items, window, text_col), "text_key", "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return found.select(
-        "id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated")
+        "id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), is_contaminated(n_hit, F.col("n_words")).alias("contaminated")
     )
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text is contaminated, all columns kept."""
+    found = contaminated_texts(docs, items, window, text_col).select(F.col("text_key").alias("found_key"), "n_hit")
+    text = docs[text_col]
+    return docs.join(found, (text_key(text) == found["found_key"]) & is_contaminated(found["n_hit"], count_words(text)), "left_anti")

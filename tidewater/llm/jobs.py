@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import language, licenses, quality, toxicity
 from tidewater.llm.decontamination import contamination
 from tidewater.llm.exact_duplicates import exact_duplicates
+from tidewater.llm.html_text import main_text_of
 from tidewater.llm.near_duplicates import Likeness, near_duplicates
 from tidewater.llm.packing import packed
 from tidewater.llm.samples import id_bucket
@@ -89,13 +90,18 @@ def byte_level_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place of every piece of every document in training sequences of 2048 tokens."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), byte_level_tokenizer(), 2048)
+def sequences_of(docs: DataFrame) -> DataFrame:
+    """Place of every piece of ``docs`` in training sequences of 2048 tokens."""
+    pieces = token_pieces(docs, byte_level_tokenizer(), 2048)
     digests = pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packed(digests, 2048, order_col="doc_id")
 
 
+def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences."""
+    return sequences_of(read_table(spark, data_dir, "documents"))
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of every document's words that stand in passages of 13 words from the benchmark."""
     found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=13)
@@ -107,3 +113,9 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return pages.select("page_id", "url", main_text_of(F.col("html")).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
