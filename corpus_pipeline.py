@@ -1,7 +1,80 @@
-"""The corpus pipeline: from raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
 
-STAGES = []
+Each stage takes the documents that its predecessor kept, as read back from a
+Parquet table, and returns those that it keeps; the last one returns the place
+of every piece of text in the training sequences.  Stages may therefore rely on
+their input giving the same rows in the same partitions whenever it is read.
+"""
 
+from __future__ import annotations
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.llm import language
+from tidewater.llm.decontamination import without_contaminated
+from tidewater.llm.exact_duplicates import exact_duplicates
+from tidewater.llm.jobs import sequences_of
+from tidewater.llm.near_duplicates import near_duplicates
+from tidewater.session import new_work_dir
+from tidewater.sources.tables import read_table
+
+
+def row_id() -> Column:
+    """Identifies a row even where ``doc_id`` repeats; rows sort by ``doc_id`` first."""
+    return F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
+
+
+def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``row_id`` is in ``dropped.id``."""
+    rows = docs.select(row_id().alias("id"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    return rows.join(dropped, "id", "left_anti").select("doc.*")
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents in no recognisable language: those without any letter."""
+    model = language.train(docs)
+    if model is None:  # no document names its language
+        return docs.where(language.has_letter(docs["text"]))
+    return docs.where(language.language_of(docs["text"], model)["lang"] != language.UNDETERMINED)
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group with the same text but for white space."""
+    found = exact_duplicates(docs.select(row_id().alias("id"), "text"), id_col="id")
+    return drop_rows(docs, found.where("id != keep_id").select("id"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group whose five-word shingles agree to 80 % or more."""
+    found = near_duplicates(docs.select(row_id().alias("id"), "text"), id_col="id")
+    return drop_rows(docs, found.where("id != component_id").select("id"))
+
+
+def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents of which a twentieth or more stands in the benchmark."""
+    return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut the documents into token pieces and place them in sequences of 2048 tokens."""
+    return sequences_of(docs)
+
+
+STAGES = [
+    ("language identification", identify_language),
+    ("exact duplicates", drop_copies),
+    ("near duplicates", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_texts),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's documents; each stage's output is written before the next one reads it."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        path = new_work_dir(spark, name.replace(" ", "-"))
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return STAGES[-1][1](spark, docs, sf_dir)
