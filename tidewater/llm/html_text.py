@@ -41,6 +41,8 @@ STOP_WORDS = frozenset(
     "au aux avec ce dans de des du elle en est et il la le les ne par pas pour que qui se sur un une "
     "como con del el es lo los las más no para pero por su una y".split()
 )
+#: A tag that the end of the page cuts off.
+UNFINISHED_TAG = re.compile(r"</?[a-zA-Z][^>]*")
 LONG_BLOCK = 70
 STOP_WORD_SHARE = 0.2
 LINK_SHARE = 0.5
@@ -83,10 +85,9 @@ class BlockReader(HTMLParser):
             if not boilerplate and tag not in ("html", "body", "main", "article"):
                 names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
                 boilerplate = tag in BOILERPLATE_TAGS or tag == "header" and not article or bool(names and BOILERPLATE_NAMES.search(names))
-            changed = boilerplate != (self.open[-1][1] if self.open else False)
             self.open.append((tag, boilerplate, article))
             self.count[tag] += 1
-            if tag in BLOCK_TAGS or changed:
+            if tag in BLOCK_TAGS:
                 self.start_block()
         elif tag == "br":
             self.blocks[-1].parts.append(" ")
@@ -99,16 +100,20 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if not self.count[tag]:
             return
-        boilerplate = self.open[-1][1]
         while True:
             closed = self.open.pop()[0]
             self.count[closed] -= 1
             if closed == tag:
                 break
-        if tag in BLOCK_TAGS or boilerplate != (self.open[-1][1] if self.open else False):
+        if tag in BLOCK_TAGS or self.blocks[-1].content is False and not self.in_boilerplate():
             self.start_block()
 
+    def in_boilerplate(self) -> bool:
+        return bool(self.open) and self.open[-1][1]
+
     def handle_data(self, data: str) -> None:
+        if self.in_boilerplate() and self.blocks[-1].content is not False:
+            return  # a script or the like in the middle of a running text
         self.blocks[-1].parts.append(data)
         if self.count["a"]:
             self.blocks[-1].linked += len(data)
@@ -137,7 +142,8 @@ def inherit(blocks: list[Block]) -> None:
 def main_text(html: str) -> str:
     """Content blocks in page order, with single spaces inside and an empty line between them."""
     reader = BlockReader()
-    reader.feed(html)
+    last = html.rfind("<")
+    reader.feed(html[:last] if last >= 0 and UNFINISHED_TAG.fullmatch(html, last) else html)
     reader.close()
     for block in reader.blocks:
         block.settle()

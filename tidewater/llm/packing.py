@@ -122,11 +122,24 @@ def best_fit(counts: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]
 
 
 def packing_plan(counts: np.ndarray, size: int) -> Plan:
-    """Places for ``counts[n]`` pieces of each length ``n`` up to ``size``."""
-    plan, used, left = Plan(size), np.zeros(size + 1, np.int64), counts.astype(np.int64).copy()
+    """Places for ``counts[n]`` pieces of each length ``n`` up to ``size``.
+
+    Where long pieces abound, the patterns may use up the short ones that best
+    fit would need, so plans that follow the fit only in part are drawn up as
+    well, and the one with the fewest sequences is taken.
+    """
     patterns = filling_patterns(counts, size)
-    for pattern, times in zip(patterns, np.floor(repeats(patterns, counts) + 1e-6).astype(np.int64)):
-        times = int(min(times, *(left[n] // pattern.count(n) for n in pattern)))
+    fitted = repeats(patterns, counts)
+    plans = [partial_plan(counts, size, patterns, np.floor(share * fitted + 1e-6).astype(np.int64)) for share in (1.0, 0.9, 0.6, 0.3, 0.0)]
+    return min(plans, key=lambda plan: plan.sequences)
+
+
+def partial_plan(counts: np.ndarray, size: int, patterns: list[tuple[int, ...]], wanted: np.ndarray) -> Plan:
+    """Repeat each pattern as often as wanted and possible, and pack what is left by best fit."""
+    plan, used, left = Plan(size), np.zeros(size + 1, np.int64), counts.astype(np.int64).copy()
+    for k in np.flatnonzero(wanted):
+        pattern = patterns[k]
+        times = int(min(wanted[k], *(left[n] // pattern.count(n) for n in pattern)))
         if times:
             plan.add(pattern, times, used)
             np.subtract.at(left, list(pattern), times)
