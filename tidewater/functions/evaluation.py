@@ -4,8 +4,7 @@ Catalyst moves filters below projections and substitutes the projected
 expressions into them, so a parse referenced by a filter and by several
 output columns runs once per reference.  Emitting the value through a
 one-element generator makes it a plain input column of everything above it:
-it is computed once, and filters on it stay after the point where the input
-was spread over the cluster.
+it is computed once, and filters on it stay above it.
 """
 
 from __future__ import annotations

@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
+# The last millisecond whose microseconds fit a timestamp.
+MAX_MILLIS = (2**63 - 1) // 1000
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
@@ -21,8 +23,15 @@ def _member_type(v: Column, path: str) -> Column:
 
 
 def parse_json_value(value: Column) -> Column:
-    """The JSON text ``value`` as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The JSON text ``value`` as a VARIANT, or null when it is not exactly one JSON value.
+
+    The parser stops behind the first value and ignores any text after it.
+    Read as the first item of an array that ends in 1, such text either breaks
+    the array or shifts its end.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",1]")))
+    alone = (F.try_variant_get(items, "$[1]", "int") == 1) & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def click_event_columns(v: Column) -> dict[str, Column]:
@@ -38,9 +47,8 @@ def click_event_columns(v: Column) -> dict[str, Column]:
     whole = (count_num == F.floor(count_num)) & count_num.between(INT32_MIN, INT32_MAX)
     click_count = F.when(whole, count_num.cast("int"))
     event_text = F.try_variant_get(v, "$.event_time", "string")
-    event_time = F.when(
-        event_text.rlike(r"^[0-9]{1,15}\z"), F.timestamp_millis(event_text.cast("bigint"))
-    )
+    millis = F.when(event_text.rlike(r"^[0-9]+\z"), event_text.try_cast("bigint"))
+    event_time = F.when(millis <= MAX_MILLIS, F.timestamp_millis(millis))
     valid = (uid_type == "STRING") & (F.length(uid) > 0) & click_count.isNotNull()
     return {
         "uid": uid,

@@ -40,16 +40,13 @@ def train_test_split(df: DataFrame, keys: list[str], seed: int = 11, weights: tu
 
 def poisson_repeats(u: Column, mean: float, tail: float = 1e-12) -> Column:
     """The Poisson(``mean``) value whose CDF interval holds ``u`` (inverse-CDF sampling)."""
-    cdf, pmf, k, thresholds = 0.0, math.exp(-mean), 0, []
-    while 1.0 - cdf > tail and k < 10_000:
+    cdf, k, pmf, thresholds = 0.0, 0, 1.0, []
+    while k <= mean or pmf > tail:
+        pmf = math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) if mean else float(k == 0)
         cdf += pmf
         thresholds.append(cdf)
         k += 1
-        pmf *= mean / k
-    count = F.lit(0)
-    for t in thresholds:
-        count = count + (u >= F.lit(t)).cast("int")
-    return count
+    return F.size(F.filter(F.lit(thresholds), lambda threshold: u >= threshold))
 
 
 def resample(df: DataFrame, fraction: float, seed: int, keys: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import matrix as mx
-from tidewater.sources.tables import read_table, spread_rows
+from tidewater.sources.tables import read_table
 
 
 def rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,8 +13,8 @@ def rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products of every valid problem; a single-split input is spread over the cores first."""
-    return mx.multiply(spread_rows(rows(spark, data_dir)))
+    """Products of every valid problem."""
+    return mx.multiply(rows(spark, data_dir))
 
 
 def matrix_rejected_problems(spark: SparkSession, data_dir: str) -> DataFrame:

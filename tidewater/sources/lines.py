@@ -1,18 +1,26 @@
 """Line tables: ``(path, line_no, line)`` rows, one per line of a text file.
 
-The parsers in this package return a pair ``(rows, quarantine)``: typed rows
+The parsers in this package return ``Parsed``, a pair ``(rows, quarantine)``: typed rows
 for the valid lines and the untouched ``(path, line_no, line)`` of the rest,
 so nothing is lost and the two always add up to the input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ("path", "line_no", "line")
 
 
+def file_path() -> Column:
+    """Path of the file that a row comes from, as it is named: the source reports it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Text files under ``path`` as ``(path, line)`` rows, split only at ``line_sep``.
 
@@ -22,13 +30,54 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
         spark.read.option("lineSep", line_sep)
         .option("recursiveFileLookup", "true")
         .text(path)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+        .select(file_path().alias("path"), F.col("value").alias("line"))
     )
 
 
-def split_valid(df: DataFrame, valid: Column, rows: list[Column], quarantine: tuple[str, ...] = LINE_COLUMNS) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class Parsed:
+    """The outcome of a parse: typed rows for valid input, raw columns for the rest.
+
+    Unpacks as ``rows, rejects``.  Both read the input again when they run;
+    ``together`` keeps them in one frame, for writing both in a single pass.
+    """
+
+    flagged: DataFrame
+    row_columns: list[Column]
+    reject_columns: tuple[str, ...]
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        yield self.flagged.where(F.col("_valid")).select(*self.row_columns)
+        yield self.flagged.where(~F.col("_valid")).select(*self.reject_columns)
+
+    def __getitem__(self, k: int) -> DataFrame:
+        return list(self)[k]
+
+    def together(self) -> DataFrame:
+        """One row per input row: ``valid``, and either ``row`` or ``reject`` as a struct."""
+        valid = F.col("_valid")
+        return self.flagged.select(
+            F.when(valid, F.struct(*self.row_columns)).alias("row"), F.when(~valid, F.struct(*self.reject_columns)).alias("reject"), valid.alias("valid")
+        )
+
+
+def apart(together: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of a stored ``Parsed.together`` frame; partitioned by ``valid``, each reads only its own files."""
+    return together.where("valid").select("row.*"), together.where("NOT valid").select("reject.*")
+
+
+def save_parsed(parsed: Parsed, table: str, rejects: str) -> None:
+    """Write rows and rejects in one pass over the input and make them readable as ``table`` and ``rejects``.
+
+    Both names are views of one stored table; saving again replaces its content.
+    """
+    spark = parsed.flagged.sparkSession
+    stored = f"{table}_parsed"
+    parsed.together().write.mode("overwrite").format("parquet").partitionBy("valid").saveAsTable(stored)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT row.* FROM {stored} WHERE valid")
+    spark.sql(f"CREATE OR REPLACE VIEW {rejects} AS SELECT reject.* FROM {stored} WHERE NOT valid")
+
+
+def split_valid(df: DataFrame, valid: Column, rows: list[Column], quarantine: tuple[str, ...] = LINE_COLUMNS) -> Parsed:
     """Split ``df`` by the boolean ``valid`` into projected ``rows`` and raw ``quarantine`` rows."""
-    flagged = df.withColumn("_valid", F.coalesce(valid, F.lit(False)))
-    good = flagged.where(F.col("_valid")).select(*rows)
-    bad = flagged.where(~F.col("_valid")).select(*quarantine)
-    return good, bad
+    return Parsed(df.withColumn("_valid", F.coalesce(valid, F.lit(False))), rows, quarantine)

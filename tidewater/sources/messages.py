@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.functions.evaluation import with_computed
 from tidewater.functions.events import click_event_columns, parse_json_value
+from tidewater.sources.lines import Parsed, split_valid
 from tidewater.sources.tables import table_path
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "key", "value", "timestamp")
@@ -21,12 +22,17 @@ RECORD_ID = ("topic", "partition", "offset")
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` of ``data_dir`` read as a file stream (new files become new batches)."""
+    """Table ``name`` of ``data_dir`` read as a file stream (new files become new batches).
+
+    The table is one Parquet file or a folder of them.  A file stream takes
+    only folders and patterns, so the name is given as a pattern that matches
+    nothing else.
+    """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{table_path(data_dir, name)[:-1]}[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
@@ -67,23 +73,20 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
-def parse_click_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(events, quarantine)``: typed click events and the records that are not events."""
+def parse_click_messages(messages: DataFrame) -> Parsed:
+    """Typed click events, and the records that are not events set aside."""
     parsed = with_computed(messages.select(*MESSAGE_COLUMNS), "_json", parse_json_value(F.col("value")))
     cols = click_event_columns(F.col("_json"))
     staged = parsed.select(*MESSAGE_COLUMNS, *[c.alias(f"_{n}") for n, c in cols.items()])
-    events = staged.where("_valid").select(
-        "topic",
-        "partition",
-        "offset",
+    rows = [
+        *map(F.col, RECORD_ID),
         F.col("_uid").alias("uid"),
         F.col("_event_time").alias("event_time"),
         F.col("_os_type").alias("os_type"),
         F.col("_click_count").alias("click_count"),
-        "timestamp",
-    )
-    bad = staged.where(~F.col("_valid")).select("topic", "partition", "offset", "value")
-    return events, bad
+        F.col("timestamp"),
+    ]
+    return split_valid(staged, F.col("_valid"), rows, quarantine=(*RECORD_ID, "value"))
 
 
 def _kafka_target(target: str) -> tuple[str, str] | None:

@@ -9,21 +9,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``; see ``spread_rows``."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_rows(df) if spread else df
-
-
-def spread_rows(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has few splits.
-
-    A large input already arrives in many splits and is returned unchanged.
-    A small file in one row group is read by a single task; before CPU-heavy
-    per-row work (word splitting, regular expressions, JSON) its rows are
-    spread so every core takes a share.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < factor * cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+    return spark.read.parquet(table_path(data_dir, name))
