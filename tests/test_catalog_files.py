@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.catalog import (
     create_external_table,
     create_table,
+    drop_external_table,
     drop_table,
     list_tables,
     load_into_table,
@@ -23,6 +24,8 @@ from tidewater.plans import files as fl
 from tidewater.session import new_database
 from tidewater.sources.files import append_text, dataset_size, file_inventory, merge_files, read_text_lines, write_compressed
 from tidewater.sources.kv import parse_kv
+from tidewater.sources.lines import apart
+from tidewater.sources.readers import read_numbered_lines
 
 
 def test_kv_parsing_rules(spark):
@@ -51,17 +54,34 @@ def test_create_if_absent_then_append(spark):
 def test_external_table_keeps_files(spark, tmp_path):
     folder = tmp_path / "tsv"
     folder.mkdir()
-    (folder / "a.txt").write_text("P\tA\tN\tP\tA\tN\tB\nP\tA\t\tP\tA\tN\tNB \nP\tA\n")
+    (folder / "a.txt").write_text("P\tA\tN\tP\tA\tN\tB\nP\tA\t\tP\tA\tN\tNB \n\nP\tA\n")
     db = new_database(spark, "ext")
     name = f"{db}.Bankruptcy"
     create_external_table(spark, name, cj.RATINGS_SCHEMA, str(folder), sep="\t")
     got = [tuple(r) for r in scan_table(spark, name).collect()]
-    assert ("P", "A", None, "P", "A", "N", "NB ") in got
-    assert ("P", "A", None, None, None, None, None) in got
-    drop_table(spark, name)
+    assert got == [
+        ("P", "A", "N", "P", "A", "N", "B"), ("P", "A", "", "P", "A", "N", "NB "), ("", *[None] * 6), ("P", "A", *[None] * 5),
+    ]
+    drop_external_table(spark, name)
+    assert list_tables(spark, db).count() == 0
     assert (folder / "a.txt").exists()
 
 
+def test_lines_are_numbered_within_their_file(spark, tmp_path):
+    """Names with a blank, a sign and other scripts are reported as they are."""
+    names = ["a b", "天 1%+.txt", "long"]
+    for name in names:
+        (tmp_path / name).write_text("".join(f"{name} {k}\n" for k in range(3000 if name == "long" else 3)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows = read_numbered_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 3006 and all(r.line == f"{r.path.rpartition('/')[2]} {r.line_no}" for r in rows)
+    merge_files(spark, str(tmp_path), str(tmp_path / "merged"), contains="a b")
+    assert sorted(r.line for r in read_text_lines(spark, str(tmp_path / "merged")).collect()) == ["a b 0", "a b 1", "a b 2"]
+
+
 def test_kv_jobs_match_sql(spark, sf_dir):
     for job, sql in [
         (cj.kv_table_load, cj.KV_TABLE_LOAD_SQL),
@@ -159,7 +179,8 @@ def test_cli_click_ingest_resumes(spark, sf_dir, tmp_path):
     main(args)
     msgs.write.parquet(str(landing / "b"))
     main(args)
-    events = spark.read.parquet(f"{out}/events")
+    events = apart(spark.read.parquet(f"{out}/clicks"))[0]
+    events = events.select("topic", "partition", "offset", "uid", "click_count", "os_type", "event_time", "timestamp")
     assert events.count() == events.select("topic", "partition", "offset").distinct().count()
     assert same_rows(rows_of(events), duck(CLICK_INGEST_DEDUP_SQL, sf_dir, ["click_messages"]))
 

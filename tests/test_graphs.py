@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from conftest import duck, rows_of, same_rows
+from pyspark.sql import functions as F
 
 from tidewater.functions.urls import resolve_link
 from tidewater.operators.graph import pagerank
@@ -188,3 +189,31 @@ MATRIX_SQL = [
 @pytest.mark.parametrize("job,sql", MATRIX_SQL, ids=[c[0].__name__ for c in MATRIX_SQL])
 def test_matrix_views_match_sql(spark, sf_dir, job, sql):
     assert same_rows(rows_of(job(spark, sf_dir)), duck(sql, sf_dir, ["matrix_rows"]))
+
+
+@pytest.mark.parametrize("bucket_edges", [1_000_000, 3])
+def test_rounds_do_not_shuffle_the_edges(spark, bucket_edges):
+    from tidewater.operators import graph
+
+    edges = spark.range(300).selectExpr("string(id % 40) AS src", "string(id % 23) AS dst", "1L AS m").distinct().checkpoint()
+    weighted, hot = graph.weighted_edges(edges, bucket_edges)
+    assert (hot is None) == (bucket_edges > 300)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = graph.kept_edges(weighted, hot)
+        ranks = edges.selectExpr("src AS id").distinct().selectExpr("id", "1.0D AS rank").checkpoint()
+        round_ = graph.contributions(ranks, kept, hot).groupBy("id").agg(F.sum("c"))
+        round_.collect()
+        plan = round_._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        above = plan[: plan.index("InMemoryTableScan")].splitlines()
+        depth = len(above[-1]) - len(above[-1].lstrip(" :|"))
+        parents = []
+        for line in reversed(above[:-1]):
+            if (d := len(line) - len(line.lstrip(" :|"))) < depth:
+                parents.append(line)
+                depth = d
+            if "SortMergeJoin" in line or "ShuffledHashJoin" in line:
+                break
+        assert parents and not any("Exchange" in line for line in parents), plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -6,15 +6,50 @@ import json
 
 import pytest
 from conftest import duck, rows_of, same_rows
+from pyspark.sql import functions as F
 
 from tidewater.plans import clicks as ck
 from tidewater.plans import clicks_sql as cq
 from tidewater.plans import words as wd
 from tidewater.plans import words_sql as wq
 from tidewater.session import new_work_dir
+from tidewater.sources.lines import apart
 from tidewater.sources.messages import parse_click_messages, table_stream
 
 
+def test_a_value_is_one_json_object_and_nothing_else(spark):
+    # Made-up message values for the test.
+    good = '{"uid":"a","click_count":1,"event_time":"0001793664014286"}'
+    bad = [good + " junk", good + good, good + "}", good + "," + good, good + ",1", good + "],[1", "[" + good + "]", '"a"', "1", "null", None]
+    rows = [("t", 0, k, None, v, None) for k, v in enumerate([good, f"  {good}\n", *bad])]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, timestamp timestamp")
+    events, rejects = parse_click_messages(df)
+    found = events.select("offset", F.unix_millis("event_time").alias("ms")).collect()
+    assert sorted(map(tuple, found)) == [(0, 1793664014286), (1, 1793664014286)] and rejects.count() == len(bad)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        wd.batch_word_count, wd.sliding_word_count, wd.sliding_message_count, wd.mirror_word_messages, wd.console_preview_sink, ck.batch_user_clicks,
+        ck.user_click_totals, ck.click_event_time_windows, ck.approx_distinct_click_users, ck.click_ingest_dedup, ck.partition_sink_rows,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_streams_read_a_table_stored_as_a_folder(spark, data_root, tmp_path, job):
+    small = f"{data_root}/sf0.001"
+    for table in ("word_messages", "click_messages"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    found = rows_of(job(spark, str(tmp_path)))
+    assert found and same_rows(found, rows_of(job(spark, small)))
+
+
+def test_click_event_parse_keeps_the_rejects(spark, sf_dir):
+    events = ck.click_event_parse(spark, sf_dir).count()
+    rejects = spark.table("clicks.rejects").count()
+    assert events and rejects and events + rejects == spark.read.parquet(f"{sf_dir}/click_messages.parquet").count()
+
+
 def test_click_parsing_rules(spark):
     # Made-up message values for the test.
     values = [
@@ -115,14 +150,16 @@ def test_click_ingest_survives_restart(spark, sf_dir, tmp_path):
 
     def run():
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
-        ck.ingest_click_stream(stream, f"{work}/events", f"{work}/rejects", work)
+        ck.ingest_click_stream(stream, f"{work}/clicks", work)
 
     run()
-    n_first = spark.read.parquet(f"{work}/events").count()
+    n_first = spark.read.parquet(f"{work}/clicks").where("valid = 'true'").count()
     msgs.write.parquet(f"{src}/b")
     run()
     run()
-    got = rows_of(spark.read.parquet(f"{work}/events"))
+    events, rejects = apart(spark.read.parquet(f"{work}/clicks"))
+    assert events.count() + rejects.count() == msgs.select("topic", "partition", "offset").distinct().count()
+    got = rows_of(events.select("topic", "partition", "offset", "uid", "click_count", "os_type", "event_time", "timestamp"))
     assert 0 < n_first < len(got)
     assert same_rows(got, duck(cq.CLICK_INGEST_DEDUP_SQL, sf_dir, ["click_messages"]))
 

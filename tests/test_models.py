@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from conftest import duck, rows_of, same_rows
+from pyspark.sql import functions as F
 
 from tidewater.operators import ml
 from tidewater.operators.sampling import poisson_repeats, range_table, resample
@@ -164,3 +165,37 @@ def test_poisson_repeats_mean(spark):
     mean = u.select(poisson_repeats(u.u, 4.0).alias("k")).groupBy().avg("k").collect()[0][0]
     assert mean == pytest.approx(4.0, abs=0.01)
     assert resample(df, 4.0, 1, ["id"]).count() >= 0
+
+
+def test_poisson_repeats_with_a_large_mean(spark):
+    u = spark.range(2000).select(((F.col("id") + 0.5) / 2000).alias("u"))
+    found = u.select(poisson_repeats(F.col("u"), 800.0).alias("k")).agg(F.avg("k"), F.var_pop("k")).first()
+    assert found[0] == pytest.approx(800, rel=0.01) and found[1] == pytest.approx(800, rel=0.05)
+
+
+def test_rejected_lines_are_kept(spark, sf_dir):
+    for job, database, table, input_name, where in (
+        (md.ratings_encode, "ratings", "encoded", "risk_ratings", "path LIKE 'bankruptcy/csv/%'"),
+        (md.linear_regression_fit, "linear_regression", "points", "regression_points", "true"),
+        (md.logistic_l2_fit, "logistic_regression", "points", "labeled_points", "true"),
+    ):
+        job(spark, sf_dir)
+        rejects = spark.table(f"{database}.rejects").count()
+        assert rejects + spark.table(f"{database}.{table}").count() == spark.read.parquet(f"{sf_dir}/{input_name}.parquet").where(where).count()
+    assert spark.table("linear_regression.rejects").count() and spark.table("logistic_regression.rejects").count()
+    assert spark.table("linear_regression.training").first().seconds > 0
+
+
+def test_r_squared_is_null_without_two_valid_lines(spark, tmp_path):
+    lines = spark.createDataFrame([("a", 0, "NA 1 2 3"), ("a", 1, "1 2 3 4")], "path string, line_no long, line string")
+    lines.write.parquet(str(tmp_path / "regression_points.parquet"))
+    assert md.linear_regression_r_squared(spark, str(tmp_path)).collect() == [(None,)]
+
+
+def test_unpenalised_fit_has_no_gradient_left(spark, sf_dir):
+    """The weights of the ratings model are a stationary point of the log-loss, computed here with numpy."""
+    weights = np.array([r.weight for r in md.risk_model_coefficients(spark, sf_dir).collect()])
+    rows = md._split_ratings(spark, sf_dir).where("split = 'train'").select("features", "label").toPandas()
+    x, y = np.array(rows["features"].tolist()), rows["label"].to_numpy()
+    gradient = x.T @ (1 / (1 + np.exp(-np.clip(x @ weights, -700, 700))) - y) / len(y)
+    assert np.abs(gradient / np.abs(x).max(axis=0)).max() < 1e-6

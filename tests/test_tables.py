@@ -39,8 +39,9 @@ def test_bid_parsing_rules(spark):
         (au.auction_distinct_count, au.AUCTION_DISTINCT_COUNT_SQL),
         (au.auction_summary, au.AUCTION_SUMMARY_SQL),
         (au.auction_price_vs_open, au.AUCTION_PRICE_VS_OPEN_SQL),
+        (au.auction_bid_increments, au.AUCTION_BID_INCREMENTS_SQL),
     ],
-    ids=["ingest", "distinct", "summary", "price_vs_open"],
+    ids=["ingest", "distinct", "summary", "price_vs_open", "bid_increments"],
 )
 def test_auction_jobs_match_sql(spark, sf_dir, job, sql):
     assert same_rows(rows_of(job(spark, sf_dir)), duck(sql, sf_dir, ["auction_bids"]))
@@ -103,3 +104,11 @@ def test_csv_files_with_different_headers(spark):
     )
     got = sorted(tuple(r) for r in parse_csv_lines(lines).select("Id", "Category", "Extra").collect())
     assert got == [("1", "THEFT", None), ("2", "FRAUD, WIRE", "x"), ("3", "ARSON", None)]
+
+
+def test_many_headers_with_blanks_in_their_names(spark):
+    """Seventy files, each with a column of its own, are read in one pass."""
+    lines = [(f"f{k}", n, line) for k in range(70) for n, line in enumerate([f'"Police District",Own{k}', f"d{k},{k}"])]
+    found = parse_csv_lines(spark.createDataFrame(lines, "path string, line_no long, line string")).collect()
+    assert sorted(r["Police District"] for r in found) == sorted(f"d{k}" for k in range(70))
+    assert all(r[f"Own{r['Police District'][1:]}"] == r["Police District"][1:] and sum(v is not None for v in r) == 2 for r in found)

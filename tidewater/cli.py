@@ -8,8 +8,9 @@
 
 Batch ingests read a line table (Parquet ``path, line_no, line``) and write
 managed tables into a database stored at ``--output``; a rerun replaces the
-tables.  Stream ingests read a folder as files arrive and append to file sinks
-under ``--output``, resuming from ``--work`` on restart.
+tables.  Stream ingests read a folder as files arrive and append valid rows and
+rejects, told apart by column ``valid``, to one table under ``--output``,
+resuming from ``--work`` on restart.
 """
 
 from __future__ import annotations
@@ -56,12 +57,12 @@ def main(argv: list[str] | None = None) -> None:
         else:
             parse_csv_lines(lines).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.incidents")
     elif args.job == "search-log-stream":
-        ingest_search_log_files(spark, args.input, f"{args.output}/rows", f"{args.output}/rejects", args.work)
+        ingest_search_log_files(spark, args.input, f"{args.output}/search_log", args.work)
     else:
         messages = spark.readStream.schema(
             "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
         ).option("recursiveFileLookup", "true").parquet(args.input)
-        ingest_click_stream(messages, f"{args.output}/events", f"{args.output}/rejects", args.work)
+        ingest_click_stream(messages, f"{args.output}/clicks", args.work)
 
 
 if __name__ == "__main__":

@@ -7,12 +7,9 @@ share of the rows is collapsed to one row per task before it moves.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
-
 
 def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     """Rows per distinct combination of ``keys``."""
@@ -90,46 +87,12 @@ def correlation(df: DataFrame, x: str, y: str, name: str = "corr") -> DataFrame:
     return df.agg(safe_corr(x, y).alias(name))
 
 
-def heavy_hitters(df: DataFrame, col: str, support: float, broadcast_limit: int = 1_000_000) -> DataFrame:
-    """Values of string column ``col`` occurring in at least ``support`` of all rows, with exact counts.
-
-    Two passes, neither of which shuffles the long tail:
+def heavy_hitters(df: DataFrame, col: str, support: float, tracked: int = 20_000) -> DataFrame:
+    """Values of ``col`` whose estimated count ``n`` reaches ``support`` of all rows; nulls count as rows only.
 
-    1. Every partition counts its own values (vectorised, inside the task) and
-       emits only those reaching ``support`` of its rows, plus its row count.
-       A value reaching ``support`` of all rows must do so in some partition,
-       so this candidate set misses no heavy value; it holds at most
-       ``1 / support`` values per partition.
-    2. Rows whose value is a candidate are counted exactly; candidates are
-       broadcast when there are at most ``broadcast_limit`` of them.
+    One pass with a frequent-items sketch of at most ``tracked`` values, merged
+    over the tasks.  An estimate is off by under 4 / ``tracked`` of the rows.
     """
-    def local_candidates(batches):
-        rows, parts, nulls = 0, [], 0
-        for pdf in batches:
-            values = pdf[col]
-            rows += len(values)
-            nulls += int(values.isna().sum())
-            parts.append(values.dropna().value_counts())
-        counts = pd.concat(parts).groupby(level=0).sum() if parts else pd.Series(dtype="int64")
-        heavy = counts[counts >= support * rows]
-        keep_null = nulls > 0 and nulls >= support * rows
-        yield pd.DataFrame(
-            {
-                "value": pd.Series(list(heavy.index) + ([None] if keep_null else []) + [None], dtype=object),
-                "is_total": [False] * (len(heavy) + keep_null) + [True],
-                "n": list(heavy.astype("int64")) + ([nulls] if keep_null else []) + [rows],
-            }
-        )
-
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    local = df.select(col).mapInPandas(local_candidates, "value string, is_total boolean, n long").cache()
-    try:
-        total = local.where("is_total").agg(F.sum("n")).first()[0] or 0
-        candidates = local.where("NOT is_total").select(F.col("value").alias(col)).distinct().checkpoint()
-    finally:
-        local.unpersist()
-    if candidates.count() <= broadcast_limit:
-        candidates = F.broadcast(candidates)
-    counted = df.select(col).join(candidates, df[col].eqNullSafe(candidates[col]), "left_semi")
-    return counted.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(support * total))
+    most = int(1 / support) + 1
+    sketched = df.agg(F.count(F.lit(1)).alias("_rows"), F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("_top"))
+    return sketched.select("_rows", F.inline("_top").alias("_value", "n")).where(F.col("n") >= support * F.col("_rows")).select(F.col("_value").alias(col), "n")

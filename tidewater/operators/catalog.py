@@ -7,8 +7,11 @@ them leaves the files in place.  None of this needs Hive support.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.numbers import int32_or_null
 from tidewater.sources.lines import read_lines
@@ -54,24 +57,24 @@ def _quote(text: str) -> str:
 
 
 def create_external_table(spark: SparkSession, name: str, schema: str, path: str, sep: str = "\t") -> None:
-    """Declare table ``name`` over existing delimited text files in ``path``, if absent.
+    """Declare ``name`` over existing delimited text files in ``path``, if absent.
 
-    Fields are taken as written: no quoting, trimming or case change;
-    missing trailing fields are null and extra ones are ignored.  As in any
-    CSV-source table, an empty field between two separators reads as null.
+    Every line is a row, blank ones included, and fields are taken as written:
+    no quoting, trimming or case change.  Missing trailing fields are null,
+    extra ones are ignored.  ``name`` is a view that splits the lines of an
+    external text table, ``<name>_lines``.
     """
-    options = {
-        "sep": sep,
-        "quote": "\u0000",
-        "escape": "\u0000",
-        "header": "false",
-        "mode": "PERMISSIVE",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "lineSep": "\n",
-    }
-    opts = ", ".join(f"{_quote(k)} {_quote(v)}" for k, v in options.items())
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING csv OPTIONS ({opts}) LOCATION {_quote(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}_lines (value STRING) USING text OPTIONS (lineSep '\\n') LOCATION {_quote(path)}")
+    fields = T.StructType.fromDDL(schema).fields
+    columns = ", ".join(f"try_cast(get(f, {i}) AS {field.dataType.simpleString()}) AS {field.name}" for i, field in enumerate(fields))
+    split = f"SELECT split(value, {_quote(re.escape(sep))}, -1) AS f FROM {name}_lines"
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM ({split})")
+
+
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Forget an external table; its files stay."""
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}_lines")
 
 
 def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:

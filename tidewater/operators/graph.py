@@ -1,78 +1,57 @@
 """PageRank over an edge table ``(src, dst)``.
 
-Each round joins the ranks to the weighted edges on ``src`` and sums the
-contributions by ``dst``.  Edges are weighted (multiplicity / out-degree) and
-hash-partitioned by ``(src, salt)`` once, so no round moves the edge table
-again; sources with huge out-degrees are salted over several buckets.  The
-sum is a partial-then-final aggregate, so a vertex receiving a large share of
-all edges is reduced map-side before the shuffle.  Every few rounds the ranks
-are checkpointed to the shared checkpoint folder, which keeps the plan short
-and survives the loss of executors without recomputing earlier rounds.
+Distinct edges are weighted by their multiplicity over the source's out-degree,
+hash-partitioned by source once and cached.  Each round joins the ranks to them
+and sums what every vertex receives; only ranks and partially aggregated sums
+are shuffled.  Every few rounds the ranks are checkpointed to the shared
+checkpoint folder, which keeps the plan short and survives lost executors.
 """
 
 from __future__ import annotations
 
-import math
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_root
 
 
-def weighted_edges(edges: DataFrame, bucket_edges: int = 1_000_000) -> DataFrame:
-    """``(src, salt, dst, w)``: each distinct edge with its multiplicity over the source's out-degree.
-
-    A source with more than ``bucket_edges`` out-edges has them spread over
-    ``ceil(d / bucket_edges)`` salt buckets by a hash of ``dst``; every other
-    edge has salt 0.
-    """
-    multiplicity = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(bucket_edges))).cast("int")
-    return multiplicity.join(out_degree, "src").select(
-        "src",
-        F.pmod(F.xxhash64("dst"), buckets).cast("int").alias("salt"),
-        "dst",
-        (F.col("m") / F.col("d")).alias("w"),
-    )
-
-
-def salted_sources(w: DataFrame) -> DataFrame:
-    """``(src, buckets)`` of the sources whose edges are spread over several salt buckets."""
-    return w.groupBy("src").agg((F.max("salt") + 1).alias("buckets")).where(F.col("buckets") > 1)
+def _each_bucket(buckets: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), buckets - 1)).alias("salt")
 
 
-# Edges per partition of the kept edge table, which sets its partition count.
-EDGES_PER_PARTITION = 2_000_000
-# Largest number of salted sources broadcast to every task (at most |E| / bucket_edges).
-BROADCAST_HOT_SOURCES = 1_000_000
+def weighted_edges(edges: DataFrame, bucket_edges: int) -> tuple[DataFrame, DataFrame | None]:
+    """``(src, salt, dst, w)`` for distinct ``edges`` (src, dst, m), and the sources that are salted, if any.
 
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    The checkpoint keeps the output partitioning, so a rank table that came
-    out of the sum by ``dst`` still lines up with edges partitioned by ``src``.
+    A source with more than ``bucket_edges`` targets is split over several
+    salts before anything is joined by source; all other edges have salt 0.
+    There are at most edges / ``bucket_edges`` salted sources.
     """
-    df = df.cache()
-    df.count()
-    cut = df.checkpoint()
-    df.unpersist()
-    return cut
-
-
-@contextmanager
-def _shuffle_partitions(spark, n: int):
-    """Run the enclosed actions with ``n`` shuffle partitions, then restore the session value."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    degrees = edges.groupBy("src").agg(F.sum("m").alias("degree"), F.ceil(F.count("*") / bucket_edges).cast("int").alias("buckets")).checkpoint()
+    hot = degrees.where("buckets > 1").select("src", "buckets")
+    if hot.isEmpty():
+        return edges.join(degrees, "src").select("src", F.lit(0).alias("salt"), "dst", (F.col("m") / F.col("degree")).alias("w")), None
+    salt = F.pmod(F.xxhash64("dst"), F.coalesce("buckets", F.lit(1))).cast("int")
+    salted = edges.join(hot, "src", "left").select("src", salt.alias("salt"), "dst", "m")
+    weighted = salted.join(degrees.select("src", "degree", _each_bucket(F.col("buckets"))), ["src", "salt"])
+    return weighted.select("src", "salt", "dst", (F.col("m") / F.col("degree")).alias("w")), hot
+
+
+def kept_edges(weighted: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """The weighted edges partitioned as the rounds join them, and cached: no round shuffles them again."""
+    partitions = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = weighted.repartition(partitions, "src", *(["salt"] if hot else [])).cache()
+    kept.count()
+    return kept
+
+
+def contributions(ranks: DataFrame, kept: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """``(id, c)``: what each edge passes on to its target."""
+    if hot is None:
+        joined = ranks.join(kept, ranks["id"] == kept["src"])
+    else:
+        salted = ranks.join(hot, ranks["id"] == hot["src"], "left").select("id", _each_bucket(F.coalesce("buckets", F.lit(1))), "rank")
+        joined = salted.join(kept, (salted["id"] == kept["src"]) & (salted["salt"] == kept["salt"]))
+    return joined.select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"))
 
 
 def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = None, checkpoint_every: int = 10, bucket_edges: int = 1_000_000) -> DataFrame:
@@ -84,47 +63,28 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
     and keeps a rank of ``(1 - d) + d * received``.  Repeated edges count
     separately and self-loops count.
 
-    The weighted edges are hash-partitioned by ``(src, salt)`` once and kept,
-    so no round moves the edge table.  A source with more than
-    ``bucket_edges`` out-edges is salted: its edges are spread over several
-    buckets and its rank row is repeated once per bucket, so no task holds
-    more than about ``bucket_edges`` edges of one source.  Per round only the
-    rank table (one row per vertex, plus one per extra bucket) and the
-    partially aggregated contributions are shuffled; a small rank table is
-    broadcast instead.  Shuffles inside the rounds use one partition per
-    ``EDGES_PER_PARTITION`` edges whatever the session's default.
+    ``edges`` is evaluated once.  No task holds more than about
+    ``bucket_edges`` edges of one source: the edges of a source above that are
+    spread over buckets, and its rank is repeated once for each.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    edges = edges.select(F.col("src").cast("string"), F.col("dst").cast("string"))
-    parts = max(1, math.ceil(edges.count() / EDGES_PER_PARTITION))
-    with _shuffle_partitions(spark, parts):
-        w = _materialize(weighted_edges(edges, bucket_edges).repartition(parts, "src", "salt"))
-        hot = _materialize(salted_sources(w))
-        n_hot = hot.count()
-        if n_hot and n_hot <= BROADCAST_HOT_SOURCES:
-            hot = F.broadcast(hot)
+    edges = edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")).checkpoint()
+    weighted, hot = weighted_edges(edges, bucket_edges)
+    kept = kept_edges(weighted, hot)
+    vertices = edges.select(F.col("src").alias("id"))
+    if damping is not None:
+        vertices = vertices.union(edges.select("dst"))
+    vertices = vertices.distinct().checkpoint()
+    ranks = vertices.withColumn("rank", F.lit(1.0))
+    for i in range(1, iterations + 1):
+        sent = contributions(ranks, kept, hot)
         if damping is None:
-            vertices = None
-            ranks = edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
+            ranks = sent.groupBy("id").agg(F.sum("c").alias("rank"))
         else:
-            vertices = _materialize(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct())
-            ranks = vertices.withColumn("rank", F.lit(1.0))
-        for i in range(1, iterations + 1):
-            if n_hot:
-                salted = ranks.join(hot, ranks.id == hot.src, "left").select(
-                    "id", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt"), "rank"
-                )
-            else:
-                salted = ranks.select("id", F.lit(0).alias("salt"), "rank")
-            sent = salted.join(w, (salted.id == w.src) & (salted.salt == w.salt)).select(
-                F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c")
-            )
-            if vertices is None:
-                ranks = sent.groupBy("id").agg(F.sum("c").alias("rank"))
-            else:
-                received = sent.unionByName(vertices.withColumn("c", F.lit(0.0)))
-                ranks = received.groupBy("id").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
-            if i % checkpoint_every == 0 or i == iterations:
-                ranks = _materialize(ranks)
+            received = sent.unionByName(vertices.withColumn("c", F.lit(0.0)))
+            ranks = received.groupBy("id").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
+        if i % checkpoint_every == 0 or i == iterations:
+            ranks = ranks.checkpoint()
+    kept.unpersist()
     return ranks

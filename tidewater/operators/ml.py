@@ -120,47 +120,12 @@ def fit_logistic_newton(df: DataFrame, reg: float = 0.0, max_iter: int = 100, to
     return LogisticWeights(beta, it)
 
 
-def newton_on_summary(x: np.ndarray, y: np.ndarray, w: np.ndarray, reg: float = 0.0, max_iter: int = 200, tol: float = 1e-12) -> LogisticWeights:
-    """``fit_logistic_newton`` on an in-memory weighted summary of distinct rows."""
-    n = w.sum() or 1.0
-
-    def stats(beta):
-        m = x @ beta
-        loss = np.where(y == 1.0, np.logaddexp(0.0, -m), np.logaddexp(0.0, m))
-        p = 0.5 * (1.0 + np.tanh(0.5 * m))
-        g = x.T @ (w * (p - y)) / n + reg * beta
-        h = (x.T * (w * p * (1.0 - p))) @ x / n + reg * np.eye(len(beta))
-        return float(w @ loss) / n + 0.5 * reg * float(beta @ beta), g, h
-
-    beta = np.zeros(x.shape[1])
-    loss, g, h = stats(beta)
-    it = 0
-    for it in range(1, max_iter + 1):
-        step = np.linalg.lstsq(h, g, rcond=None)[0]
-        t = 1.0
-        while True:
-            cand = beta - t * step
-            c_loss, c_g, c_h = stats(cand)
-            if c_loss <= loss + 1e-15 * abs(loss) or t < 1e-8:
-                break
-            t /= 2
-        done = abs(loss - c_loss) <= tol * max(1.0, abs(loss)) and np.max(np.abs(t * step)) <= 1e-10 * max(1.0, np.max(np.abs(cand)))
-        beta, loss, g, h = cand, c_loss, c_g, c_h
-        if done:
-            break
-    return LogisticWeights(beta, it)
-
-
 def check_binary_labels(df: DataFrame) -> None:
     labels = {r[0] for r in df.select("label").distinct().limit(3).collect()}
     if not labels <= {0.0, 1.0}:
         raise ValueError(f"labels must be 0 or 1, found {sorted(labels)}")
 
 
-# Largest number of distinct weighted rows solved in memory after collapsing duplicates.
-SUMMARY_ROW_LIMIT = 200_000
-
-
 def fit_logistic(df: DataFrame, reg: float = 0.0, max_iter: int = 1000, solver: str = "lbfgs", collapse_duplicates: bool = False):
     """Binary logistic regression without intercept on unscaled features.
 
@@ -169,25 +134,14 @@ def fit_logistic(df: DataFrame, reg: float = 0.0, max_iter: int = 1000, solver:
     ``pyspark.ml``'s solver; ``'newton'`` runs ``fit_logistic_newton``.
 
     With ``collapse_duplicates`` equal rows are first merged into one weighted
-    row by a distributed aggregate, which leaves the objective unchanged.  When
-    features come from a small code table the merged summary is bounded
-    whatever the input size; if it has at most ``SUMMARY_ROW_LIMIT`` rows it is
-    solved in memory by Newton's method, otherwise by the distributed Newton.
+    row by a distributed aggregate, which leaves the objective unchanged, and
+    the merged rows are solved by Newton's method.
     """
     check_binary_labels(df)
     weight = None
     if collapse_duplicates:
         df = df.groupBy("features", "label").agg(F.count(F.lit(1)).cast("double").alias("_w"))
-        weight = "_w"
-        summary = df.limit(SUMMARY_ROW_LIMIT + 1).collect()
-        if len(summary) <= SUMMARY_ROW_LIMIT:
-            if not summary:
-                return LogisticWeights(np.zeros(0), 0)
-            x = np.array([r.features for r in summary], dtype=float)
-            y = np.array([r.label for r in summary], dtype=float)
-            w = np.array([r._w for r in summary], dtype=float)
-            return newton_on_summary(x, y, w, reg=reg)
-        solver = "newton"
+        weight, solver = "_w", "newton"
     if solver == "newton":
         data = df.select("features", "label", *([weight] if weight else [])).persist()
         try:

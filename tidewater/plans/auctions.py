@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import distinct_count
-from tidewater.session import new_database
+from tidewater.session import job_database
 from tidewater.sources.auctions import parse_bids
+from tidewater.sources.lines import save_parsed
 from tidewater.sources.tables import read_table
 
 
@@ -16,14 +17,12 @@ def bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_bids(lines: DataFrame, table: str, quarantine_table: str) -> None:
-    """Parse bid lines and write the bids and the rejected lines as tables."""
-    rows, bad = parse_bids(lines)
-    rows.write.mode("overwrite").format("parquet").saveAsTable(table)
-    bad.write.mode("overwrite").format("parquet").saveAsTable(quarantine_table)
+    """Parse bid lines once and keep the bids and the rejected lines as tables, replacing earlier runs."""
+    save_parsed(parse_bids(lines), table, quarantine_table)
 
 
 def auction_bids_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    db = new_database(spark, "auctions")
+    db = job_database(spark, "auctions")
     ingest_bids(read_table(spark, data_dir, "auction_bids"), f"{db}.bids", f"{db}.bids_rejects")
     return spark.table(f"{db}.bids")
 
@@ -68,6 +67,19 @@ def auction_price_vs_open(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def auction_bid_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per auction with at least two bids, the mean increase from one bid to the next in bid-time order.
+
+    The increases add up to the last bid minus the first, so no auction's bids
+    have to be sorted: both are found by partial aggregates.
+    """
+    order = F.struct("bidtime", "bid")
+    per_auction = bids(spark, data_dir).groupBy("auctionid").agg(
+        F.count(F.lit(1)).alias("bids"), F.min(order)["bid"].cast("double").alias("first"), F.max(order)["bid"].cast("double").alias("last")
+    )
+    return per_auction.where("bids > 1").select("auctionid", "bids", ((F.col("last") - F.col("first")) / (F.col("bids") - 1)).alias("mean_increase"))
+
+
 # Reference SQL (DuckDB) over the raw auction_bids line table.
 VALID_BIDS_SQL = r"""
 WITH f AS (SELECT path, line_no, string_split(line, ',') AS f FROM auction_bids)
@@ -94,6 +106,14 @@ SELECT auctionid, count(*) AS bids, max(bid) AS max_bid,
 FROM ({VALID_BIDS_SQL}) GROUP BY auctionid
 """
 
+AUCTION_BID_INCREMENTS_SQL = f"""
+SELECT auctionid, count(*) AS bids, avg(increase) AS mean_increase
+FROM (
+  SELECT auctionid, CAST(bid AS DOUBLE) - lag(CAST(bid AS DOUBLE)) OVER (PARTITION BY auctionid ORDER BY bidtime, bid) AS increase
+  FROM ({VALID_BIDS_SQL})
+) GROUP BY auctionid HAVING count(*) > 1
+"""
+
 AUCTION_PRICE_VS_OPEN_SQL = f"""
 SELECT item, count(*) AS auctions, sum(n) AS bids, sum(n) / count(*) AS bids_per_auction, avg(markup) AS avg_markup
 FROM (

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.events import encode_click_event
-from tidewater.session import new_work_dir
+from tidewater.session import job_database, new_work_dir
+from tidewater.sources.lines import apart, save_parsed
 from tidewater.sources.messages import parse_click_messages, publish_messages, read_topic, table_stream
 from tidewater.sources.tables import read_table
 from tidewater.streaming.aggregates import drop_redelivered, windowed_key_sums
 from tidewater.streaming.runs import aggregate_to_date, state_partitions
-from tidewater.streaming.sinks import partition_sink, run_checkpointed
+from tidewater.streaming.sinks import parsed_writer, partition_sink, run_checkpointed
 
 
 def clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,10 @@ def clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed click events of every valid record, redeliveries included."""
-    return parse_click_messages(read_table(spark, data_dir, "click_messages"))[0]
+    """Typed click events of every valid record, redeliveries included; malformed records go to table ``clicks.rejects``."""
+    db = job_database(spark, "clicks")
+    save_parsed(parse_click_messages(read_table(spark, data_dir, "click_messages")), f"{db}.events", f"{db}.rejects")
+    return spark.table(f"{db}.events")
 
 
 def batch_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,33 +65,30 @@ def click_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_click_stream(
-    messages: DataFrame, events_path: str, rejects_path: str, work: str, dedup_watermark: str | None = None, partitions: int | None = None
+    messages: DataFrame, target: str, work: str, dedup_watermark: str | None = None, partitions: int | None = None
 ) -> None:
-    """Parse a click stream into an events folder and a rejects folder, exactly once.
+    """Parse a click stream into ``target``, events and rejects in one table, each record id once (see ``apart``).
 
-    Both outputs are file sinks (their commit log makes them exactly-once) and
-    both drop redelivered record ids, so stopping and restarting with the same
-    ``work`` folder never loses or repeats a record.
+    One query reads the stream, drops redelivered record ids and writes to a
+    file sink, whose commit log makes it exactly-once; stopping and restarting
+    with the same ``work`` folder never loses or repeats a record.
     """
-    unique = drop_redelivered(messages, dedup_watermark)
-    events, bad = parse_click_messages(unique)
-    events = events.select("topic", "partition", "offset", "uid", "click_count", "os_type", "event_time", "timestamp")
-    for df, path, name in ((events, events_path, "events"), (bad, rejects_path, "rejects")):
-        writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
-        with state_partitions(messages.sparkSession, partitions):
-            run_checkpointed(writer, f"{work}/checkpoint-{name}")
+    parsed = parse_click_messages(drop_redelivered(messages, dedup_watermark))
+    with state_partitions(messages.sparkSession, partitions):
+        run_checkpointed(parsed_writer(parsed, target), f"{work}/checkpoint")
 
 
 def click_ingest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream click messages into an events table, once per record id."""
     work = new_work_dir(spark, "click_ingest")
-    ingest_click_stream(clicks_stream(spark, data_dir), f"{work}/events", f"{work}/rejects", work)
-    return spark.read.parquet(f"{work}/events")
+    ingest_click_stream(clicks_stream(spark, data_dir), f"{work}/clicks", work)
+    events = apart(spark.read.parquet(f"{work}/clicks"))[0]
+    return events.select("topic", "partition", "offset", "uid", "click_count", "os_type", "event_time", "timestamp")
 
 
 def encode_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid event rendered back as JSON message text."""
-    events = click_event_parse(spark, data_dir)
+    events = parse_click_messages(read_table(spark, data_dir, "click_messages"))[0]
     return events.select(
         "topic", "partition", "offset",
         encode_click_event(F.col("uid"), F.col("event_time"), F.col("os_type"), F.col("click_count")).alias("value"),
@@ -115,11 +115,17 @@ def approx_distinct_click_users(spark: SparkSession, data_dir: str, rsd: float =
     return aggregate_to_date(spark, users, ["window_start", "window_end"], "approx_click_users")
 
 
-def click_windows_with_watermark(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
-    """Stream: clicks per user per event-time minute; events later than ``watermark`` are dropped."""
-    events = parse_click_messages(drop_redelivered(clicks_stream(spark, data_dir)))[0].where(F.col("event_time").isNotNull())
-    sums = windowed_key_sums(events, "uid", "click_count", "1 minute", ts="event_time", watermark=watermark, name="clicks")
-    return aggregate_to_date(spark, sums, ["window_start", "window_end", "uid"], "click_watermark_windows")
+def watermarked_click_windows(spark: SparkSession, messages: DataFrame, watermark: str = "10 minutes", work: str | None = None) -> DataFrame:
+    """Stream: clicks per user per event-time minute; events later than ``watermark`` are dropped.
+
+    State is bounded: both the record ids seen and the open windows are
+    forgotten once the watermark has passed them.  Lateness is judged against
+    the events of earlier micro-batches.
+    """
+    events = parse_click_messages(messages)[0].where(F.col("event_time").isNotNull())
+    unique = events.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    sums = windowed_key_sums(unique, "uid", "click_count", "1 minute", ts="event_time", name="clicks")
+    return aggregate_to_date(spark, sums, ["window_start", "window_end", "uid"], "click_watermark_windows", work)
 
 
 def click_os_share_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tidewater.operators import ml
 from tidewater.operators.aggregates import safe_corr
 from tidewater.operators.sampling import resample, train_test_split
+from tidewater.session import job_database
+from tidewater.sources.lines import save_parsed
 from tidewater.sources.points import parse_labeled_points, parse_regression_points
 from tidewater.sources.ratings import RATING_NAMES, encode_ratings, known_class, rating_lines
 from tidewater.sources.tables import read_table
@@ -23,8 +25,10 @@ REGRESSION_TERMS = ["x1", "x2", "x3"]
 
 
 def ratings_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comma-separated rating lines as coded feature vectors and labels."""
-    return encode_ratings(rating_lines(read_table(spark, data_dir, "risk_ratings")))[0]
+    """Comma-separated rating lines as coded feature vectors and labels; short lines go to table ``ratings.rejects``."""
+    db = job_database(spark, "ratings")
+    save_parsed(encode_ratings(rating_lines(read_table(spark, data_dir, "risk_ratings"))), f"{db}.encoded", f"{db}.rejects")
+    return spark.table(f"{db}.encoded")
 
 
 def ratings_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +70,15 @@ def regression_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares weights (intercept, x1, x2, x3) over the valid points."""
-    model, _ = ml.fit_linear(regression_points(spark, data_dir))
+    """Least-squares weights (intercept, x1, x2, x3) over the valid points.
+
+    Database ``linear_regression`` keeps the points, the rejected lines
+    (``rejects``) and the training time in seconds (``training``).
+    """
+    db = job_database(spark, "linear_regression")
+    save_parsed(parse_regression_points(read_table(spark, data_dir, "regression_points")), f"{db}.points", f"{db}.rejects")
+    model, seconds = ml.fit_linear(spark.table(f"{db}.points"))
+    spark.createDataFrame([(seconds,)], "seconds double").write.mode("overwrite").saveAsTable(f"{db}.training")
     return ml.coefficients(spark, model, REGRESSION_TERMS, intercept=True)
 
 
@@ -79,8 +90,10 @@ def linear_regression_predictions(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def linear_regression_r_squared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Squared correlation of fitted values and labels on the training points."""
+    """Squared correlation of fitted values and labels on the training points; null with fewer than two."""
     points = regression_points(spark, data_dir)
+    if points.limit(2).count() < 2:
+        return spark.createDataFrame([(None,)], "r_squared double")
     model, _ = ml.fit_linear(points)
     return ml.r_squared(ml.predict(model, points))
 
@@ -108,8 +121,13 @@ def _split_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_l2_fit(spark: SparkSession, data_dir: str, penalty: float = 0.05) -> DataFrame:
-    """Weights minimising mean log-loss + ``penalty`` x squared weights, no intercept."""
-    train = _split_labeled(spark, data_dir).where(F.col("split") == "train")
+    """Weights minimising mean log-loss + ``penalty`` x squared weights, no intercept.
+
+    Rejected lines go to table ``logistic_regression.rejects``.
+    """
+    db = job_database(spark, "logistic_regression")
+    save_parsed(parse_labeled_points(read_table(spark, data_dir, "labeled_points")), f"{db}.points", f"{db}.rejects")
+    train = train_test_split(spark.table(f"{db}.points"), ["path", "line_no"], SEED, WEIGHTS).where(F.col("split") == "train")
     return ml.coefficients(spark, ml.fit_logistic(train, reg=2 * penalty), LOGIT_TERMS)
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import heavy_hitters, match_rate, top_k
-from tidewater.session import new_database
+from tidewater.session import job_database
 from tidewater.sources.files import relative_path
+from tidewater.sources.lines import file_path, save_parsed
 from tidewater.sources.searchlog import parse_search_log, valid_search_log
 from tidewater.sources.tables import read_table
-from tidewater.streaming.sinks import run_checkpointed
+from tidewater.streaming.sinks import parsed_writer, run_checkpointed
 
 
 def search_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,15 +24,13 @@ def search_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_search_log(lines: DataFrame, table: str, quarantine_table: str) -> None:
-    """Parse the log and write rows and rejected lines as tables, replacing earlier runs."""
-    rows, bad = parse_search_log(lines)
-    rows.write.mode("overwrite").format("parquet").saveAsTable(table)
-    bad.write.mode("overwrite").format("parquet").saveAsTable(quarantine_table)
+    """Parse the log once and keep rows and rejected lines as tables, replacing earlier runs."""
+    save_parsed(parse_search_log(lines), table, quarantine_table)
 
 
 def search_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log into a new database and return the parsed table."""
-    db = new_database(spark, "search_log")
+    """Ingest the log into its database and return the parsed table; a rerun replaces it."""
+    db = job_database(spark, "search_log")
     ingest_search_log(read_table(spark, data_dir, "query_log"), f"{db}.search_log", f"{db}.search_log_rejects")
     return spark.table(f"{db}.search_log")
 
@@ -108,9 +107,10 @@ def search_sessions_per_user(spark: SparkSession, data_dir: str, gap_seconds: in
 def search_click_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per hit rank and their share of all valid searches."""
     log = search_log(spark, data_dir)
-    total = log.select("hit_rank").count()
     per_rank = log.groupBy("hit_rank").agg(F.count(F.lit(1)).alias("searches"))
-    return per_rank.select("hit_rank", "searches", (F.col("searches") / F.lit(float(total))).alias("share"))
+    # Ranks are few: the total is a sum over their counts, so the log is read once.
+    total = F.sum("searches").over(Window.partitionBy())
+    return per_rank.select("hit_rank", "searches", (F.col("searches") / total).alias("share"))
 
 
 def first_result_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,23 +136,20 @@ def approx_hit_rank_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 
 def approx_top_query_words(spark: SparkSession, data_dir: str, support: float = 0.0075) -> DataFrame:
-    """Query words whose count reaches ``support`` of all valid searches, with their counts.
+    """Query words whose estimated count reaches ``support`` of all valid searches.
 
-    Uses the two-pass heavy-hitter operator: per-partition candidates, then an
-    exact count of the candidates only, so the long tail of rare words is
-    never shuffled.  With support 0.75% every word above 1% is reported and
-    none below 0.5%, and counts are exact.
+    With support 0.75% every word above 1% is reported and none below 0.5%.
     """
-    hitters = heavy_hitters(search_log(spark, data_dir).select("query_word"), "query_word", support)
+    hitters = heavy_hitters(search_log(spark, data_dir), "query_word", support)
     return hitters.select("query_word", F.col("n").alias("searches"))
 
 
-def ingest_search_log_files(spark: SparkSession, folder: str, table_path: str, rejects_path: str, work: str) -> None:
-    """Stream the log files arriving under ``folder`` into a parsed table and a rejects table.
+def ingest_search_log_files(spark: SparkSession, folder: str, target: str, work: str) -> None:
+    """Stream the log files arriving under ``folder`` into ``target``, rows and rejects in one table (see ``apart``).
 
-    The file source remembers the files it has read in its checkpoint and the
-    file sinks commit each batch once, so a restart with the same ``work``
-    folder reads only new files and never writes a line twice.
+    One query writes both.  Its file source remembers the files it has read in
+    the checkpoint and its file sink commits each batch once, so a restart with
+    the same ``work`` folder reads only new files and never writes a line twice.
     """
     raw = (
         spark.readStream.format("text")
@@ -160,14 +157,9 @@ def ingest_search_log_files(spark: SparkSession, folder: str, table_path: str, r
         .option("recursiveFileLookup", "true")
         .load(folder)
         .select(
-            relative_path(spark, F.col("_metadata.file_path"), folder).alias("path"),
+            relative_path(spark, file_path(), folder).alias("path"),
             F.lit(None).cast("bigint").alias("line_no"),
             F.col("value").alias("line"),
         )
     )
-    rows, bad = parse_search_log(raw)
-    rows = rows.drop("line_no")
-    bad = bad.select("path", "line")
-    for df, path, name in ((rows, table_path, "rows"), (bad, rejects_path, "rejects")):
-        writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
-        run_checkpointed(writer, f"{work}/checkpoint-{name}")
+    run_checkpointed(parsed_writer(parse_search_log(raw), target), f"{work}/checkpoint")

@@ -14,11 +14,11 @@ from tidewater.operators.text import tokenize, word_count
 from tidewater.session import new_work_dir
 from tidewater.sources.messages import publish_stream, read_topic, table_stream
 from tidewater.sources.tables import read_table
-from tidewater.streaming.aggregates import windowed_message_counts, windowed_word_counts
+from tidewater.streaming.aggregates import sliding_sums, windowed_message_counts, windowed_word_counts
 from tidewater.streaming.runs import aggregate_to_date
 from tidewater.streaming.sinks import console_sink, run_checkpointed
 
-WINDOW, SLIDE = "10 seconds", "2 seconds"
+WINDOW, SLIDE = 10, 2  # seconds
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_window(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of every 10 s window sliding by 2 s."""
-    counts = windowed_word_counts(read_table(spark, data_dir, "word_messages"), WINDOW, SLIDE)
+    slides = windowed_word_counts(read_table(spark, data_dir, "word_messages"), f"{SLIDE} seconds")
+    counts = sliding_sums(slides, ["word"], "n", WINDOW, SLIDE)
     ranked = top_k_per_group(counts, "window_start", "n", "word", k)
     return ranked.select("window_start", F.col("rank").cast("int"), "word", "n")
 
@@ -47,8 +48,9 @@ def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_word_count_stream(spark: SparkSession, messages: DataFrame, work: str | None = None) -> DataFrame:
     """Run the 10 s / 2 s sliding word count over a message stream; state lives in ``work``."""
-    counts = windowed_word_counts(messages, WINDOW, SLIDE)
-    return aggregate_to_date(spark, counts, ["window_start", "window_end", "word"], "sliding_word_count", work)
+    slides = windowed_word_counts(messages, f"{SLIDE} seconds")
+    slides = aggregate_to_date(spark, slides, ["window_start", "window_end", "word"], "sliding_word_count", work)
+    return sliding_sums(slides, ["word"], "n", WINDOW, SLIDE)
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +60,9 @@ def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: records per 10 s window sliding every 2 s."""
-    counts = windowed_message_counts(table_stream(spark, data_dir, "word_messages"), WINDOW, SLIDE)
-    return aggregate_to_date(spark, counts, ["window_start", "window_end"], "sliding_message_count")
+    slides = windowed_message_counts(table_stream(spark, data_dir, "word_messages"), f"{SLIDE} seconds")
+    slides = aggregate_to_date(spark, slides, ["window_start", "window_end"], "sliding_message_count")
+    return sliding_sums(slides, [], "messages", WINDOW, SLIDE)
 
 
 def mirror_word_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def job_database(spark: SparkSession, name: str) -> str:
+    """The database that keeps job ``name``'s tables; a rerun finds it again and replaces them."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{checkpoint_root(spark).rstrip('/')}/{name}'")
+    return name
+
+
 def new_database(spark: SparkSession, label: str) -> str:
     """Create a new catalog database stored under the work folder; returns its name."""
     name = f"{label}_{uuid.uuid4().hex[:12]}"

@@ -19,16 +19,16 @@ BID_COLUMNS = ("auctionid", "bid", "bidtime", "bidder", "bidderrate", "openbid",
 def parse_bids(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(bids, quarantine)`` from a line table of auction bids."""
     f = F.split(F.col("line"), ",", -1)
-    floats = {name: decimal_float_or_null(f.getItem(i)) for name, i in (("bid", 1), ("bidtime", 2), ("openbid", 5), ("price", 6))}
-    ints = {name: int32_or_null(f.getItem(i)) for name, i in (("bidderrate", 4), ("daystolive", 8))}
+    floats = {name: decimal_float_or_null(F.get(f, i)) for name, i in (("bid", 1), ("bidtime", 2), ("openbid", 5), ("price", 6))}
+    ints = {name: int32_or_null(F.get(f, i)) for name, i in (("bidderrate", 4), ("daystolive", 8))}
     staged = lines.select(
         "path",
         "line_no",
         "line",
         F.size(f).alias("_n"),
-        f.getItem(0).alias("auctionid"),
-        f.getItem(3).alias("bidder"),
-        f.getItem(7).alias("item"),
+        F.get(f, 0).alias("auctionid"),
+        F.get(f, 3).alias("bidder"),
+        F.get(f, 7).alias("item"),
         *[c.alias(n) for n, c in floats.items()],
         *[c.alias(n) for n, c in ints.items()],
     )

@@ -9,49 +9,36 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-# Most distinct header lines handled; each one adds a parse branch to the plan.
-MAX_HEADERS = 64
-
-
-def header_lines(lines: DataFrame) -> list[str]:
-    """The distinct header lines (line 0 of each file)."""
-    headers = [r.line for r in lines.where(F.col("line_no") == 0).select("line").distinct().limit(MAX_HEADERS + 1).collect()]
-    if not headers:
-        raise ValueError("no header line found")
-    if len(headers) > MAX_HEADERS:
-        raise ValueError(f"more than {MAX_HEADERS} different header lines")
-    return sorted(headers)
-
-
-def _parse_with(lines: DataFrame, names: list[str]) -> DataFrame:
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    parsed = lines.where(F.col("line_no") > 0).select(F.from_csv(F.col("line"), schema.simpleString(), CSV_OPTIONS).alias("r"))
-    return parsed.select(*[F.col("r").getField(n).alias(n) for n in names])
+def _fields(width: int) -> Column:
+    """The line's first ``width`` fields as an array."""
+    parsed = F.from_csv(F.col("line"), ", ".join(f"c{i} string" for i in range(width)), CSV_OPTIONS)
+    return F.array(*(parsed[f"c{i}"] for i in range(width)))
 
 
 def parse_csv_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row of string columns per data line (``line_no`` above 0) of every file.
 
     Columns are named by each file's header.  When files have different
-    headers, each group of files is parsed with its own header and the groups
-    are combined by column name (a column missing from a group is null).
+    headers, the result has the columns of all of them, in order of first
+    appearance, and a column that a file lacks is null there.
     """
-    if columns is not None:
-        return _parse_with(lines, columns)
-    headers = header_lines(lines)
+    headers = [columns]
+    if columns is None:
+        found = sorted(r.line for r in lines.where("line_no = 0").select("line").distinct().collect())
+        if not found:
+            raise ValueError("no header line found")
+        headers = list(csv.reader(found))
+    width, data = max(map(len, headers)), lines.where("line_no > 0")
     if len(headers) == 1:
-        return _parse_with(lines, next(csv.reader([headers[0]])))
-    files = lines.where(F.col("line_no") == 0).select("path", F.col("line").alias("_header"))
-    tagged = lines.join(files, "path")
-    parts = [_parse_with(tagged.where(F.col("_header") == h), next(csv.reader([h]))) for h in headers]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part, allowMissingColumns=True)
-    return result
+        fields = data.select(_fields(width).alias("_f"))
+        return fields.select(*(F.col("_f")[i].alias(name) for i, name in enumerate(headers[0])))
+    files = lines.where("line_no = 0").select("path", _fields(width).alias("_names"))
+    fields = data.join(files, "path").select("_names", _fields(width).alias("_f"))
+    names = dict.fromkeys(name for header in headers for name in header)
+    return fields.select(*(F.get("_f", F.array_position("_names", name).cast("int") - 1).alias(name) for name in names))

@@ -14,6 +14,6 @@ def parse_kv(lines: DataFrame) -> DataFrame:
     """``(key int, value string)`` per line: key null unless a 32-bit integer, value null without a separator."""
     f = F.split(F.col("line"), KV_SEPARATOR, -1)
     return lines.select(
-        int32_or_null(f.getItem(0)).alias("key"),
-        F.when(F.size(f) >= 2, f.getItem(1)).alias("value"),
+        int32_or_null(F.get(f, 0)).alias("key"),
+        F.when(F.size(f) >= 2, F.get(f, 1)).alias("value"),
     )

@@ -7,7 +7,7 @@ so nothing is lost and the two always add up to the input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +21,8 @@ def file_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
-    """Text files under ``path`` as ``(path, line)`` rows, split only at ``line_sep``.
+def read_lines(spark: SparkSession, path: str, line_sep: str = "\n", extra: Sequence[Column] = ()) -> DataFrame:
+    """Text files under ``path`` as ``(path, line)`` rows, split only at ``line_sep``; ``extra`` columns of the source follow.
 
     Carriage returns stay inside lines, so a ``\\r\\n`` file keeps its ``\\r``.
     """
@@ -30,7 +30,7 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
         spark.read.option("lineSep", line_sep)
         .option("recursiveFileLookup", "true")
         .text(path)
-        .select(file_path().alias("path"), F.col("value").alias("line"))
+        .select(file_path().alias("path"), F.col("value").alias("line"), *extra)
     )
 
 
@@ -63,7 +63,8 @@ class Parsed:
 
 def apart(together: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(rows, rejects)`` of a stored ``Parsed.together`` frame; partitioned by ``valid``, each reads only its own files."""
-    return together.where("valid").select("row.*"), together.where("NOT valid").select("reject.*")
+    valid = F.col("valid").cast("boolean")  # read from a path, partition values are text
+    return together.where(valid).select("row.*"), together.where(~valid).select("reject.*")
 
 
 def save_parsed(parsed: Parsed, table: str, rejects: str) -> None:

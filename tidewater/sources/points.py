@@ -29,7 +29,7 @@ def parse_regression_points(lines: DataFrame, n_features: int = 3) -> tuple[Data
     """``(points, quarantine)``; points are ``(path, line_no, label, features array<double>)``."""
     staged = lines.select("path", "line_no", "line", _numbers(space_tokens("line")).alias("_v"))
     valid = (F.size("_v") == n_features + 1) & _all_finite(F.col("_v"))
-    rows = [F.col("path"), F.col("line_no"), F.col("_v").getItem(0).alias("label"), F.slice("_v", 2, n_features).alias("features")]
+    rows = [F.col("path"), F.col("line_no"), F.get("_v", 0).alias("label"), F.slice("_v", 2, n_features).alias("features")]
     return split_valid(staged, valid, rows)
 
 

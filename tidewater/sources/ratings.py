@@ -37,12 +37,12 @@ def encode_ratings(lines: DataFrame, sep: str = ",") -> tuple[DataFrame, DataFra
     """``(path, line_no, features array<double>, label)`` rows and short lines set aside."""
     f = F.split(F.col("line"), sep, -1)
     staged = lines.select("path", "line_no", "line", f.alias("_f"))
-    features = F.array(*[encode_ordinal(F.col("_f").getItem(i), RATING_CODES) for i in range(6)])
-    rows = [F.col("path"), F.col("line_no"), features.alias("features"), encode_ordinal(F.col("_f").getItem(6), CLASS_CODES).alias("label")]
+    features = F.array(*[encode_ordinal(F.get("_f", i), RATING_CODES) for i in range(6)])
+    rows = [F.col("path"), F.col("line_no"), features.alias("features"), encode_ordinal(F.get("_f", 6), CLASS_CODES).alias("label")]
     return split_valid(staged, F.size("_f") >= 7, rows)
 
 
 def known_class(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Lines with at least seven fields whose class is exactly ``B`` or ``NB``."""
     f = F.split(F.col("line"), sep, -1)
-    return lines.where((F.size(f) >= 7) & f.getItem(6).isin(*CLASS_CODES))
+    return lines.where((F.size(f) >= 7) & F.get(f, 6).isin(*CLASS_CODES))

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.numbers import int32_or_null
+from tidewater.operators.numbering import numbered
 from tidewater.sources.csv_lines import CSV_OPTIONS
 from tidewater.sources.lines import read_lines, split_valid
 from tidewater.sources.points import parse_labeled_points, parse_regression_points
 
 
-def _numbered(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the files under ``path`` with ``line_no``: their position within the file."""
-    return read_lines(spark, path).withColumn("line_no", F.monotonically_increasing_id()).select("path", "line_no", "line")
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files under ``path`` with ``line_no``, their position within the file from 0.
+
+    Each block of a file is numbered by itself, behind the file's earlier blocks.
+    """
+    lines = read_lines(spark, path, extra=[F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("order")])
+    return numbered(lines, "path", "block", "order", "line_no").select("path", "line_no", "line")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t", trim_numbers: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -32,7 +37,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     f = F.split(F.col("line"), sep, -1)
     cols, valid = [], F.size(f) >= len(schema.fields)
     for i, field in enumerate(schema.fields):
-        text = f.getItem(i)
+        text = F.get(f, i)
         if isinstance(field.dataType, T.IntegerType):
             c = int32_or_null(F.trim(text) if trim_numbers else text)
             valid = valid & c.isNotNull()
@@ -53,9 +58,9 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_numeric_points(spark: SparkSession, path: str, n_features: int) -> tuple[DataFrame, DataFrame]:
     """``y x1 ... xk`` text files as ``(path, line_no, label, features)`` plus rejected lines."""
-    return parse_regression_points(_numbered(spark, path), n_features)
+    return parse_regression_points(read_numbered_lines(spark, path), n_features)
 
 
 def read_labeled_points(spark: SparkSession, path: str, n_features: int) -> tuple[DataFrame, DataFrame]:
     """``y,x1 ... xk`` text files (y is 0 or 1) as labeled points plus rejected lines."""
-    return parse_labeled_points(_numbered(spark, path), n_features)
+    return parse_labeled_points(read_numbered_lines(spark, path), n_features)

@@ -26,19 +26,19 @@ def parse_search_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(rows, quarantine)`` from a line table of the search log."""
     split = with_computed(lines.select("path", "line_no", "line"), "_f", _fields(F.col("line")))
     f = F.col("_f")
-    rank = int32_or_null(F.trim(f.getItem(3)))
-    seq = int32_or_null(F.trim(f.getItem(4)))
+    rank = int32_or_null(F.trim(F.get(f, 3)))
+    seq = int32_or_null(F.trim(F.get(f, 4)))
     staged = split.select("path", "line_no", "line", "_f", rank.alias("_rank"), seq.alias("_seq"))
     valid = (F.size("_f") >= 6) & F.col("_rank").isNotNull() & F.col("_seq").isNotNull()
     rows = [
         F.col("path"),
         F.col("line_no"),
-        F.col("_f").getItem(0).alias("access_time"),
-        F.col("_f").getItem(1).alias("user_id"),
-        F.col("_f").getItem(2).alias("query_word"),
+        F.get("_f", 0).alias("access_time"),
+        F.get("_f", 1).alias("user_id"),
+        F.get("_f", 2).alias("query_word"),
         F.col("_rank").alias("hit_rank"),
         F.col("_seq").alias("hit_sequence"),
-        F.col("_f").getItem(5).alias("hit_url"),
+        F.get("_f", 5).alias("hit_url"),
     ]
     return split_valid(staged, valid, rows)
 

@@ -33,6 +33,21 @@ def windowed_word_counts(messages: DataFrame, length: str, slide: str | None = N
     return _flat(counts, "word", "n")
 
 
+def sliding_sums(per_slide: DataFrame, keys: list[str], col: str, length_seconds: int, slide_seconds: int) -> DataFrame:
+    """Sums of ``col`` over windows of ``length_seconds`` from sums over adjoining slides of ``slide_seconds``.
+
+    A slide belongs to every window that covers it.  Counting by slide first
+    leaves a stream with one row of state per key and slide instead of one per
+    key and window.
+    """
+    back = F.explode(F.sequence(F.lit(0), F.lit(length_seconds // slide_seconds - 1))).alias("_back")
+    start = F.timestamp_micros(F.unix_micros("window_start") - F.col("_back") * slide_seconds * 1_000_000)
+    end = F.timestamp_micros(F.unix_micros("window_start") + length_seconds * 1_000_000)
+    spread = per_slide.select("window_start", *keys, col, back).select(start.alias("window_start"), *keys, col)
+    sums = spread.groupBy("window_start", *keys).agg(F.sum(col).cast("bigint").alias(col))
+    return sums.select("window_start", end.alias("window_end"), *keys, col)
+
+
 def windowed_message_counts(messages: DataFrame, length: str, slide: str | None = None, ts: str = "timestamp", watermark: str | None = None) -> DataFrame:
     """Records per time window, whatever their key and value."""
     df, w = _windowed(messages.select(ts), ts, length, slide, watermark)

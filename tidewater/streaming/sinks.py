@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidewater.sources.lines import Parsed
+
 BATCH_COLUMN = "_batch_id"
 
 
@@ -35,6 +37,11 @@ def run_checkpointed(writer: DataStreamWriter, checkpoint: str, available_now: b
     return writer.start()
 
 
+def parsed_writer(parsed: Parsed, target: str) -> DataStreamWriter:
+    """A writer appending valid rows and rejects of a parsed stream to one table, each record once (see ``apart``)."""
+    return parsed.together().writeStream.format("parquet").partitionBy("valid").option("path", target).outputMode("append")
+
+
 def update_log_writer(aggregate: DataFrame, folder: str) -> DataStreamWriter:
     """A writer appending each batch's updated aggregate rows, tagged by batch id, to ``folder``."""
 
