@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tidewater.llm import decontamination
 from tidewater.llm.decontamination import contamination, without_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -38,14 +39,22 @@ def test_matches_a_plain_search(spark):
     items = [(10, "The quick Brown fox jumps over it"), (9, "brown fox"), (8, None), (7, "..."), (6, "a a a a"), (6, "a a a a"), (5, "Ärger über")]
     docs = [
         (1, "so the QUICK brown-fox jumps"), (2, "a a a a a a b a"), (3, None), (4, ""), (5, "ärger über"), (6, "Ärger ÜBER Ärger über"),
-        (7, "clean text"), (7, "clean text"), (7, "brown fox"), (None, "the quick brown fox"), (8, "x " * 5000 + "brown fox"),
+        (7, "clean text"), (7, "clean text"), (7, "brown fox"), (None, "the quick brown fox"), (8, "x " * 5000 + "brown fox"), (9, "brown\x00fox\x7f"), (9, "!fox jumps over it, brown fox jumps over it!"),
     ]
     df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("text_key", F.lit("clash")).withColumn("items", F.lit(1)).repartition(3)
     bench = spark.createDataFrame(items, "item_id long, text string").withColumn("length", F.lit(1))
     assert found(df, bench, 4) == expected(docs, items, 4)
     clean = without_contaminated(df, bench, 4)
     assert clean.columns == df.columns
-    assert sorted((r.doc_id, r.text) for r in clean.where("text is not null").collect()) == [(4, ""), (5, "ärger über"), (7, "clean text"), (7, "clean text"), (8, docs[-1][1])]
+    assert sorted((r.doc_id, r.text) for r in clean.where("text is not null").collect()) == [(4, ""), (5, "ärger über"), (7, "clean text"), (7, "clean text"), (8, docs[-3][1])]
+
+
+def test_large_benchmarks_are_not_broadcast(spark, monkeypatch):
+    items, docs = [(1, "one two three four five"), (2, "six")], [(1, "one two three four"), (2, "six one two"), (3, "clean")]
+    monkeypatch.setattr(decontamination, "BROADCAST_ANCHORS", 0)
+    monkeypatch.setattr(decontamination, "BROADCAST_PASSAGES", 0)
+    df, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert found(df, bench, 3) == expected(docs, items, 3)
 
 
 def test_empty_tables(spark):

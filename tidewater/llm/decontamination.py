@@ -2,8 +2,9 @@
 
 A benchmark item's passages are all of its runs of ``window`` words, or the
 whole item where it is shorter.  They form a hash set that is broadcast to the
-tasks reading the corpus; every run of words of every text is looked up in it
-and compared word for word.
+tasks reading the corpus.  To look up few windows, each passage has an anchor,
+its longest word: a text is split into words once, the places of anchors are
+picked out, and only the windows around them are compared word for word.
 """
 
 from __future__ import annotations
@@ -13,45 +14,40 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Runs of anything but ASCII signs, blanks and control characters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+from tidewater.functions.evaluation import with_computed
+from tidewater.session import checkpoint_root
+
 WINDOW = 13
-#: Passages above this number are joined by a shuffle instead of a broadcast (about 100 bytes each).
+#: ASCII characters that separate words: all but letters and digits.
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+#: Benchmarks up to this size are broadcast (about 150 bytes a passage, 30 an anchor); larger ones are joined by a shuffle.
 BROADCAST_PASSAGES = 1_000_000
+BROADCAST_ANCHORS = 100_000
 
 
 def text_words(text: Column) -> Column:
-    """The text's words with A to Z lower-cased; a null text has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
-
-
-def count_words(text: Column) -> Column:
-    """Number of the text's words; capitals count as letters, so that nothing needs lower-casing."""
-    either_case = WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(either_case)).cast("long")
+    """Runs of anything but ASCII signs, blanks and control characters, with A to Z lower-cased; a null text has none."""
+    spaced = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase + SEPARATORS, ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " +"), "")
 
 
 def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def is_contaminated(n_hit: Column, n_words: Column) -> Column:
-    """Whether at least a twentieth of a text's words come from the benchmark."""
-    return (n_hit > 0) & (20 * n_hit >= n_words)
-
-
-def runs_of(words: Column, length: Column) -> Column:
-    """Array of (at, length, passage) for every run of ``length`` words, counted from 0."""
-    places = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.struct(i.alias("at"), length.alias("length"), F.array_join(F.slice(words, i + 1, length), " ").alias("passage")))
-
-
 def passages(items: DataFrame, window: int = WINDOW, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """(passage, length, items): each distinct passage with the identifiers, as text, of the items that hold it."""
-    words = items.select(F.col(id_col).cast("string").alias("item"), text_words(F.col(text_col)).alias("words")).where(F.size("words") > 0)
-    runs = words.select("item", F.explode(runs_of(F.col("words"), F.least(F.size("words"), F.lit(window)))).alias("run"))
-    return runs.groupBy("run.passage", "run.length").agg(F.collect_set("item").alias("items"))
+    """(passage, length, anchor, offset, items): each distinct passage, its anchor's place in it, and the items, as text, that hold it."""
+    item_words = with_computed(items.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text")), "words", text_words(F.col("text")))
+    length = F.least(F.size("words"), F.lit(window))
+    starts = F.explode(F.sequence(F.lit(1), F.size("words") - length + 1))
+    runs = item_words.where(F.size("words") > 0).select("item", "words", length.alias("length"), starts.alias("start"))
+    runs = runs.select("item", "length", F.slice("words", F.col("start"), F.col("length")).alias("run"))
+    longest = F.array_max(F.transform("run", lambda word, at: F.struct(F.length(word), word.alias("word"), at.alias("at"))))
+    return (
+        runs.select("item", "length", F.array_join("run", " ").alias("passage"), longest.alias("longest"))
+        .groupBy("passage", "length", F.col("longest.word").alias("anchor"), F.col("longest.at").alias("offset"))
+        .agg(F.collect_set("item").alias("items"))
+    )
 
 
 def covered_words(hits: Column) -> Column:
@@ -65,45 +61,56 @@ def covered_words(hits: Column) -> Column:
     return F.aggregate(F.array_sort(hits), start, extend)["n"]
 
 
-def contaminated_texts(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_col: str = "text") -> DataFrame:
-    """One row for each distinct text that holds a passage.
-
-    Columns: ``text_key`` (MD5 of the text), ``spans`` (the (at, length) runs
-    of words that are passages), ``n_hit`` (words inside them) and ``items``
-    (identifiers of the items they come from, sorted as text).
-    """
-    known = passages(items, window).persist()
-    lengths = [r.length for r in known.select("length").distinct().collect()]
-    few = known.count() <= BROADCAST_PASSAGES
-    texts = docs.select(text_key(F.col(text_col)).alias("text_key"), text_words(F.col(text_col)).alias("words"))
-    runs = F.flatten(F.array(*(runs_of(F.col("words"), F.lit(n)) for n in sorted(lengths)))) if lengths else runs_of(F.col("words"), F.lit(window))
-    looked_up = texts.select("text_key", F.explode(runs).alias("run")).select("text_key", "run.*")
-    found = looked_up.join(F.broadcast(known) if few else known, ["passage", "length"])
-    spans = found.groupBy("text_key").agg(
-        F.collect_set(F.struct("at", "length")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
-    )
-    return spans.select("text_key", "spans", covered_words(F.col("spans")).alias("n_hit"), "items")
-
-
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How much of every text comes from the benchmark; one row for every input row.
 
-    Columns: ``id``, ``n_words``, ``n_hit`` (words inside a passage), ``items``
-    (identifiers as text, sorted) and ``contaminated``: at least a twentieth of
-    the words are hit.  Texts that are null or without words are clean.  Items
-    without words are ignored, as are other columns.
+    Columns: ``id``; ``text_key`` (MD5 of the text); ``n_words``; ``spans``, the
+    (at, length) runs of words that are passages; ``n_hit``, the words inside
+    them; ``items``, the identifiers, as text and sorted, of the items they come
+    from; and ``contaminated``: at least a twentieth of the words are hit.
+    Texts that are null or without words are clean.  Items without words are
+    ignored, as are other columns and, in ``items``, null identifiers.
     """
-    text = F.col(text_col)
-    rows = docs.select(F.col(id_col).alias("id"), text_key(text).alias("text_key"), count_words(text).alias("n_words"))
-    found = rows.join(contaminated_texts(docs, items, window, text_col), "text_key", "left")
+    checkpoint_root(docs.sparkSession)
+    known = passages(items, window).persist()
+    anchors = [r.anchor for r in known.select("anchor").distinct().limit(BROADCAST_ANCHORS + 1).collect()]
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = with_computed(texts.select("id", text_key(F.col("text")).alias("text_key"), "text"), "words", text_words(F.col("text")))
+    places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1)).otherwise(F.array().cast("array<int>"))
+    if len(anchors) <= BROADCAST_ANCHORS:
+        places = F.filter(places, lambda at: F.get("words", at).isin(anchors))
+
+    def around(at: Column) -> Column:
+        first = F.greatest(at - (window - 1), F.lit(0))
+        return F.struct(at.alias("at"), F.get("words", at).alias("anchor"), first.alias("first"), F.slice("words", first + 1, F.lit(2 * window - 1)).alias("around"))
+
+    read = texts.select("id", "text_key", F.size("words").cast("long").alias("n_words"), F.transform(places, around).alias("places"), F.spark_partition_id().alias("run"))
+    read = read.checkpoint()
+
+    start = F.col("at") - F.col("offset")
+    window_text = F.array_join(F.slice("around", F.greatest(start - F.col("first") + 1, F.lit(1)), F.col("length")), " ")
+    looked_up = read.select("text_key", "run", F.explode("places").alias("place")).select("text_key", "run", "place.*")
+    found = looked_up.join(F.broadcast(known) if known.count() <= BROADCAST_PASSAGES else known, "anchor").where((start >= 0) & (window_text == F.col("passage")))
+    # Copies of a text are counted for each run of the corpus, so that a text with very many copies is spread over tasks.
+    spans = found.groupBy("text_key", "run").agg(
+        F.collect_set(F.struct(start.alias("at"), "length")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
+    )
+    rows = read.select("id", "text_key", "run", "n_words").join(spans.withColumn("n_hit", covered_words(F.col("spans"))), ["text_key", "run"], "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return found.select(
-        "id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), is_contaminated(n_hit, F.col("n_words")).alias("contaminated")
+    return rows.select(
+        "id",
+        "text_key",
+        "n_words",
+        F.coalesce("spans", F.array().cast("array<struct<at:int,length:int>>")).alias("spans"),
+        n_hit.alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
     )
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text is contaminated, all columns kept."""
-    found = contaminated_texts(docs, items, window, text_col).select(F.col("text_key").alias("found_key"), "n_hit")
-    text = docs[text_col]
-    return docs.join(found, (text_key(text) == found["found_key"]) & is_contaminated(found["n_hit"], count_words(text)), "left_anti")
+    found = contamination(docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text")), items, window, "id", "text")
+    dropped = found.where("contaminated").select(F.col("text_key").alias("dropped_key")).distinct()
+    return docs.join(dropped, text_key(docs[text_col]) == dropped["dropped_key"], "left_anti")
