@@ -217,11 +217,13 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness(), id_col: str =
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = _signed(docs, like).checkpoint()
+    signed = _signed(docs, like).withColumn("run", F.spark_partition_id()).checkpoint()
     groups = components(_links(docs, signed, _neighbourhoods(signed), like)).withColumnRenamed("root", "group")
     firsts = signed.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("id")).alias("first"))
     linked = firsts.join(groups, "node")
     group_first = linked.groupBy("group").agg(F.min("first").alias("group_first"))
     of_node = firsts.join(groups.join(group_first, "group"), "node", "left").select("node", F.coalesce("group_first", "first").alias("first"))
-    found = signed.join(of_node, "node", "left")
+    # A set that a third of the documents share has one row for each run here, and its documents join by run.
+    of_run = signed.select("node", "run").distinct().join(of_node, "node")
+    found = signed.join(of_run, ["node", "run"], "left")
     return found.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first.id")).otherwise(F.col("id")).alias("component_id"))
