@@ -43,6 +43,7 @@ def test_resolution_rules(spark):
 
 
 LINK_CASES = [
+    (web.broken_page_links, wq.BROKEN_PAGE_LINKS_SQL),
     (web.extract_page_links, wq.PAGE_LINKS_SQL),
     (web.resolve_page_links, wq.RESOLVED_LINKS_SQL),
     (web.html_pages, wq.HTML_PAGES_SQL),

@@ -40,6 +40,7 @@ CASES = [
     (sl.search_top_users, q.SEARCH_TOP_USERS_SQL),
     (sl.search_hourly_volume, q.SEARCH_HOURLY_VOLUME_SQL),
     (sl.search_sessions_per_user, q.SEARCH_SESSIONS_PER_USER_SQL),
+    (sl.search_next_queries, q.SEARCH_NEXT_QUERIES_SQL),
     (sl.search_click_positions, q.SEARCH_CLICK_POSITIONS_SQL),
     (sl.first_result_click_rate, q.FIRST_RESULT_CLICK_RATE_SQL),
     (sl.search_log_ingest, q.SEARCH_LOG_INGEST_SQL),

@@ -77,8 +77,9 @@ def test_incident_ingest_matches_python_csv(spark, sf_dir):
         (inc.incident_top_resolutions, inc.INCIDENT_TOP_RESOLUTIONS_SQL),
         (inc.incident_category_lines, inc.INCIDENT_CATEGORY_LINES_SQL),
         (inc.incident_district_weekday, inc.INCIDENT_DISTRICT_WEEKDAY_SQL),
+        (inc.incident_hot_spots, inc.INCIDENT_HOT_SPOTS_SQL),
     ],
-    ids=["distinct", "categories", "resolutions", "lines", "district_weekday"],
+    ids=["distinct", "categories", "resolutions", "lines", "district_weekday", "hot_spots"],
 )
 def test_incident_jobs_match_sql(spark, sf_dir, job, sql):
     assert same_rows(rows_of(job(spark, sf_dir)), duck(sql, sf_dir, ["incident_files"]))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.numbers import DECIMAL_TEXT
 from tidewater.operators.aggregates import top_k
-from tidewater.session import new_database
+from tidewater.session import job_database
 from tidewater.sources.csv_lines import parse_csv_lines
 from tidewater.sources.tables import read_table
 
@@ -16,12 +17,43 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every data line into string columns named by the header; write as a table."""
-    db = new_database(spark, "incidents")
+    """Parse every data line into string columns named by the header; write as a table that a rerun replaces."""
+    db = job_database(spark, "incidents")
     incidents(spark, data_dir).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.incidents")
     return spark.table(f"{db}.incidents")
 
 
+def incident_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Getis-Ord score of every map cell (a hundredth of a degree) with incidents.
+
+    The score compares the incidents of a cell and its neighbours with what the
+    average over the smallest rectangle holding all incidents would give.
+    """
+
+    def degrees(name: str, most: int) -> Column:
+        text = F.col(name)
+        value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,30)"))
+        return F.when(F.abs(value) <= most, value)
+
+    places = incidents(spark, data_dir).select(degrees("Lon", 180).alias("lon"), degrees("Lat", 90).alias("lat")).dropna()
+    cells = places.groupBy(F.floor(F.col("lon") * 100).cast("int").alias("x"), F.floor(F.col("lat") * 100).cast("int").alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    area = cells.agg(
+        *(f(c).alias(f"{name}_{c}") for c in ("x", "y") for name, f in (("min", F.min), ("max", F.max))),
+        F.sum("n").cast("double").alias("total"), F.sum(F.col("n").cast("double") ** 2).alias("squares"),
+    ).select("*", ((F.col("max_x") - F.col("min_x") + 1).cast("double") * (F.col("max_y") - F.col("min_y") + 1)).alias("cells"))
+    step = F.sequence(F.lit(-1), F.lit(1))
+    around = cells.select("x", "y", "n", F.explode(step).alias("dx")).select("x", "y", "n", "dx", F.explode(step).alias("dy"))
+    own = F.when((F.col("dx") == 0) & (F.col("dy") == 0), F.col("n"))
+    sums = around.groupBy((F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y")).agg(F.sum("n").alias("t"), F.max(own).alias("incidents"))
+    scored = sums.where("incidents IS NOT NULL").crossJoin(F.broadcast(area))  # the area is one row
+    width = F.least(F.col("x") + 1, "max_x") - F.greatest(F.col("x") - 1, "min_x") + 1
+    height = F.least(F.col("y") + 1, "max_y") - F.greatest(F.col("y") - 1, "min_y") + 1
+    w, n, mean = (width * height).cast("double"), F.col("cells"), F.col("total") / F.col("cells")
+    spread = F.sqrt(F.greatest(F.col("squares") / n - mean * mean, F.lit(0.0)))
+    divisor = F.when(n > 1, spread * F.sqrt(F.try_divide(n * w - w * w, n - 1)))
+    return scored.select("x", "y", "incidents", F.when(divisor > 0, (F.col("t") - mean * w) / divisor).alias("z"))
+
+
 def distinct_categories(df: DataFrame, via: str = "sql") -> DataFrame:
     """Distinct Category values through the DataFrame API or through SQL over a view."""
     if via == "dataframe":
@@ -105,3 +137,17 @@ SELECT District, Weekday, count(*) AS incidents, count(*) / sum(count(*)) OVER (
 FROM (SELECT {_csv_field_sql(7)} AS District, {_csv_field_sql(4)} AS Weekday FROM incident_files WHERE line_no > 0)
 GROUP BY District, Weekday
 """
+
+INCIDENT_HOT_SPOTS_SQL = r"""
+WITH p AS (
+  SELECT CAST(floor(TRY_CAST(regexp_extract(line, ',([^,"]*),[^,"]*$', 1) AS DECIMAL(38, 20)) * 100) AS INTEGER) AS x,
+         CAST(floor(TRY_CAST(regexp_extract(line, ',([^,"]*)$', 1) AS DECIMAL(38, 20)) * 100) AS INTEGER) AS y
+  FROM incident_files WHERE line_no > 0
+), c AS (SELECT x, y, count(*) AS n FROM p WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT gx.x, gy.y, coalesce(c.n, 0) AS n
+      FROM (SELECT unnest(range((SELECT min(x) FROM c), (SELECT max(x) + 1 FROM c))) AS x) gx
+      CROSS JOIN (SELECT unnest(range((SELECT min(y) FROM c), (SELECT max(y) + 1 FROM c))) AS y) gy LEFT JOIN c ON c.x = gx.x AND c.y = gy.y),
+a AS (SELECT count(*)::DOUBLE AS cells, avg(n) AS m, stddev_pop(n) AS s FROM g),
+t AS (SELECT c.x, c.y, c.n, count(*)::DOUBLE AS w, sum(g.n) AS t FROM c JOIN g ON abs(g.x - c.x) <= 1 AND abs(g.y - c.y) <= 1 GROUP BY 1, 2, 3)
+SELECT CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y, n AS incidents, (t - m * w) / nullif(s * sqrt((cells * w - w * w) / nullif(cells - 1, 0)), 0) AS z FROM t, a
+"""

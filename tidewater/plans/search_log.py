@@ -104,6 +104,26 @@ def search_sessions_per_user(spark: SparkSession, data_dir: str, gap_seconds: in
     return starts.groupBy("user_id").agg(F.sum("n").alias("searches"), F.sum("start").cast("bigint").alias("sessions"))
 
 
+def search_next_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users go on from one query word to another, and how many users do.
+
+    A user's searches are the distinct (second, word) pairs in order of time
+    and word.  They are ordered within each minute; the last search of a minute
+    then meets the first one of the user's next active minute, of which there
+    are at most 1,440, so a user with very many searches is spread over tasks.
+    """
+    log = search_log(spark, data_dir)
+    well_formed = F.col("access_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    searches = log.where(well_formed).select("user_id", F.substring("access_time", 1, 5).alias("minute"), "access_time", "query_word").distinct()
+    search = F.struct("access_time", "query_word")
+    in_minute = Window.partitionBy("user_id", "minute").orderBy("access_time", "query_word")
+    steps = searches.select("user_id", "query_word", F.lead("query_word").over(in_minute).alias("next_word"))
+    edges = searches.groupBy("user_id", "minute").agg(F.min(search)["query_word"].alias("first"), F.max(search)["query_word"].alias("last"))
+    between = edges.select("user_id", F.col("last").alias("query_word"), F.lead("first").over(Window.partitionBy("user_id").orderBy("minute")).alias("next_word"))
+    per_user = steps.union(between).where("query_word != next_word").groupBy("query_word", "next_word", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("query_word", "next_word").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("users"))
+
+
 def search_click_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per hit rank and their share of all valid searches."""
     log = search_log(spark, data_dir)

@@ -70,3 +70,14 @@ WITH s AS (
 )
 SELECT user_id, sum(n) AS searches, CAST(sum(start) AS BIGINT) AS sessions FROM g GROUP BY user_id
 """
+
+SEARCH_NEXT_QUERIES_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT user_id, access_time, query_word FROM ({VALID_SEARCH_LOG_SQL})
+  WHERE regexp_full_match(access_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+), n AS (
+  SELECT user_id, query_word, lead(query_word) OVER (PARTITION BY user_id ORDER BY access_time, query_word) AS next_word FROM s
+)
+SELECT query_word, next_word, count(*) AS steps, count(DISTINCT user_id) AS users
+FROM n WHERE query_word <> next_word GROUP BY 1, 2
+"""

@@ -52,6 +52,14 @@ def page_inlink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.inlink_counts(lk.resolve_links(lk.extract_links(pages(spark, data_dir))))
 
 
+def broken_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links whose target is a stored page that failed (status 400 or more) when it was last fetched."""
+    p = pages(spark, data_dir)
+    latest = p.groupBy("url").agg(F.max(F.struct("fetched_at", "status"))["status"].alias("status"))
+    failed = latest.where("status >= 400").withColumnRenamed("url", "target")
+    return lk.resolve_links(lk.extract_links(p)).join(failed, "target").select("url", "target", "status")
+
+
 def page_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between hosts: distinct linking pages and distinct (page, target) links per host pair."""
     edges = lk.resolve_links(lk.extract_links(pages(spark, data_dir)))

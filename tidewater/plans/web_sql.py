@@ -69,3 +69,10 @@ FROM (
 ) WHERE src_host IS NOT NULL AND dst_host IS NOT NULL
 GROUP BY 1, 2
 """
+
+BROKEN_PAGE_LINKS_SQL = f"""
+WITH latest AS (
+  SELECT url, status FROM web_pages QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC NULLS LAST, status DESC NULLS LAST) = 1
+)
+SELECT r.url, r.target, l.status FROM ({RESOLVED_LINKS_SQL}) r JOIN latest l ON l.url = r.target WHERE l.status >= 400
+"""
