@@ -44,6 +44,16 @@ def test_streams_read_a_table_stored_as_a_folder(spark, data_root, tmp_path, job
     assert found and same_rows(found, rows_of(job(spark, small)))
 
 
+def test_a_pause_of_the_gap_ends_a_session(spark, tmp_path):
+    # Made-up events, in minutes: a pause of exactly 30 minutes ends a visit, a late event joins two.
+    minutes = [0, 30, 59, 100, 129, 115]
+    rows = [("t", 0, k, None, json.dumps({"uid": "a", "click_count": 1, "event_time": str(int(m * 60_000))}), None) for k, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, timestamp timestamp")
+    df.write.parquet(str(tmp_path / "click_messages.parquet"))
+    found = ck.click_sessions(spark, str(tmp_path)).select(F.unix_seconds("session_start") / 60, "events").collect()
+    assert sorted(map(tuple, found)) == [(0, 1), (30, 2), (100, 3)]
+
+
 def test_click_event_parse_keeps_the_rejects(spark, sf_dir):
     events = ck.click_event_parse(spark, sf_dir).count()
     rejects = spark.table("clicks.rejects").count()
@@ -93,6 +103,7 @@ BATCH_CASES = [
     (ck.user_click_totals, cq.USER_CLICK_TOTALS_SQL, "click_messages"),
     (ck.click_event_time_windows, cq.CLICK_EVENT_TIME_WINDOWS_SQL, "click_messages"),
     (ck.click_ingest_dedup, cq.CLICK_INGEST_DEDUP_SQL, "click_messages"),
+    (ck.click_sessions, cq.CLICK_SESSIONS_SQL, "click_messages"),
     (ck.click_os_share_per_hour, cq.CLICK_OS_SHARE_PER_HOUR_SQL, "click_messages"),
     (ck.click_late_event_share, cq.CLICK_LATE_EVENT_SHARE_SQL, "click_messages"),
     (ck.click_user_retention, cq.CLICK_USER_RETENTION_SQL, "click_messages"),

@@ -45,6 +45,24 @@ def user_click_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_to_date(spark, totals, ["uid"], "user_click_totals")
 
 
+def click_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Stream: each user's visits by event time; a pause of ``gap_seconds`` or more ends a visit.
+
+    The stream keeps events and clicks per user and instant, each record id
+    once, so a late event joins or merges the visits that it belongs to when
+    the instants are gathered into sessions.
+    """
+    events = parse_click_messages(drop_redelivered(clicks_stream(spark, data_dir)))[0].where(F.col("event_time").isNotNull())
+    instants = events.groupBy("uid", "event_time").agg(F.count(F.lit(1)).alias("events"), F.sum("click_count").cast("bigint").alias("clicks"))
+    state = aggregate_to_date(spark, instants, ["uid", "event_time"], "click_sessions")
+    # Session windows still join events exactly their gap apart, so the gap is just below the pause.
+    visit = F.session_window("event_time", f"{gap_seconds * 1_000_000 - 1} microseconds")
+    sessions = state.groupBy("uid", visit).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.sum("events").alias("events"), F.sum("clicks").alias("clicks")
+    )
+    return sessions.drop("session_window")
+
+
 def click_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: events, clicks and distinct users per minute of event time.
 

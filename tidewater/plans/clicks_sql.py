@@ -64,3 +64,12 @@ CLICK_USER_RETENTION_SQL = f"""
 SELECT uid, min(h) AS first_hour, max(h) AS last_hour, count(DISTINCT h) AS active_hours, count(*) AS events
 FROM (SELECT uid, date_trunc('hour', timestamp) AS h FROM ({UNIQUE_CLICK_EVENTS_SQL})) GROUP BY uid
 """
+
+CLICK_SESSIONS_SQL = f"""
+WITH e AS (SELECT uid, event_time, click_count FROM ({CLICK_INGEST_DEDUP_SQL}) WHERE event_time IS NOT NULL),
+p AS (SELECT *, lag(event_time) OVER (PARTITION BY uid ORDER BY event_time) AS before FROM e),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR event_time - before >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+      OVER (PARTITION BY uid ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS visit FROM p)
+SELECT uid, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events, CAST(sum(click_count) AS BIGINT) AS clicks
+FROM s GROUP BY uid, visit
+"""
