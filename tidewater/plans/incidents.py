@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import DECIMAL_TEXT
 from tidewater.operators.aggregates import top_k
-from tidewater.session import job_database
+from tidewater.session import checkpoint_root, job_database
 from tidewater.sources.csv_lines import parse_csv_lines
 from tidewater.sources.tables import read_table
 
@@ -29,6 +29,7 @@ def incident_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     The score compares the incidents of a cell and its neighbours with what the
     average over the smallest rectangle holding all incidents would give.
     """
+    checkpoint_root(spark)
 
     def degrees(name: str, most: int) -> Column:
         text = F.col(name)
@@ -36,22 +37,24 @@ def incident_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.abs(value) <= most, value)
 
     places = incidents(spark, data_dir).select(degrees("Lon", 180).alias("lon"), degrees("Lat", 90).alias("lat")).dropna()
-    cells = places.groupBy(F.floor(F.col("lon") * 100).cast("int").alias("x"), F.floor(F.col("lat") * 100).cast("int").alias("y")).agg(F.count(F.lit(1)).alias("n"))
-    area = cells.agg(
-        *(f(c).alias(f"{name}_{c}") for c in ("x", "y") for name, f in (("min", F.min), ("max", F.max))),
-        F.sum("n").cast("double").alias("total"), F.sum(F.col("n").cast("double") ** 2).alias("squares"),
-    ).select("*", ((F.col("max_x") - F.col("min_x") + 1).cast("double") * (F.col("max_y") - F.col("min_y") + 1)).alias("cells"))
+    x, y = (F.floor(F.col(c) * 100).cast("int").alias(name) for c, name in (("lon", "x"), ("lat", "y")))
+    cells = places.groupBy(x, y).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    n = F.col("n").cast("double")
+    low_x, high_x, low_y, high_y, total, squares = cells.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.sum(n), F.sum(n * n)).first()
+    if total is None:
+        return spark.createDataFrame([], "x int, y int, incidents bigint, z double")
+    area = float((high_x - low_x + 1) * (high_y - low_y + 1))
+    mean = total / area
+    deviation = max(squares / area - mean * mean, 0.0) ** 0.5
     step = F.sequence(F.lit(-1), F.lit(1))
     around = cells.select("x", "y", "n", F.explode(step).alias("dx")).select("x", "y", "n", "dx", F.explode(step).alias("dy"))
     own = F.when((F.col("dx") == 0) & (F.col("dy") == 0), F.col("n"))
     sums = around.groupBy((F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y")).agg(F.sum("n").alias("t"), F.max(own).alias("incidents"))
-    scored = sums.where("incidents IS NOT NULL").crossJoin(F.broadcast(area))  # the area is one row
-    width = F.least(F.col("x") + 1, "max_x") - F.greatest(F.col("x") - 1, "min_x") + 1
-    height = F.least(F.col("y") + 1, "max_y") - F.greatest(F.col("y") - 1, "min_y") + 1
-    w, n, mean = (width * height).cast("double"), F.col("cells"), F.col("total") / F.col("cells")
-    spread = F.sqrt(F.greatest(F.col("squares") / n - mean * mean, F.lit(0.0)))
-    divisor = F.when(n > 1, spread * F.sqrt(F.try_divide(n * w - w * w, n - 1)))
-    return scored.select("x", "y", "incidents", F.when(divisor > 0, (F.col("t") - mean * w) / divisor).alias("z"))
+    width = F.least(F.col("x") + 1, F.lit(high_x)) - F.greatest(F.col("x") - 1, F.lit(low_x)) + 1
+    height = F.least(F.col("y") + 1, F.lit(high_y)) - F.greatest(F.col("y") - 1, F.lit(low_y)) + 1
+    w = (width * height).cast("double")
+    divisor = deviation * F.sqrt((area * w - w * w) / max(area - 1, 1.0))
+    return sums.where("incidents IS NOT NULL").select("x", "y", "incidents", F.when(divisor > 0, (F.col("t") - mean * w) / divisor).alias("z"))
 
 
 def distinct_categories(df: DataFrame, via: str = "sql") -> DataFrame:
