@@ -2,13 +2,14 @@
 
 Each stage takes the documents that its predecessor kept, as read back from a
 Parquet table, and returns those that it keeps; the last one returns the place
-of every piece of text in the training sequences.  Stages may therefore rely on
-their input giving the same rows in the same partitions whenever it is read.
+of every piece of text in the training sequences.  A table may be split into
+other partitions each time it is read, so a stage that reads its input more than
+once stores the rows' numbers with them first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import language
@@ -20,14 +21,19 @@ from tidewater.session import new_work_dir
 from tidewater.sources.tables import read_table
 
 
-def row_id() -> Column:
-    """Identifies a row even where ``doc_id`` repeats; rows sort by ``doc_id`` first."""
-    return F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(id, doc): every row with an identifier of its own, written to the work folder so that all later reads agree.
 
+    The identifier tells rows apart even where ``doc_id`` repeats; rows sort by ``doc_id`` first.
+    """
+    path = new_work_dir(spark, "numbered")
+    row_id = F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
+    docs.select(row_id.alias("id"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")).write.parquet(path)
+    return spark.read.parquet(path)
 
-def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``row_id`` is in ``dropped.id``."""
-    rows = docs.select(row_id().alias("id"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+
+def drop_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of the numbered ``rows`` whose identifier is not in ``dropped.id``."""
     return rows.join(dropped, "id", "left_anti").select("doc.*")
 
 
@@ -41,14 +47,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with the same text but for white space."""
-    found = exact_duplicates(docs.select(row_id().alias("id"), "text"), id_col="id")
-    return drop_rows(docs, found.where("id != keep_id").select("id"))
+    rows = numbered(spark, docs)
+    found = exact_duplicates(rows.select("id", "doc.text"), id_col="id")
+    return drop_rows(rows, found.where("id != keep_id").select("id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles agree to 80 % or more."""
-    found = near_duplicates(docs.select(row_id().alias("id"), "text"), id_col="id")
-    return drop_rows(docs, found.where("id != component_id").select("id"))
+    rows = numbered(spark, docs)
+    found = near_duplicates(rows.select("id", "doc.text"), id_col="id")
+    return drop_rows(rows, found.where("id != component_id").select("id"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
