@@ -29,14 +29,14 @@ def byte_characters() -> dict[str, int]:
 def encoding(tokenizer: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a tokenizer's JSON description; it stays with the Python worker."""
     described, of_character = json.loads(tokenizer), byte_characters()
-    special = {t["content"] for t in described["added_tokens"]}
+    special = {t["content"]: t["id"] for t in described["added_tokens"]}
     ranks = {bytes(of_character[c] for c in token): rank for token, rank in described["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=CUTS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=CUTS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def text_ids(text: str, tokenizer: str) -> bytes:
-    """Ids of the whole text as little-endian 32-bit numbers; names of special tokens are ordinary text."""
-    return np.array(encoding(tokenizer).encode_ordinary(text), "<u4").tobytes()
+    """Ids of the whole text as little-endian 32-bit numbers; where the text spells an added token, that token's id stands."""
+    return np.array(encoding(tokenizer).encode(text, allowed_special="all", disallowed_special=()), "<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
