@@ -82,6 +82,11 @@ def test_empty_table(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_links_at_the_default_threshold_share_a_band():
+    like = near.Likeness()
+    assert (1 - (like.percent / 100) ** like.rows) ** like.bands < 1e-6
+
+
 def test_sketches_estimate_high_similarities():
     rng = np.random.default_rng(1)
     for similarity in (0.8, 0.9, 0.97):

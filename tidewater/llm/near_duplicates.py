@@ -46,7 +46,7 @@ class Likeness:
 
     words: int = 5
     percent: int = 80
-    bands: int = 64
+    bands: int = 76
     rows: int = 8
 
     @property
