@@ -22,6 +22,14 @@ PROSE = "The cat is on the mat and it is warm in the sun for all of us that have
         (f"<body class=no-sidebar><div class=sidebar>{PROSE}</div><div id=cookie-notice>{PROSE}</div><p>{PROSE}<br>x", f"{PROSE} x"),
         ("<main><ul><li>one<li>two</ul></main></div></p>", "one\n\ntwo"),
         ("<p>cut off <b", "cut off"),
+        (f"<html><head><title>Site</title><meta charset=utf-8><body><p>{PROSE}</p>", PROSE),
+        (f"<head><title>Site</title><script>x</script><div><p>{PROSE}</p></div>", PROSE),
+        (f"<head><title>Site</title>{PROSE}", PROSE),
+        (f"<div class='page has-sidebar'><div class=sidebar>{PROSE}</div><p>{PROSE} End</p></div><footer>f</footer>", f"{PROSE} End"),
+        (f"<div class='layout sidebar'><nav>Menu</nav><article><h1>Title</h1><p>{PROSE}</p></article><div class=comments><article>{PROSE}</article></div></div>", f"Title\n\n{PROSE}"),
+        (f"<form id=aspnetForm><div id=menu>Menu</div><div>{PROSE}</div><div class=newsletter>{PROSE}</div></form><footer>f</footer>", PROSE),
+        (f"<div class=related><article>{PROSE}</article></div><form><div class=widget><main><p>{PROSE} End</p></main></div></form>", f"{PROSE} End"),
+        (f"<p>{PROSE}</p><form>{PROSE} Send</form><div class=share>{PROSE}</div>", PROSE),
     ],
 )
 def test_pages(html, text):

@@ -6,6 +6,9 @@ made of links, are boilerplate; blocks inside the marked article, and long
 blocks with a natural share of stop words, are content.  Short or unusual blocks
 stay open, and the second pass gives them the label of the nearest decided
 block.
+
+Forms and elements with the names of page furniture may also wrap the whole
+page.  They are boilerplate only while better main text stands outside them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 from html.parser import HTMLParser
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column
@@ -28,10 +33,13 @@ BLOCK_TAGS = frozenset(
 #: Tags without content of their own.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-BOILERPLATE_TAGS = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split())
-#: Words in the class, id or role of elements that never hold main text.
+BOILERPLATE_TAGS = frozenset("aside button dialog footer head iframe menu nav noscript object script select style svg template textarea".split())
+#: Tags that stand in a page's head; any other one ends a head left open.
+HEAD_TAGS = frozenset("head noscript script style template title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words in the class, id or role of page furniture, unless they tell that a layout has or lacks it.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
     r"|newsletter|notices?|pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
 #: The most frequent function words of English, German, French and Spanish.
@@ -48,9 +56,33 @@ STOP_WORD_SHARE = 0.2
 LINK_SHARE = 0.5
 
 
+#: What speaks for main text, in rising order: running text, a headline or marked article around it, the page's main element.
+RUNNING, HEADED, MAIN = 1, 2, 4
+
+
+@dataclass(eq=False)
+class Wrapper:
+    """The page, a form, or an element named like page furniture."""
+
+    outer: Wrapper | None = None
+    form: bool = False
+    inner: list[Wrapper] = field(default_factory=list)
+    own: int = 0  # signs of main text outside inner wrappers
+    signs: int = 0  # and inside them
+    size: int = 0
+    lifted: bool = False
+
+
+def strength(signs: int) -> int:
+    return signs.bit_length() if signs & RUNNING else 0
+
+
 @dataclass
 class Block:
     content: bool | None  # as the markup decides it
+    wrapper: Wrapper
+    signs: int = 0
+    heading: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -65,27 +97,49 @@ class Block:
                 self.content = True
 
 
+@dataclass(frozen=True)
+class Place:
+    """What the elements around a text say about it."""
+
+    boilerplate: bool
+    wrapper: Wrapper
+    signs: int
+
+
 class BlockReader(HTMLParser):
     """Collects a page's blocks; unclosed and stray tags are tolerated."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, inside boilerplate, inside the article
+        self.open: list[tuple[str, Place]] = []
         self.count: Counter[str] = Counter()
-        self.blocks = [Block(None)]
+        self.wrappers = [Wrapper()]
+        self.page = Place(False, self.wrappers[0], 0)
+        self.blocks = [Block(None, self.wrappers[0])]
+
+    def place(self) -> Place:
+        return self.open[-1][1] if self.open else self.page
 
     def start_block(self) -> None:
-        _, boilerplate, article = self.open[-1] if self.open else ("", False, False)
-        self.blocks.append(Block(False if boilerplate else True if article else None))
+        at, tag = self.place(), self.open[-1][0] if self.open else ""
+        content = False if at.boilerplate else True if at.signs else None
+        self.blocks.append(Block(content, at.wrapper, at.signs | (HEADED if tag == "h1" else 0), tag in HEADINGS))
+
+    def end_head(self) -> None:
+        """A page may leave out the end of its head."""
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" and self.count["head"]:
+            self.handle_endtag("head")
         if tag not in VOID_TAGS:
-            _, boilerplate, article = self.open[-1] if self.open else ("", False, False)
-            article = article or tag in ("article", "main")
-            if not boilerplate and tag not in ("html", "body", "main", "article"):
-                names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-                boilerplate = tag in BOILERPLATE_TAGS or tag == "header" and not article or bool(names and BOILERPLATE_NAMES.search(names))
-            self.open.append((tag, boilerplate, article))
+            if tag not in HEAD_TAGS:
+                self.end_head()
+            at = self.place()
+            if not at.boilerplate:
+                at = self.inside(at, tag, attrs)
+            self.open.append((tag, at))
             self.count[tag] += 1
             if tag in BLOCK_TAGS:
                 self.start_block()
@@ -94,6 +148,20 @@ class BlockReader(HTMLParser):
         elif tag == "hr":
             self.start_block()
 
+    def inside(self, at: Place, tag: str, attrs: list[tuple[str, str | None]]) -> Place:
+        """The place inside a new element at ``at``."""
+        if tag in ("main", "article"):
+            return Place(False, at.wrapper, at.signs | (MAIN if tag == "main" else HEADED))
+        if tag in ("html", "body"):
+            return at
+        if tag in BOILERPLATE_TAGS or tag == "header" and not at.signs:
+            return Place(True, at.wrapper, at.signs)
+        names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        if tag == "form" or names and BOILERPLATE_NAMES.search(names):
+            self.wrappers.append(Wrapper(at.wrapper, tag == "form"))
+            return Place(False, self.wrappers[-1], at.signs)
+        return at
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
@@ -105,20 +173,57 @@ class BlockReader(HTMLParser):
             self.count[closed] -= 1
             if closed == tag:
                 break
-        if tag in BLOCK_TAGS or self.blocks[-1].content is False and not self.in_boilerplate():
+        if tag in BLOCK_TAGS or self.elsewhere():
             self.start_block()
 
-    def in_boilerplate(self) -> bool:
-        return bool(self.open) and self.open[-1][1]
+    def elsewhere(self) -> bool:
+        """Whether the current block began in other boilerplate or another wrapper than the current place."""
+        at, block = self.place(), self.blocks[-1]
+        return at.boilerplate != (block.content is False) or at.wrapper is not block.wrapper
 
     def handle_data(self, data: str) -> None:
-        if self.in_boilerplate() and self.blocks[-1].content is not False:
+        if data.strip():
+            self.end_head()
+        if self.elsewhere():
             return  # a script or the like in the middle of a running text
         self.blocks[-1].parts.append(data)
         if self.count["a"]:
             self.blocks[-1].linked += len(data)
 
 
+def lift_wrappers(blocks: list[Block], wrappers: list[Wrapper]) -> None:
+    """Settle which wrappers hold the page's main text; blocks in the others become boilerplate.
+
+    The wrapper with the strongest signs of main text comes first.  Only a form
+    is lifted for running text alone: notices and comments have that as well.
+    """
+    for block in blocks:
+        if block.content and not block.heading:
+            block.wrapper.own |= block.signs | RUNNING
+            block.wrapper.size += len(block.text)
+        elif block.heading and block.content is not False:
+            block.wrapper.own |= block.signs & HEADED
+    for wrapper in reversed(wrappers):  # inner ones first
+        wrapper.signs |= wrapper.own
+        if wrapper.outer:
+            wrapper.outer.signs |= wrapper.signs
+            wrapper.outer.size += wrapper.size
+            wrapper.outer.inner.append(wrapper)
+    page, number = wrappers[0], count()
+    outside, waiting = 0, [(0, 0, next(number), page)]
+    while waiting:
+        wrapper = heappop(waiting)[-1]
+        found = strength(wrapper.signs)
+        if wrapper is page or found > strength(outside) and (wrapper.form or found > RUNNING):
+            wrapper.lifted = True
+            outside |= wrapper.own
+            for inner in wrapper.inner:
+                heappush(waiting, (-strength(inner.signs), -inner.size, next(number), inner))
+    for block in blocks:
+        if not block.wrapper.lifted:
+            block.content = False
+
+
 def inherit(blocks: list[Block]) -> None:
     """Second pass: open blocks take the label of the nearest decided block; content wins between two equally near.
 
@@ -148,6 +253,7 @@ def main_text(html: str) -> str:
     for block in reader.blocks:
         block.settle()
     blocks = [b for b in reader.blocks if b.text]
+    lift_wrappers(blocks, reader.wrappers)
     inherit(blocks)
     return "\n\n".join(b.text for b in blocks if b.content)
 
