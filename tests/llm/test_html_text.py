@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.html_text import main_text, main_text_of
 
 PROSE = "The cat is on the mat and it is warm in the sun for all of us that have come to see it today."
+RUSSIAN = "Кошка сидела возле окна и смотрела, как медленно падает снег на крыши старого города."
+CHINESE = "那只猫坐在窗边，看着雪慢慢落在老城的屋顶上，直到天黑才离开。"
+POLISH = "Kot siedział przy oknie, patrząc, jak śnieg powoli pokrywa dachy starego miasta, aż zapadł zmrok."
 
 
 @pytest.mark.parametrize(
@@ -36,6 +39,17 @@ def test_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("prose", [RUSSIAN, CHINESE, POLISH, "短い文。"])
+def test_languages_without_stop_words(prose):
+    page = f"<nav>Menu</nav><div><p>{prose}</p><p>{prose}</p><p>{prose}</p></div><div class=cookies>{PROSE * 9}</div><footer>f</footer>"
+    assert main_text(page) == "\n\n".join([prose] * 3)
+
+
+def test_word_lists_beside_running_text_are_dropped():
+    words = "Lamps Chairs Tables Shelves Carpets Curtains Mirrors Cushions Blankets Candles"
+    assert main_text(f"<p>{PROSE} {PROSE}</p><p>By me</p><div>{words}</div><footer>f</footer>") == f"{PROSE} {PROSE}\n\nBy me"
+
+
 def test_long_unclosed_page():
     assert len(main_text("<article>" + "<p><b>word" * 50_000).split()) == 50_000
 

@@ -3,8 +3,9 @@
 A page is cut into blocks at its block-level tags.  The first pass decides the
 clear cases: blocks in menus, footers, forms, adverts and the like, and blocks
 made of links, are boilerplate; blocks inside the marked article, and long
-blocks with a natural share of stop words, are content.  Short or unusual blocks
-stay open, and the second pass gives them the label of the nearest decided
+blocks with a natural share of stop words, are content.  Where the known stop
+words do not fit the page's language, length alone decides.  Short or unusual
+blocks stay open, and the second pass gives them the label of the nearest decided
 block.
 
 Forms and elements with the names of page furniture may also wrap the whole
@@ -14,7 +15,7 @@ page.  They are boilerplate only while better main text stands outside them.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
@@ -42,20 +43,27 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
     r"|newsletter|notices?|pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
-#: The most frequent function words of English, German, French and Spanish.
+#: The most frequent function words of languages that use them in every sentence: English, German, French, Spanish,
+#: Italian, Portuguese, Dutch, the Scandinavian languages, Romanian and Greek.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has have in is it not of on or that the this to was were which with "
     "auf aus das dem den der des die ein eine im ist mit nicht sich sie und von werden wird zu "
     "au aux avec ce dans de des du elle en est et il la le les ne par pas pour que qui se sur un une "
-    "como con del el es lo los las más no para pero por su una y".split()
+    "como con del el es lo los las más no para pero por su una y "
+    "al alla anche che da dal della delle di gli ha i il nel nella per più si sono "
+    "ao as com da do dos e em foi mais na não o os ou pela pelo que são se um uma "
+    "aan dat de een er het met niet om op te van voor wordt zijn "
+    "att av den det ett för från har i inte med og och på som til till är er af ikke "
+    "ale care cu din în la mai nu pe pentru sau și un unei "
+    "από για η και με να οι που σε στη στην στο τα την της το του των".split()
 )
+#: Characters that say as much as three letters: Chinese, Japanese and Korean ones.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 #: A tag that the end of the page cuts off.
 UNFINISHED_TAG = re.compile(r"</?[a-zA-Z][^>]*")
 LONG_BLOCK = 70
 STOP_WORD_SHARE = 0.2
 LINK_SHARE = 0.5
-
-
 #: What speaks for main text, in rising order: running text, a headline or marked article around it, the page's main element.
 RUNNING, HEADED, MAIN = 1, 2, 4
 
@@ -87,14 +95,17 @@ class Block:
     linked: int = 0
 
     def settle(self) -> None:
-        """First pass: join the text and decide by links, length and stop words what the markup left open."""
+        """Join the text; blocks made of links are boilerplate."""
         self.text = " ".join("".join(self.parts).split())
         if self.content is not False and self.linked > LINK_SHARE * len("".join(self.parts)):
             self.content = False
-        elif self.content is None and len(self.text) >= LONG_BLOCK:
-            words = self.text.lower().split()
-            if sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words):
-                self.content = True
+
+    def is_long(self) -> bool:
+        return len(self.text) >= LONG_BLOCK or not self.text.isascii() and len(self.text) + 2 * len(DENSE.findall(self.text)) >= LONG_BLOCK
+
+    def has_stop_words(self) -> bool:
+        words = self.text.lower().split()
+        return sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words)
 
 
 @dataclass(frozen=True)
@@ -191,6 +202,19 @@ class BlockReader(HTMLParser):
             self.blocks[-1].linked += len(data)
 
 
+def find_running_text(blocks: list[Block]) -> None:
+    """Long blocks that the markup left open are content if they have stop words, or if most of the text beside them has none."""
+    beside = defaultdict(list)
+    for block in blocks:
+        if block.content is None and block.is_long():
+            beside[block.wrapper].append((block, block.has_stop_words()))
+    for judged in beside.values():
+        known = 2 * sum(len(b.text) for b, natural in judged if natural) >= sum(len(b.text) for b, _ in judged)
+        for block, natural in judged:
+            if natural or not known:
+                block.content = True
+
+
 def lift_wrappers(blocks: list[Block], wrappers: list[Wrapper]) -> None:
     """Settle which wrappers hold the page's main text; blocks in the others become boilerplate.
 
@@ -227,17 +251,18 @@ def lift_wrappers(blocks: list[Block], wrappers: list[Wrapper]) -> None:
 def inherit(blocks: list[Block]) -> None:
     """Second pass: open blocks take the label of the nearest decided block; content wins between two equally near.
 
-    Without any decided block the page has nothing but short text, which is then its content.
+    Without any content block the page has nothing but short text, which is then its content.
     """
     far = len(blocks)
     decided = [k for k, b in enumerate(blocks) if b.content is not None]
     labels = {k: blocks[k].content for k in decided}
     after = iter([*decided, None])
     before, ahead = None, next(after)
+    any_content = any(labels.values())
     for k, block in enumerate(blocks):
         if k == ahead:
             before, ahead = k, next(after)
-        elif decided:
+        elif any_content:
             behind_by, ahead_by = (far if before is None else k - before), (far if ahead is None else ahead - k)
             block.content = (behind_by <= ahead_by and labels.get(before)) or (ahead_by <= behind_by and labels.get(ahead)) or False
         else:
@@ -253,6 +278,7 @@ def main_text(html: str) -> str:
     for block in reader.blocks:
         block.settle()
     blocks = [b for b in reader.blocks if b.text]
+    find_running_text(blocks)
     lift_wrappers(blocks, reader.wrappers)
     inherit(blocks)
     return "\n\n".join(b.text for b in blocks if b.content)
