@@ -45,6 +45,13 @@ def test_languages_without_stop_words(prose):
     assert main_text(page) == "\n\n".join([prose] * 3)
 
 
+def test_linked_text_of_the_article_stays():
+    sources = "".join(f"<li><a href=/{k}>{k}</a>" for k in ("Atlas", "Almanac", "Gazette"))
+    article = f"<h1><a href=/1>Title</a></h1><ul><li><a>Home</a><li><a>News</a><li><a>Shop</a></ul><p>{PROSE}</p><p><a href=/2>{PROSE}</a> See it.</p><p><a>More</a></p>"
+    page = f"<article>{article}<h2>Sources</h2><ul>{sources}</ul></article>"
+    assert main_text(page).split("\n\n") == ["Title", PROSE, f"{PROSE} See it.", "More", "Sources", "Atlas", "Almanac", "Gazette"]
+
+
 def test_word_lists_beside_running_text_are_dropped():
     words = "Lamps Chairs Tables Shelves Carpets Curtains Mirrors Cushions Blankets Candles"
     assert main_text(f"<p>{PROSE} {PROSE}</p><p>By me</p><div>{words}</div><footer>f</footer>") == f"{PROSE} {PROSE}\n\nBy me"

@@ -1,12 +1,12 @@
 """Main text of web pages by two passes over their blocks.
 
 A page is cut into blocks at its block-level tags.  The first pass decides the
-clear cases: blocks in menus, footers, forms, adverts and the like, and blocks
-made of links, are boilerplate; blocks inside the marked article, and long
-blocks with a natural share of stop words, are content.  Where the known stop
-words do not fit the page's language, length alone decides.  Short or unusual
-blocks stay open, and the second pass gives them the label of the nearest decided
-block.
+clear cases.  Blocks in menus, footers, adverts and the like are boilerplate, as
+are blocks made of links; inside the marked article only runs of short links
+are.  Other blocks of the article are content, and so are long blocks with a
+natural share of stop words.  Where the known stop words do not fit the page's
+language, length alone decides.  Short or unusual blocks stay open, and the
+second pass gives them the label of the nearest decided block.
 
 Forms and elements with the names of page furniture may also wrap the whole
 page.  They are boilerplate only while better main text stands outside them.
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
 from html.parser import HTMLParser
-from itertools import count
+from itertools import count, groupby
 
 import pandas as pd
 from pyspark.sql import Column
@@ -64,6 +64,9 @@ UNFINISHED_TAG = re.compile(r"</?[a-zA-Z][^>]*")
 LONG_BLOCK = 70
 STOP_WORD_SHARE = 0.2
 LINK_SHARE = 0.5
+#: A menu inside the article is a run of at least so many links, none of them longer than a label.
+SHORTEST_MENU = 3
+LONGEST_LABEL = 30
 #: What speaks for main text, in rising order: running text, a headline or marked article around it, the page's main element.
 RUNNING, HEADED, MAIN = 1, 2, 4
 
@@ -90,15 +93,17 @@ class Block:
     content: bool | None  # as the markup decides it
     wrapper: Wrapper
     signs: int = 0
-    heading: bool = False
+    heading: int = 0  # its level
+    label: bool = False  # a short link in the article, as menus have them
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
     def settle(self) -> None:
-        """Join the text; blocks made of links are boilerplate."""
+        """Join the text; blocks made of links are boilerplate, except in the article."""
         self.text = " ".join("".join(self.parts).split())
         if self.content is not False and self.linked > LINK_SHARE * len("".join(self.parts)):
-            self.content = False
+            self.label = bool(self.content) and not self.heading and len(self.text) <= LONGEST_LABEL
+            self.content = self.content or False
 
     def is_long(self) -> bool:
         return len(self.text) >= LONG_BLOCK or not self.text.isascii() and len(self.text) + 2 * len(DENSE.findall(self.text)) >= LONG_BLOCK
@@ -134,7 +139,7 @@ class BlockReader(HTMLParser):
     def start_block(self) -> None:
         at, tag = self.place(), self.open[-1][0] if self.open else ""
         content = False if at.boilerplate else True if at.signs else None
-        self.blocks.append(Block(content, at.wrapper, at.signs | (HEADED if tag == "h1" else 0), tag in HEADINGS))
+        self.blocks.append(Block(content, at.wrapper, at.signs | (HEADED if tag == "h1" else 0), int(tag[1]) if tag in HEADINGS else 0))
 
     def end_head(self) -> None:
         """A page may leave out the end of its head."""
@@ -202,6 +207,18 @@ class BlockReader(HTMLParser):
             self.blocks[-1].linked += len(data)
 
 
+def drop_menus(blocks: list[Block]) -> None:
+    """Runs of short links in the article are menus, unless a subheading or a colon introduces them as a list of the article's own."""
+    before = None
+    for label, run in groupby(blocks, lambda b: b.label):
+        run = list(run)
+        introduced = before and (before.heading > 1 or before.text.endswith((":", "：")))
+        if label and len(run) >= SHORTEST_MENU and not introduced:
+            for block in run:
+                block.content = False
+        before = run[-1]
+
+
 def find_running_text(blocks: list[Block]) -> None:
     """Long blocks that the markup left open are content if they have stop words, or if most of the text beside them has none."""
     beside = defaultdict(list)
@@ -278,6 +295,7 @@ def main_text(html: str) -> str:
     for block in reader.blocks:
         block.settle()
     blocks = [b for b in reader.blocks if b.text]
+    drop_menus(blocks)
     find_running_text(blocks)
     lift_wrappers(blocks, reader.wrappers)
     inherit(blocks)
