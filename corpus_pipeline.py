@@ -3,12 +3,13 @@
 Each stage takes the documents that its predecessor kept, as read back from a
 Parquet table, and returns those that it keeps; the last one returns the place
 of every piece of text in the training sequences.  A table may be split into
-other partitions each time it is read, so a stage that reads its input more than
-once stores the rows' numbers with them first.
+other partitions each time it is read, so stages tell rows apart by their places
+in the table's files.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,19 +22,25 @@ from tidewater.session import new_work_dir
 from tidewater.sources.tables import read_table
 
 
-def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(id, doc): every row with an identifier of its own, written to the work folder so that all later reads agree.
+def with_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(id, doc): every row with an identifier of its own, the same whenever and however the table is read.
 
-    The identifier tells rows apart even where ``doc_id`` repeats; rows sort by ``doc_id`` first.
+    The identifier tells rows apart even where ``doc_id`` repeats; rows sort by
+    ``doc_id`` first.  Documents that are not read from Parquet files are stored
+    in the work folder.
     """
-    path = new_work_dir(spark, "numbered")
-    row_id = F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
-    docs.select(row_id.alias("id"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")).write.parquet(path)
-    return spark.read.parquet(path)
+    try:
+        docs.select("_metadata.row_index").schema
+    except AnalysisException:
+        path = new_work_dir(spark, "documents")
+        docs.write.parquet(path)
+        docs = spark.read.parquet(path)
+    row_id = F.struct("doc_id", "_metadata.file_path", "_metadata.row_index")
+    return docs.select(row_id.alias("id"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
 
 
 def drop_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of the numbered ``rows`` whose identifier is not in ``dropped.id``."""
+    """The documents of ``rows`` whose identifier is not in ``dropped.id``."""
     return rows.join(dropped, "id", "left_anti").select("doc.*")
 
 
@@ -47,14 +54,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with the same text but for white space."""
-    rows = numbered(spark, docs)
+    rows = with_ids(spark, docs)
     found = exact_duplicates(rows.select("id", "doc.text"), id_col="id")
     return drop_rows(rows, found.where("id != keep_id").select("id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles agree to 80 % or more."""
-    rows = numbered(spark, docs)
+    rows = with_ids(spark, docs)
     found = near_duplicates(rows.select("id", "doc.text"), id_col="id")
     return drop_rows(rows, found.where("id != component_id").select("id"))
 

@@ -23,3 +23,8 @@ def test_copies_go_when_the_table_is_split_anew(spark, tmp_path, stage):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", default)
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_documents_that_are_not_in_files(spark):
+    docs = spark.createDataFrame([(1, "one text"), (1, "one  text"), (None, "other"), (None, "other")], "doc_id long, text string")
+    assert sorted(r.text for r in corpus_pipeline.drop_copies(spark, docs, "").collect()) == ["one  text", "other"]
