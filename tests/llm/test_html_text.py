@@ -52,6 +52,15 @@ def test_linked_text_of_the_article_stays():
     assert main_text(page).split("\n\n") == ["Title", PROSE, f"{PROSE} See it.", "More", "Sources", "Atlas", "Almanac", "Gazette"]
 
 
+@pytest.mark.parametrize("name", ["social", "related", "share", "notice", "comments", "social-history", "share-prices", "related_work", "notice-period"])
+def test_names_made_from_titles_remove_nothing(name):
+    parts = [f"<section id={name}><h2 id={name} class={name}>Title</h2><p id={name} class={name}>{PROSE}</p></section>", f"<div id={name}>{PROSE} More.</div>"]
+    expected = f"Start\n\nTitle\n\n{PROSE}\n\n{PROSE} More."
+    assert main_text(f"<nav>Menu</nav><article><h1>Start</h1>{''.join(parts)}<div class='share-buttons'>{PROSE}</div></article>") == expected
+    assert main_text(f"<nav>Menu</nav><main><h1>Start</h1>{''.join(parts)}<ul class='ad ad-300x250'>{PROSE}</ul></main>") == expected
+    assert main_text(f"<div><h1>Start</h1>{parts[0]}</div><footer>f</footer>") == f"Start\n\nTitle\n\n{PROSE}"
+
+
 def test_word_lists_beside_running_text_are_dropped():
     words = "Lamps Chairs Tables Shelves Carpets Curtains Mirrors Cushions Blankets Candles"
     assert main_text(f"<p>{PROSE} {PROSE}</p><p>By me</p><div>{words}</div><footer>f</footer>") == f"{PROSE} {PROSE}\n\nBy me"

@@ -21,8 +21,8 @@ def test_ids_equal_those_of_the_tokenizers_library(tokenizer_path):
     reference = Tokenizer.from_file(tokenizer_path)
     with open(tokenizer_path, encoding="utf-8") as f:
         described = f.read()
-    for text in ["", " ", "a  b", " \n a\t\n\n b ", "I'm it's 'll", "日本語 x y", "é ½ ²x", "<|endoftext|>", "a  <|endoftext|>  b<|endoftext|>\n<|endoftext", "a\x1cb c", "\U0001f600" * 9, "x" * 5000]:
-        assert np.frombuffer(text_ids(text, described), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
+    for text in ["", " ", "a  b", " \n a\t\n\n b ", "I'm it's 'll", "日本語 x y", "é ½ ²x", "<|endoftext|>", "a  <|endoftext|>  b<|endoftext|>\n<|endoftext", "a\x1cb c", "\U0001f600" * 9, "x" * 5000, *(f"a{blank * 1_000_000}b" for blank in " \n\t")]:
+        assert np.frombuffer(text_ids(text, described), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text[:99])
 
 
 def test_pieces_join_to_the_whole_text(spark, tokenizer_path):

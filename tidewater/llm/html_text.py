@@ -18,6 +18,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from heapq import heappop, heappush
 from html.parser import HTMLParser
 from itertools import count, groupby
@@ -38,10 +39,15 @@ BOILERPLATE_TAGS = frozenset("aside button dialog footer head iframe menu nav no
 #: Tags that stand in a page's head; any other one ends a head left open.
 HEAD_TAGS = frozenset("head noscript script style template title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Words in the class, id or role of page furniture, unless they tell that a layout has or lacks it.
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])"
+#: Words that name page furniture in a class, id or role.
+FURNITURE = frozenset(
+    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer masthead menu modal nav "
+    "navbar navigation newsletter notice notices pagination popup promo promoted related replies share sharing sidebar signup social sponsored subscribe toolbar widget".split()
+)
+#: Words that only say what kind of box it is; any other word, as in "social-history" or "has-sidebar", makes the name one of the page's own.
+BOXES = frozenset(
+    "area articles bar bottom box button buttons container form group icons inner item items left links list main panel posts primary right row secondary section "
+    "site slot stories thread top unit wrap wrapper".split()
 )
 #: The most frequent function words of languages that use them in every sentence: English, German, French, Spanish,
 #: Italian, Portuguese, Dutch, the Scandinavian languages, Romanian and Greek.
@@ -84,6 +90,16 @@ class Wrapper:
     lifted: bool = False
 
 
+@lru_cache(maxsize=10_000)
+def names_furniture(names: str) -> bool:
+    """Whether one of the names, divided by blanks, consists of the words for page furniture."""
+    for name in names.lower().split():
+        words = set(re.split(r"[\d_-]+", name)) - {"", "x"}
+        if words <= FURNITURE | BOXES and words & FURNITURE:
+            return True
+    return False
+
+
 def strength(signs: int) -> int:
     return signs.bit_length() if signs & RUNNING else 0
 
@@ -172,8 +188,9 @@ class BlockReader(HTMLParser):
             return at
         if tag in BOILERPLATE_TAGS or tag == "header" and not at.signs:
             return Place(True, at.wrapper, at.signs)
-        names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-        if tag == "form" or names and BOILERPLATE_NAMES.search(names):
+        # Headings and paragraphs, sections and whatever stands in the article often have identifiers made from their titles.
+        judged = () if tag == "p" or tag in HEADINGS else ("class", "role") if at.signs or tag == "section" else ("class", "role", "id")
+        if tag == "form" or any(v and k in judged and names_furniture(v) for k, v in attrs):
             self.wrappers.append(Wrapper(at.wrapper, tag == "form"))
             return Place(False, self.wrappers[-1], at.signs)
         return at

@@ -9,7 +9,7 @@ and then scores whole texts, window by window, inside Spark tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.evaluation import with_computed
 from tidewater.llm.samples import spread_sample
 
 UNDETERMINED = "und"
@@ -172,22 +173,37 @@ def fit(windows: list[bytes], labels: list[str], width: int = 6, steps: int = 30
     return model
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = 6000) -> LanguageModel | None:
-    """Fit the network on one window from each of at most ``sample`` labelled texts.
+def train(
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = 6000, excerpts: int = 3
+) -> LanguageModel | None:
+    """Fit the network on windows from at most ``sample`` labelled texts.
 
-    The window starts at a place drawn from the identifier's hash, so all parts
-    of long texts are represented.  Rows with a null label or without a letter
-    are left out; with no row left there is nothing to learn and the result is None.
+    Up to ``excerpts`` windows of each text start at places drawn from the
+    identifier's hash, so all parts of long texts are represented; a text that
+    fits into one window gives only that.  Rows with a null label or without a
+    letter are left out; with no row left there is nothing to learn and the
+    result is None.
     """
     places = F.greatest(F.length("text") - WINDOW // 2, F.lit(1))
-    start = F.pmod(F.xxhash64(F.lit("start"), F.col("id").cast("string")), places).cast("int") + 1
-    windows = (
+    texts = (
         labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
         .where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-        .select("id", "lang", F.substr("text", start, F.lit(WINDOW)).alias("text"))
+        .select(
+            "id",
+            "lang",
+            F.array_distinct(
+                F.array(*(F.substr("text", F.pmod(F.xxhash64(F.lit(f"start {k}"), F.col("id").cast("string")), places).cast("int") + 1, F.lit(WINDOW)) for k in range(excerpts)))
+            ).alias("windows"),
+        )
     )
-    found = spread_sample(windows, "id", sample, labelled.select(lang_col).dropna().count()).toPandas()
-    return fit([t.encode() for t in found["text"]], list(found["lang"])) if len(found) else None
+    found = spread_sample(texts, "id", sample, labelled.select(lang_col).dropna().count()).toPandas()
+    windows = [(whole_characters(w.encode()), lang) for texts, lang in zip(found["windows"], found["lang"]) for w in texts]
+    return fit(*map(list, zip(*windows))) if windows else None
+
+
+def whole_characters(text: bytes) -> bytes:
+    """The first characters of a UTF-8 text that fit into a window."""
+    return text[:WINDOW].decode(errors="ignore").encode()
 
 
 def has_letter(text: Column) -> Column:
@@ -213,3 +229,21 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
             yield pd.DataFrame({"lang": lang, "score": score})
 
     return likeliest(F.when(has_letter(text), text))
+
+
+def in_languages(
+    docs: DataFrame, model: LanguageModel | None, languages: Collection[str] | None = None, least: float = 0.5, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of ``languages``, by default in any that the model knows.
+
+    A text is in a language when the network gives that language at least
+    ``least`` of the probability, so texts that are a mixture, noise or without
+    a letter go.  All columns are kept, and a null ``lang_col`` is filled in.
+    Without a model there is no telling, and only texts without a letter go.
+    """
+    if model is None:
+        return docs.where(has_letter(docs[text_col]))
+    found = with_computed(docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc")), "found", language_of(F.col("doc")[text_col], model))
+    wanted = found.where(F.col("found.lang").isin(*(languages or model.languages)) & (F.col("found.score") >= least))
+    filled = F.coalesce(F.col("doc")[lang_col], F.col("found.lang"))
+    return wanted.select(*(filled.alias(c) if c == lang_col else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How byte-level vocabularies cut a text before merging: contractions, then letters, digits or signs with the space before them.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,9 +35,19 @@ def encoding(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=CUTS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def patient_tokenizer(tokenizer: str) -> Tokenizer:
+    """The same vocabulary in a slower library, which takes white space of any length."""
+    return Tokenizer.from_str(tokenizer)
+
+
 def text_ids(text: str, tokenizer: str) -> bytes:
     """Ids of the whole text as little-endian 32-bit numbers; where the text spells an added token, that token's id stands."""
-    return np.array(encoding(tokenizer).encode(text, allowed_special="all", disallowed_special=()), "<u4").tobytes()
+    try:
+        ids = encoding(tokenizer).encode(text, allowed_special="all", disallowed_special=())
+    except ValueError:  # hundreds of thousands of blanks in a row exceed the stack of its pattern matcher
+        ids = patient_tokenizer(tokenizer).encode(text, add_special_tokens=False).ids
+    return np.array(ids, "<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
