@@ -45,11 +45,8 @@ def drop_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without any letter."""
-    model = language.train(docs)
-    if model is None:  # no document names its language
-        return docs.where(language.has_letter(docs["text"]))
-    return docs.where(language.language_of(docs["text"], model)["lang"] != language.UNDETERMINED)
+    """Keep documents that are mostly in one of the corpus's languages, and name the language where it is missing."""
+    return language.in_languages(docs, language.train(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
