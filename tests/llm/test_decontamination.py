@@ -49,12 +49,16 @@ def test_matches_a_plain_search(spark):
     assert sorted((r.doc_id, r.text) for r in clean.where("text is not null").collect()) == [(4, ""), (5, "ärger über"), (7, "clean text"), (7, "clean text"), (8, docs[-3][1])]
 
 
-def test_large_benchmarks_are_not_broadcast(spark, monkeypatch):
-    items, docs = [(1, "one two three four five"), (2, "six")], [(1, "one two three four"), (2, "six one two"), (3, "clean")]
-    monkeypatch.setattr(decontamination, "BROADCAST_ANCHORS", 0)
-    monkeypatch.setattr(decontamination, "BROADCAST_PASSAGES", 0)
+def test_crowded_anchor_filter_without_broadcast(spark, monkeypatch):
+    items, docs = [(1, "one two three four five"), (2, "six")], [(1, "one two three four"), (2, "six one two"), (3, "clean"), (4, "seven eight nine ten " * 9)]
+    monkeypatch.setattr(decontamination, "ANCHOR_BITS", 2)
     df, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    assert found(df, bench, 3) == expected(docs, items, 3)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert found(df, bench, 3) == expected(docs, items, 3)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_empty_tables(spark):

@@ -1,10 +1,11 @@
 """Benchmark passages in training text, found with DataFrame expressions only.
 
 A benchmark item's passages are all of its runs of ``window`` words, or the
-whole item where it is shorter.  They form a hash set that is broadcast to the
-tasks reading the corpus.  To look up few windows, each passage has an anchor,
-its longest word: a text is split into words once, the places of anchors are
-picked out, and only the windows around them are compared word for word.
+whole item where it is shorter.  They form a hash set that Spark broadcasts to
+the tasks reading the corpus, unless it is too large for that.  To look up few
+windows, each passage has an anchor, its longest word: a text is split into
+words once, the places of anchors are picked out by a bitmap of fixed size, and
+only the windows around them are compared word for word.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from tidewater.session import checkpoint_root
 WINDOW = 13
 #: ASCII characters that separate words: all but letters and digits.
 SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
-#: Benchmarks up to this size are broadcast (about 150 bytes a passage, 30 an anchor); larger ones are joined by a shuffle.
-BROADCAST_PASSAGES = 1_000_000
-BROADCAST_ANCHORS = 100_000
+#: Bits of the anchor filter: a word whose bit is set may be an anchor (2 MB; a million anchors let 6 % of other words pass).
+ANCHOR_BITS = 1 << 24
 
 
 def text_words(text: Column) -> Column:
@@ -50,6 +50,19 @@ def passages(items: DataFrame, window: int = WINDOW, id_col: str = "item_id", te
     )
 
 
+def anchor_bit(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(ANCHOR_BITS))
+
+
+def anchor_filter(known: DataFrame) -> Column:
+    """The bitmap of all anchors as a constant array of 64-bit numbers."""
+    words = [0] * -(-ANCHOR_BITS // 64)
+    places = known.select(anchor_bit(F.col("anchor")).alias("bit")).distinct()
+    for at, bits in places.groupBy(F.expr("CAST(bit DIV 64 AS INT)")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))")).collect():
+        words[at] = bits
+    return F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
+
+
 def covered_words(hits: Column) -> Column:
     """Number of words inside any of the (at, length) runs."""
     start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
@@ -73,25 +86,27 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     """
     checkpoint_root(docs.sparkSession)
     known = passages(items, window).persist()
-    anchors = [r.anchor for r in known.select("anchor").distinct().limit(BROADCAST_ANCHORS + 1).collect()]
+    anchors = anchor_filter(known)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = with_computed(texts.select("id", text_key(F.col("text")).alias("text_key"), "text"), "words", text_words(F.col("text")))
     places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1)).otherwise(F.array().cast("array<int>"))
-    if len(anchors) <= BROADCAST_ANCHORS:
-        places = F.filter(places, lambda at: F.get("words", at).isin(anchors))
+
+    def may_be_anchor(at: Column) -> Column:
+        bit = anchor_bit(F.get("words", at))
+        return F.getbit(F.get(anchors, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1
 
     def around(at: Column) -> Column:
         first = F.greatest(at - (window - 1), F.lit(0))
         return F.struct(at.alias("at"), F.get("words", at).alias("anchor"), first.alias("first"), F.slice("words", first + 1, F.lit(2 * window - 1)).alias("around"))
 
-    read = texts.select("id", "text_key", F.size("words").cast("long").alias("n_words"), F.transform(places, around).alias("places"), F.spark_partition_id().alias("run"))
+    read = texts.select("id", "text_key", F.size("words").cast("long").alias("n_words"), F.transform(F.filter(places, may_be_anchor), around).alias("places"), F.spark_partition_id().alias("run"))
     read = read.checkpoint()
 
     start = F.col("at") - F.col("offset")
     window_text = F.array_join(F.slice("around", F.greatest(start - F.col("first") + 1, F.lit(1)), F.col("length")), " ")
     looked_up = read.select("text_key", "run", F.explode("places").alias("place")).select("text_key", "run", "place.*")
-    found = looked_up.join(F.broadcast(known) if known.count() <= BROADCAST_PASSAGES else known, "anchor").where((start >= 0) & (window_text == F.col("passage")))
+    found = looked_up.join(known, "anchor").where((start >= 0) & (window_text == F.col("passage")))
     # Copies of a text are counted for each run of the corpus, so that a text with very many copies is spread over tasks.
     spans = found.groupBy("text_key", "run").agg(
         F.collect_set(F.struct(start.alias("at"), "length")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
