@@ -1,0 +1,41 @@
+"""Running totals in the order of a key's rows, without taking a whole key into one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidewater.session import checkpoint_root
+
+
+def in_runs(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` sorted into partitions by ``order`` and stored, with column ``run``, the partition's number.
+
+    Runs follow each other in order, and a key with very many rows is spread over several of them.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.repartitionByRange(*order).withColumn("run", F.spark_partition_id()).checkpoint()
+
+
+def with_totals_before(rows: DataFrame, key: str, order: list[str], **amounts: Column) -> DataFrame:
+    """``rows`` of ``in_runs`` with a column for each amount: its total over the key's earlier rows.
+
+    ``<name>_in_all`` is the total over all rows of the key.  Keys must not be null.
+    """
+    whole, earlier = Window.partitionBy(key), Window.partitionBy(key).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = rows.groupBy(key, "run").agg(*(F.sum(c).alias(n) for n, c in amounts.items()))
+    runs = runs.select(
+        key,
+        "run",
+        *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_{n}") for n in amounts),
+        *(F.sum(n).over(whole).alias(f"{n}_in_all") for n in amounts),
+    )
+    above = Window.partitionBy(key, "run").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = rows.withColumns({n: F.coalesce(F.sum(c).over(above), F.lit(0)) for n, c in amounts.items()})
+    return inside.join(runs, [key, "run"]).withColumns({n: F.col(n) + F.col(f"_{n}") for n in amounts}).drop(*(f"_{n}" for n in amounts))
+
+
+def looked_up(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """``rows`` left-joined to ``table``, which has each ``key`` once; rows that share a key are met run by run."""
+    asked = rows.select(key, "run").where(F.col(key).isNotNull()).distinct()
+    return rows.join(asked.join(table, key), [key, "run"], "left")
