@@ -20,8 +20,12 @@ from tidewater.llm.packing import packed
 from tidewater.llm.samples import id_bucket
 from tidewater.llm.sharding import sharded
 from tidewater.llm.tokens import token_pieces
+from tidewater.llm.url_rules import RULE_SCHEMA, judged
 from tidewater.sources.tables import read_table
 
+#: Pages to crawl and to leave out: verdict, host and beginning of the path.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; a quarter of the documents, chosen by identifier, is held out from training."""
@@ -119,3 +123,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, data_dir, "pages")
     return pages.select("page_id", "url", main_text_of(F.col("html")).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl's URL rules allow each web page; pages that no rule fits are allowed."""
+    return judged(read_table(spark, data_dir, "pages"), spark.createDataFrame(URL_RULES, RULE_SCHEMA)).withColumnRenamed("id", "page_id")
