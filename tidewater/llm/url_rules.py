@@ -76,7 +76,8 @@ def judged(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", id_col:
     url = F.col(url_col)
     rows = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
     rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rules = _usable(rules)
+    rules = _usable(rules).persist()
+    rules.count()  # now Spark knows their size, and sends few rules to the URLs instead of gathering the URLs by host
 
     asked = rows.select("row", "path", F.explode(parent_keys(F.col("host"))).alias("site")).join(rules.select("site").distinct(), "site", "left_semi")
     sweeps = int(spark.conf.get("spark.sql.shuffle.partitions"))
