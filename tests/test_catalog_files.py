@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import os
+import subprocess
+import sys
 
 from conftest import duck, rows_of, same_rows
 from pyspark.sql import functions as F
@@ -28,6 +30,9 @@ from tidewater.sources.lines import apart
 from tidewater.sources.readers import read_numbered_lines
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def test_kv_parsing_rules(spark):
     lines = spark.createDataFrame(
         [(l,) for l in ["5\x01val_5", " 12\x01x", "12.5\x01y", "abc\x01z", "99999999999\x01w", "-3\x01", "7", "8\x01a\x01b"]],
@@ -156,6 +161,34 @@ def test_cli_ingest_rerun_replaces(spark, sf_dir, tmp_path):
     assert first + spark.table("cli_logs.search_log_rejects").count() == total
 
 
+def test_ingests_run_again_in_another_process(sf_dir, tmp_path):
+    """A new process starts with an empty catalog and finds the files of the earlier one."""
+    script = """
+import sys
+from pyspark.sql import SparkSession
+from tidewater.cli import main
+from tidewater.session import build_session
+spark = build_session("local[4]")
+for job, source, table in [("search-log-ingest", "query_log", "search_log"), ("auction-bids-ingest", "auction_bids", "bids"), ("incident-ingest", "incident_files", "incidents")]:
+    main([job, "--input", f"{sys.argv[1]}/{source}.parquet", "--output", sys.argv[2]])
+    print("rows", spark.table(f"ingest.{table}").count())
+"""
+    small = sf_dir.replace("sf0.01", "sf0.001")
+    runs = [subprocess.run([sys.executable, "-c", script, small, str(tmp_path / "out")], capture_output=True, text=True, cwd=ROOT, check=True).stdout for _ in range(2)]
+    found = [[line for line in out.splitlines() if line.startswith("rows")] for out in runs]
+    assert len(found[0]) == 3 and found[0] == found[1]
+
+
+def test_catalog_rebuild_matches_sql(spark, sf_dir, tmp_path):
+    tables = ["query_log", "auction_bids", "incident_files", "risk_ratings", "kv_lines"]
+    for _ in range(2):
+        assert same_rows(rows_of(cj.catalog_rebuild(spark, sf_dir)), duck(cj.CATALOG_REBUILD_SQL, sf_dir, tables))
+    assert dict(spark.table("datasets.auctions").dtypes)["bid"] == "float" and {"path", "line_no"} < set(spark.table("dataset_rejects.search_log").columns)
+    for table in tables:
+        spark.read.parquet(f"{sf_dir}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert sorted(tuple(r) for r in cj.catalog_rebuild(spark, str(tmp_path)).collect()) == [(t, 0, 0) for t in ("auctions", "bankruptcy", "incidents", "search_log", "src")]
+
+
 def test_load_text_files_appends(spark, tmp_path):
     folder = tmp_path / "kv"
     folder.mkdir()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +12,9 @@ from tidewater.operators.aggregates import distinct_count, top_values
 from tidewater.operators.relational import format_rows, preview, row_count, sql_over_views
 from tidewater.session import new_work_dir
 from tidewater.sources.messages import _kafka_target, publish_messages, read_topic
+from tidewater.operators.catalog import create_table, load_text_into_table
+from tidewater.session import new_database
+from tidewater.sources.ratings import encode_ratings, known_class
 from tidewater.sources.readers import read_csv, read_delimited, read_labeled_points, read_numeric_points
 from tidewater.streaming.micro_batch import batch_word_counts
 from tidewater.streaming.sinks import console_sink, partition_sink, run_checkpointed
@@ -36,6 +40,20 @@ def test_delimited_reader_and_sql_view(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == [("u1", 2), ("u2", 1)]
 
 
+@pytest.mark.parametrize("sep", ["|", ".", "||"])
+def test_separators_are_taken_literally(spark, tmp_path, sep):
+    (tmp_path / "rows.txt").write_text(f"7{sep}ab\n8{sep}\n")
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("name", T.StringType())])
+    rows, bad = read_delimited(spark, str(tmp_path), schema, sep)
+    assert sorted(map(tuple, rows.collect())) == [(7, "ab"), (8, "")] and bad.count() == 0
+    table = f"{new_database(spark, 'separators')}.t"
+    create_table(spark, table, "n INT, name STRING")
+    load_text_into_table(spark, str(tmp_path), table, sep)
+    assert sorted(map(tuple, spark.table(table).collect())) == [(7, "ab"), (8, "")]
+    ratings = spark.createDataFrame([("a", 0, sep.join("PANPANB"))], "path string, line_no long, line string")
+    assert encode_ratings(ratings, sep)[0].first().features == [3.0, 2.0, 1.0] * 2 and known_class(ratings, sep).count() == 1
+
+
 def test_csv_reader_top_values(spark, tmp_path):
     f = tmp_path / "inc.csv"
     f.write_text('Category,Resolution\nTHEFT,NONE\nTHEFT,"ARREST, BOOKED"\nFRAUD,NONE\nARSON,\n')

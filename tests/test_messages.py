@@ -20,7 +20,7 @@ from tidewater.sources.messages import parse_click_messages, table_stream
 def test_a_value_is_one_json_object_and_nothing_else(spark):
     # Made-up message values for the test.
     good = '{"uid":"a","click_count":1,"event_time":"0001793664014286"}'
-    bad = [good + " junk", good + good, good + "}", good + "," + good, good + ",1", good + "],[1", "[" + good + "]", '"a"', "1", "null", None]
+    bad = [good + " junk", good + good, good + "}", good + "," + good, good + ",1", good + "],[1", good + ",1]", good + ',"e":1}', "[" + good + "]", '"a"', "1", "null", None]
     rows = [("t", 0, k, None, v, None) for k, v in enumerate([good, f"  {good}\n", *bad])]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, timestamp timestamp")
     events, rejects = parse_click_messages(df)

@@ -7,8 +7,7 @@
     python -m tidewater.cli click-ingest --input FOLDER --output FOLDER --work FOLDER
 
 Batch ingests read a line table (Parquet ``path, line_no, line``) and write
-managed tables into a database stored at ``--output``; a rerun replaces the
-tables.  Stream ingests read a folder as files arrive and append valid rows and
+tables of a database stored at ``--output``; a rerun replaces them.  Stream ingests read a folder as files arrive and append valid rows and
 rejects, told apart by column ``valid``, to one table under ``--output``,
 resuming from ``--work`` on restart.
 """
@@ -24,6 +23,7 @@ from tidewater.plans.clicks import ingest_click_stream
 from tidewater.plans.search_log import ingest_search_log, ingest_search_log_files
 from tidewater.session import build_session
 from tidewater.sources.csv_lines import parse_csv_lines
+from tidewater.sources.tables import save_table
 
 
 def _database(spark: SparkSession, name: str, location: str) -> str:
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
         elif args.job == "auction-bids-ingest":
             ingest_bids(lines, f"{db}.bids", f"{db}.bids_rejects")
         else:
-            parse_csv_lines(lines).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.incidents")
+            save_table(parse_csv_lines(lines), f"{db}.incidents")
     elif args.job == "search-log-stream":
         ingest_search_log_files(spark, args.input, f"{args.output}/search_log", args.work)
     else:

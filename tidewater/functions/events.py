@@ -26,11 +26,12 @@ def parse_json_value(value: Column) -> Column:
     """The JSON text ``value`` as a VARIANT, or null when it is not exactly one JSON value.
 
     The parser stops behind the first value and ignores any text after it.
-    Read as the first item of an array that ends in 1, such text either breaks
-    the array or shifts its end.
+    Such text would have to close an array that ends in 1 and also an object
+    that does, which no text can.
     """
     items = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",1]")))
-    alone = (F.try_variant_get(items, "$[1]", "int") == 1) & F.try_variant_get(items, "$[2]", "variant").isNull()
+    member = F.try_parse_json(F.concat(F.lit('{"m":'), value, F.lit(',"e":1}')))
+    alone = (F.try_variant_get(items, "$[1]", "int") == 1) & F.try_variant_get(items, "$[2]", "variant").isNull() & (F.try_variant_get(member, "$.e", "int") == 1)
     return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 
 

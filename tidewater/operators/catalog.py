@@ -7,14 +7,12 @@ them leaves the files in place.  None of this needs Hive support.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.numbers import int32_or_null
-from tidewater.sources.lines import read_lines
+from tidewater.sources.lines import literal, read_lines
 
 
 def create_table(spark: SparkSession, name: str, schema: str, fmt: str = "parquet") -> None:
@@ -35,7 +33,7 @@ def load_text_into_table(spark: SparkSession, path: str, name: str, sep: str = "
     ignored, and every line becomes a row.
     """
     fields = spark.table(name).schema.fields
-    f = F.split(F.col("line"), sep, -1)
+    f = F.split(F.col("line"), literal(sep), -1)
     cols = []
     for i, field in enumerate(fields):
         text = F.when(F.size(f) > i, f.getItem(i))
@@ -67,7 +65,7 @@ def create_external_table(spark: SparkSession, name: str, schema: str, path: str
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name}_lines (value STRING) USING text OPTIONS (lineSep '\\n') LOCATION {_quote(path)}")
     fields = T.StructType.fromDDL(schema).fields
     columns = ", ".join(f"try_cast(get(f, {i}) AS {field.dataType.simpleString()}) AS {field.name}" for i, field in enumerate(fields))
-    split = f"SELECT split(value, {_quote(re.escape(sep))}, -1) AS f FROM {name}_lines"
+    split = f"SELECT split(value, {_quote(literal(sep))}, -1) AS f FROM {name}_lines"
     spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM ({split})")
 
 

@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import dataclass
 
-import numpy as np
-
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import safe_corr
@@ -41,83 +40,22 @@ def fit_linear(df: DataFrame) -> tuple[LinearRegressionModel, float]:
     return model, seconds
 
 
-@dataclass
-class LogisticWeights:
-    """A logistic model without intercept: ``P(y = 1 | x) = 1 / (1 + exp(-w . x))``."""
-
-    coefficients: np.ndarray
-    iterations: int
-
-    def margin(self, features: str = "features"):
-        return sum((F.col(features).getItem(i) * F.lit(float(w)) for i, w in enumerate(self.coefficients)), F.lit(0.0))
-
-    def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
-        """``df`` with ``probability`` of class 1 and ``prediction`` (1 when it exceeds 0.5)."""
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(features)))
-        return df.withColumn("probability", p).withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
-
+def fit_ridge(df: DataFrame, label: str, numbers: list[str], category: str, reg: float) -> PipelineModel:
+    """Least squares on ``numbers`` and one indicator for each value of ``category``, as a pipeline that adds ``prediction``.
 
-def _softplus(z):
-    """``log(1 + exp(z))`` without overflow."""
-    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-
-
-def fit_logistic_newton(df: DataFrame, reg: float = 0.0, max_iter: int = 100, tol: float = 1e-10, weight: str | None = None) -> LogisticWeights:
-    """Newton's method on mean log-loss + ``reg / 2`` x squared weights, no intercept.
-
-    Every iteration is one aggregate over the rows giving the loss, the
-    gradient and the k x k Hessian at the current weights; only those numbers
-    reach the driver, where the k x k system is solved.  A step that does not
-    lower the loss is halved.  Newton steps are invariant to feature scale, so
-    unscaled features with very different magnitudes converge in few passes.
+    The objective is half the mean squared error plus ``reg / 2`` times the
+    squared weights, features unscaled and the intercept free of penalty.  The
+    indicators are sparse; a value unseen in training has none and adds nothing.
     """
-    k = df.select(F.max(F.size("features"))).first()[0] or 0
-    base = df.select(
-        *[F.col("features").getItem(i).alias(f"x{i}") for i in range(k)],
-        F.col("label").cast("double").alias("y"),
-        (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("w"),
-    )
-    x = [F.col(f"x{i}") for i in range(k)]
-
-    def stats(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        m = sum((xi * F.lit(float(b)) for xi, b in zip(x, beta)), F.lit(0.0))
-        scored = base.withColumn("m", m).select(
-            *x,
-            "w",
-            (F.col("w") * F.when(F.col("y") == 1.0, _softplus(-F.col("m"))).otherwise(_softplus(F.col("m")))).alias("wl"),
-            (F.col("w") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))) - F.col("y"))).alias("wd"),
-            (F.col("w") * F.exp(-F.abs(F.col("m"))) / F.pow(F.lit(1.0) + F.exp(-F.abs(F.col("m"))), 2)).alias("wr"),
-        )
-        aggs = [F.sum("w").alias("n"), F.sum("wl").alias("loss")]
-        aggs += [F.sum(F.col("wd") * x[i]).alias(f"g{i}") for i in range(k)]
-        aggs += [F.sum(F.col("wr") * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
-        row = scored.agg(*aggs).first()
-        n = row["n"] or 1.0
-        g = np.array([row[f"g{i}"] for i in range(k)]) / n + reg * beta
-        h = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                h[i, j] = h[j, i] = row[f"h{i}_{j}"] / n
-        h += reg * np.eye(k)
-        return row["loss"] / n + 0.5 * reg * float(beta @ beta), g, h
-
-    beta = np.zeros(k)
-    loss, g, h = stats(beta)
-    it = 0
-    for it in range(1, max_iter + 1):
-        step = np.linalg.lstsq(h, g, rcond=None)[0]
-        t = 1.0
-        while True:
-            cand = beta - t * step
-            c_loss, c_g, c_h = stats(cand)
-            if c_loss <= loss + 1e-15 * abs(loss) or t < 1e-8:
-                break
-            t /= 2
-        converged = abs(loss - c_loss) <= tol * max(1.0, abs(loss)) and np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(cand)))
-        beta, loss, g, h = cand, c_loss, c_g, c_h
-        if converged or np.max(np.abs(g)) < 1e-14:
-            break
-    return LogisticWeights(beta, it)
+    # The solver divides the penalty by the label's standard deviation.
+    spread = df.agg(F.stddev_pop(label)).first()[0] or 0.0
+    stages = [
+        StringIndexer(inputCol=category, outputCol="_index", handleInvalid="keep"),
+        OneHotEncoder(inputCol="_index", outputCol="_indicators", dropLast=True),
+        VectorAssembler(inputCols=[*numbers, "_indicators"], outputCol="_features"),
+        LinearRegression(featuresCol="_features", labelCol=label, regParam=reg * spread, standardization=False, fitIntercept=True, tol=1e-12),
+    ]
+    return Pipeline(stages=stages).fit(df)
 
 
 def check_binary_labels(df: DataFrame) -> None:
@@ -126,46 +64,48 @@ def check_binary_labels(df: DataFrame) -> None:
         raise ValueError(f"labels must be 0 or 1, found {sorted(labels)}")
 
 
-def fit_logistic(df: DataFrame, reg: float = 0.0, max_iter: int = 1000, solver: str = "lbfgs", collapse_duplicates: bool = False):
+def fit_logistic(df: DataFrame, reg: float = 0.0, max_iter: int = 1000) -> LogisticRegressionModel:
     """Binary logistic regression without intercept on unscaled features.
 
-    ``reg`` is Spark's regParam: the objective is the mean log-loss plus
-    ``reg / 2`` times the squared weights.  ``solver='lbfgs'`` runs
-    ``pyspark.ml``'s solver; ``'newton'`` runs ``fit_logistic_newton``.
-
-    With ``collapse_duplicates`` equal rows are first merged into one weighted
-    row by a distributed aggregate, which leaves the objective unchanged, and
-    the merged rows are solved by Newton's method.
+    The objective is the mean log-loss plus ``reg / 2`` times the squared
+    weights.  Without a penalty the scale of the features changes nothing but
+    the speed, so equal rows are merged into one with a weight and features are
+    standardised while fitting.
     """
     check_binary_labels(df)
-    weight = None
-    if collapse_duplicates:
-        df = df.groupBy("features", "label").agg(F.count(F.lit(1)).cast("double").alias("_w"))
-        weight, solver = "_w", "newton"
-    if solver == "newton":
-        data = df.select("features", "label", *([weight] if weight else [])).persist()
-        try:
-            return fit_logistic_newton(data, reg=reg, max_iter=min(max_iter, 200), weight=weight)
-        finally:
-            data.unpersist()
-    lr = LogisticRegression(
-        family="binomial",
-        fitIntercept=False,
-        standardization=False,
-        regParam=reg,
-        elasticNetParam=0.0,
-        maxIter=max_iter,
-        tol=1e-12,
-    )
-    if weight:
-        lr = lr.setWeightCol(weight)
-    return lr.fit(labeled_features(df))
+    settings = dict(family="binomial", fitIntercept=False, regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=1e-9)
+    if reg:
+        return LogisticRegression(standardization=False, **settings).fit(labeled_features(df))
+    merged = df.groupBy("features", "label").agg(F.count("*").cast("double").alias("times"))
+    return LogisticRegression(standardization=True, weightCol="times", **settings).fit(labeled_features(merged))
+
+
+def cross_validated_losses(df: DataFrame, penalties: list[float], folds: int) -> list[tuple[float, float | None]]:
+    """(penalty, mean log-loss) of the penalised model, every row scored by the weights fitted without its ``fold``.
+
+    ``df`` has columns label, features and fold (from 0).  Where a fold holds
+    all rows, the weights are 0; without rows the loss is None.
+    """
+    df = df.select("label", "features", "fold").persist()
+    width = df.select(F.max(F.size("features"))).first()[0] or 0
+
+    def weights(penalty: float, fold: int) -> list[float]:
+        others = df.where(F.col("fold") != fold)
+        return [0.0] * width if others.isEmpty() else fit_logistic(others, penalty).coefficients.toArray().tolist()
+
+    def loss(penalty: float) -> Column:
+        by_fold = F.array(*(F.array(*map(F.lit, weights(penalty, fold))) for fold in range(folds)))
+        products = F.zip_with("features", F.get(by_fold, F.col("fold")), lambda x, w: x * w)
+        margin = F.aggregate(products, F.lit(0.0), lambda a, b: a + b) * F.when(F.col("label") == 1, -1.0).otherwise(1.0)
+        return F.avg(F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))))
+
+    found = df.agg(*(loss(p).alias(f"p{k}") for k, p in enumerate(penalties))).first() if width else [None] * len(penalties)
+    df.unpersist()
+    return list(zip(penalties, found))
 
 
 def predict(model, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns, ``label``, ``prediction`` and, for classifiers, ``probability`` of class 1."""
-    if isinstance(model, LogisticWeights):
-        return model.transform(df).select(*keep, F.col("label").cast("double"), "prediction", "probability")
     scored = model.transform(labeled_features(df))
     cols = [*keep, "label", "prediction"]
     if "probability" in scored.columns:
@@ -177,8 +117,7 @@ def predict(model, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def coefficients(spark: SparkSession, model, names: list[str], intercept: bool = False) -> DataFrame:
     """``(term, weight)`` rows of a fitted linear model."""
     rows = [("intercept", float(model.intercept))] if intercept else []
-    weights = model.coefficients if isinstance(model, LogisticWeights) else model.coefficients.toArray()
-    rows += [(n, float(w)) for n, w in zip(names, weights)]
+    rows += [(n, float(w)) for n, w in zip(names, model.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, weight double")
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.hashing import keyed_uniform
+from tidewater.operators import ml
 from tidewater.operators.aggregates import distinct_count
+from tidewater.operators.sampling import split_label
 from tidewater.session import job_database
 from tidewater.sources.auctions import parse_bids
 from tidewater.sources.lines import save_parsed
@@ -80,6 +83,22 @@ def auction_bid_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_auction.where("bids > 1").select("auctionid", "bids", ((F.col("last") - F.col("first")) / (F.col("bids") - 1)).alias("mean_increase"))
 
 
+def auction_price_forecast(spark: SparkSession, data_dir: str, reg: float = 0.1) -> DataFrame:
+    """Final prices of the auctions held back from training, forecast from what is known at opening.
+
+    Every auction is one case: its opening bid, duration and item.  A keyed
+    fifth of the auctions is held back.
+    """
+    cases = bids(spark, data_dir).groupBy("auctionid").agg(*(F.max(c).alias(c) for c in ("openbid", "price", "item", "daystolive")))
+    opening, label = F.col("openbid").cast("double").alias("opening"), F.col("price").cast("double").alias("label")
+    cases = cases.select("auctionid", "price", label, opening, "daystolive", F.concat(F.lit("item "), "item").alias("item"), split_label(keyed_uniform(11, "auctionid")).alias("split"))
+    training, held_back = (cases.where(F.col("split") == split) for split in ("train", "test"))
+    if training.isEmpty():
+        return held_back.select("auctionid", "price", F.lit(None).cast("double").alias("forecast"))
+    model = ml.fit_ridge(training, "label", ["opening", "daystolive"], "item", reg)
+    return model.transform(held_back).select("auctionid", "price", F.col("prediction").alias("forecast"))
+
+
 # Reference SQL (DuckDB) over the raw auction_bids line table.
 VALID_BIDS_SQL = r"""
 WITH f AS (SELECT path, line_no, string_split(line, ',') AS f FROM auction_bids)

@@ -63,6 +63,30 @@ def click_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
     return sessions.drop("session_window")
 
 
+def closed_sessions(messages: DataFrame, gap_seconds: int = 1800, lateness: str = "4 hours") -> DataFrame:
+    """A stream of visits, each passed on once, when the watermark has left it behind; then its state is forgotten.
+
+    A pause of ``gap_seconds`` ends a visit.  It is passed on when an event
+    comes that is later than its last one by that pause and ``lateness``.
+    """
+    events = parse_click_messages(messages)[0].where("event_time IS NOT NULL")
+    unique = events.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    visit = F.session_window("event_time", f"{gap_seconds * 1_000_000 - 1} microseconds")
+    visits = unique.groupBy("uid", visit).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("events"), F.sum("click_count").cast("bigint").alias("clicks")
+    )
+    return visits.drop("session_window")
+
+
+def click_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: every user visit that is over, as it was passed on."""
+    work = new_work_dir(spark, "closed_sessions")
+    visits = closed_sessions(clicks_stream(spark, data_dir))
+    with state_partitions(spark, None):
+        run_checkpointed(visits.writeStream.format("parquet").option("path", f"{work}/visits").outputMode("append"), f"{work}/checkpoint")
+    return spark.read.schema(visits.schema).parquet(f"{work}/visits")
+
+
 def click_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream: events, clicks and distinct users per minute of event time.
 

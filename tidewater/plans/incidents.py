@@ -9,7 +9,7 @@ from tidewater.functions.numbers import DECIMAL_TEXT
 from tidewater.operators.aggregates import top_k
 from tidewater.session import checkpoint_root, job_database
 from tidewater.sources.csv_lines import parse_csv_lines
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, save_table
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every data line into string columns named by the header; write as a table that a rerun replaces."""
     db = job_database(spark, "incidents")
-    incidents(spark, data_dir).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.incidents")
+    save_table(incidents(spark, data_dir), f"{db}.incidents")
     return spark.table(f"{db}.incidents")
 
 

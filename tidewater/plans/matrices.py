@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import matrix as mx
 from tidewater.session import job_database
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, save_table
 
 
 def rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products of every valid problem; the others are reported, with the reason, in table ``matrices.rejects``."""
     db = job_database(spark, "matrices")
-    matrix_rejected_problems(spark, data_dir).write.mode("overwrite").saveAsTable(f"{db}.rejects")
+    save_table(matrix_rejected_problems(spark, data_dir), f"{db}.rejects")
     return mx.multiply(rows(spark, data_dir))
 
 

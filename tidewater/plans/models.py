@@ -3,17 +3,19 @@ their evaluations, and keyed resampling of training points."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.hashing import keyed_uniform
 from tidewater.operators import ml
 from tidewater.operators.aggregates import safe_corr
+from tidewater.operators.ranks import rank_correlations
 from tidewater.operators.sampling import resample, train_test_split
 from tidewater.session import job_database
 from tidewater.sources.lines import save_parsed
 from tidewater.sources.points import parse_labeled_points, parse_regression_points
 from tidewater.sources.ratings import RATING_NAMES, encode_ratings, known_class, rating_lines
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, save_table
 
 SEED = 11
 WEIGHTS = (0.8, 0.2)
@@ -47,7 +49,7 @@ def bankruptcy_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _split_ratings(spark, data_dir).cache()
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    model = ml.fit_logistic(train, reg=0.0, collapse_duplicates=True)
+    model = ml.fit_logistic(train, reg=0.0)
     err = ml.error_rate(ml.predict(model, test)).collect()[0].error
     counts = {r.split: r.n for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     data.unpersist()
@@ -59,7 +61,7 @@ def bankruptcy_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the unpenalised logistic model fitted on the training split of the ratings."""
     train = _split_ratings(spark, data_dir).where(F.col("split") == "train")
-    return ml.coefficients(spark, ml.fit_logistic(train, reg=0.0, collapse_duplicates=True), list(RATING_NAMES))
+    return ml.coefficients(spark, ml.fit_logistic(train, reg=0.0), list(RATING_NAMES))
 
 
 # --- linear regression --------------------------------------------------------
@@ -78,7 +80,7 @@ def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     db = job_database(spark, "linear_regression")
     save_parsed(parse_regression_points(read_table(spark, data_dir, "regression_points")), f"{db}.points", f"{db}.rejects")
     model, seconds = ml.fit_linear(spark.table(f"{db}.points"))
-    spark.createDataFrame([(seconds,)], "seconds double").write.mode("overwrite").saveAsTable(f"{db}.training")
+    save_table(spark.createDataFrame([(seconds,)], "seconds double"), f"{db}.training")
     return ml.coefficients(spark, model, REGRESSION_TERMS, intercept=True)
 
 
@@ -106,6 +108,13 @@ def column_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return corr.select(stacked.alias("feature", "corr"))
 
 
+def column_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of every two columns of the regression points, label included."""
+    points = regression_points(spark, data_dir)
+    features = [F.get("features", i).alias(n) for i, n in enumerate(REGRESSION_TERMS)]
+    return rank_correlations(points.select(F.col("label").alias("y"), *features), ["y", *REGRESSION_TERMS])
+
+
 def resample_with_replacement(spark: SparkSession, data_dir: str, fraction: float = 4.0, seed: int = SEED) -> DataFrame:
     """Regression point rows resampled with replacement at ``fraction`` times, keyed and seeded."""
     rows = read_table(spark, data_dir, "regression_points").select("path", "line_no", "line")
@@ -142,6 +151,19 @@ def logistic_l2_area_under_pr(spark: SparkSession, data_dir: str, penalty: float
     return spark.createDataFrame([(n_test, area)], "n_test bigint, area_under_pr double")
 
 
+def fold_of(folds: int) -> Column:
+    """A line's fold, from 0, by its keyed uniform number."""
+    return F.floor(keyed_uniform(SEED, "path", "line_no") * folds).cast("int")
+
+
+def logistic_penalty_choice(spark: SparkSession, data_dir: str, penalties: tuple[float, ...] = (0.01, 0.1, 1.0), folds: int = 5) -> DataFrame:
+    """Log-loss of the L2 model under each penalty by cross-validation; ``best`` marks the least one, of equal ones the larger penalty."""
+    points = parse_labeled_points(read_table(spark, data_dir, "labeled_points"))[0]
+    losses = ml.cross_validated_losses(points.withColumn("fold", fold_of(folds)), list(penalties), folds)
+    best = min((loss, -penalty) for penalty, loss in losses)[1] if losses[0][1] is not None else None
+    return spark.createDataFrame([(p, loss, p == (best and -best)) for p, loss in losses], "penalty double, log_loss double, best boolean")
+
+
 # Reference SQL (DuckDB) for the deterministic parts of the model jobs.
 RATINGS_ENCODE_SQL = """
 WITH f AS (SELECT path, line_no, string_split(line, ',') AS f FROM risk_ratings WHERE starts_with(path, 'bankruptcy/csv/'))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.urls import url_host
 from tidewater.operators import links as lk
+from tidewater.operators.communities import core_numbers, mutual_groups
 from tidewater.operators.graph import pagerank
+from tidewater.operators.search_index import inverted_index, visible_text
 from tidewater.sources.tables import read_table
 
 HUB_HOST = "hub.portal.test"
@@ -70,6 +72,23 @@ def page_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_page.groupBy("src_host", "dst_host").agg(F.count(F.lit(1)).alias("pages"), F.sum("n").alias("links"))
 
 
+def page_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every html page, as last fetched, with its count and its weight for ranking pages by the word."""
+    stored = lk.html_pages(pages(spark, data_dir)).where("html IS NOT NULL")
+    latest = stored.groupBy("url").agg(F.max(F.struct("fetched_at", "html"))["html"].alias("html"))
+    return inverted_index(latest.select("url", visible_text(F.col("html")).alias("text")))
+
+
+def link_mutual_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vertices of the link graph that all reach each other; rank that enters a closed group stays there."""
+    return mutual_groups(read_table(spark, data_dir, "link_edges"))
+
+
+def link_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each vertex sits in the densely linked core of the link graph."""
+    return core_numbers(read_table(spark, data_dir, "link_edges"))
+
+
 def pagerank_undamped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty undamped rounds over the edge list; vertices receiving nothing drop out."""
     return pagerank(read_table(spark, data_dir, "link_edges"), 50)

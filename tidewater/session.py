@@ -65,8 +65,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def job_database(spark: SparkSession, name: str) -> str:
-    """The database that keeps job ``name``'s tables; a rerun finds it again and replaces them."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{checkpoint_root(spark).rstrip('/')}/{name}'")
+    """The database that keeps job ``name``'s tables; a rerun, also by another application, finds it again and replaces them.
+
+    It lies directly in the folder that ``spark.checkpoint.dir`` names, since
+    every application has a checkpoint folder of its own in there.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root.rstrip('/')}/{name}'")
     return name
 
 

@@ -7,12 +7,15 @@ so nothing is lost and the two always add up to the input.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import save_table
+
 LINE_COLUMNS = ("path", "line_no", "line")
 
 
@@ -74,7 +77,7 @@ def save_parsed(parsed: Parsed, table: str, rejects: str) -> None:
     """
     spark = parsed.flagged.sparkSession
     stored = f"{table}_parsed"
-    parsed.together().write.mode("overwrite").format("parquet").partitionBy("valid").saveAsTable(stored)
+    save_table(parsed.together(), stored, partition="valid")
     spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT row.* FROM {stored} WHERE valid")
     spark.sql(f"CREATE OR REPLACE VIEW {rejects} AS SELECT reject.* FROM {stored} WHERE NOT valid")
 
@@ -82,3 +85,8 @@ def save_parsed(parsed: Parsed, table: str, rejects: str) -> None:
 def split_valid(df: DataFrame, valid: Column, rows: list[Column], quarantine: tuple[str, ...] = LINE_COLUMNS) -> Parsed:
     """Split ``df`` by the boolean ``valid`` into projected ``rows`` and raw ``quarantine`` rows."""
     return Parsed(df.withColumn("_valid", F.coalesce(valid, F.lit(False))), rows, quarantine)
+
+
+def literal(separator: str) -> str:
+    """The pattern that matches exactly ``separator``, for functions that split at a regular expression."""
+    return re.escape(separator)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.lines import split_valid
+from tidewater.sources.lines import literal, split_valid
 
 RATING_NAMES = ("IndustrialRisk", "ManagementRisk", "FinancialFlexibility", "Credibility", "Competitiveness", "OperatingRisk")
 CLASS_NAME = "Class"
@@ -35,7 +35,7 @@ def rating_lines(lines: DataFrame, folder: str = "bankruptcy/csv/") -> DataFrame
 
 def encode_ratings(lines: DataFrame, sep: str = ",") -> tuple[DataFrame, DataFrame]:
     """``(path, line_no, features array<double>, label)`` rows and short lines set aside."""
-    f = F.split(F.col("line"), sep, -1)
+    f = F.split(F.col("line"), literal(sep), -1)
     staged = lines.select("path", "line_no", "line", f.alias("_f"))
     features = F.array(*[encode_ordinal(F.get("_f", i), RATING_CODES) for i in range(6)])
     rows = [F.col("path"), F.col("line_no"), features.alias("features"), encode_ordinal(F.get("_f", 6), CLASS_CODES).alias("label")]
@@ -44,5 +44,5 @@ def encode_ratings(lines: DataFrame, sep: str = ",") -> tuple[DataFrame, DataFra
 
 def known_class(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Lines with at least seven fields whose class is exactly ``B`` or ``NB``."""
-    f = F.split(F.col("line"), sep, -1)
+    f = F.split(F.col("line"), literal(sep), -1)
     return lines.where((F.size(f) >= 7) & F.get(f, 6).isin(*CLASS_CODES))

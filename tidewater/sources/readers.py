@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tidewater.functions.numbers import int32_or_null
 from tidewater.operators.numbering import numbered
 from tidewater.sources.csv_lines import CSV_OPTIONS
-from tidewater.sources.lines import read_lines, split_valid
+from tidewater.sources.lines import literal, read_lines, split_valid
 from tidewater.sources.points import parse_labeled_points, parse_regression_points
 
 
@@ -34,7 +34,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     returns ``(rows, rejected lines)``.
     """
     lines = read_lines(spark, path)
-    f = F.split(F.col("line"), sep, -1)
+    f = F.split(F.col("line"), literal(sep), -1)
     cols, valid = [], F.size(f) >= len(schema.fields)
     for i, field in enumerate(schema.fields):
         text = F.get(f, i)
