@@ -18,7 +18,7 @@ from tidewater.llm.decontamination import without_contaminated
 from tidewater.llm.exact_duplicates import exact_duplicates
 from tidewater.llm.jobs import sequences_of
 from tidewater.llm.near_duplicates import near_duplicates
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, stored
 from tidewater.sources.tables import read_table
 
 
@@ -41,7 +41,7 @@ def with_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def drop_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents of ``rows`` whose identifier is not in ``dropped.id``."""
-    return rows.join(dropped, "id", "left_anti").select("doc.*")
+    return rows.join(stored(dropped, "dropped"), "id", "left_anti").select("doc.*")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Stream state kept in RocksDB spills to local disk instead of the executor heap.
@@ -64,6 +64,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as read back from files in the work folder, so that Spark knows its size when it plans a join."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def job_database(spark: SparkSession, name: str) -> str:
     """The database that keeps job ``name``'s tables; a rerun, also by another application, finds it again and replaces them.
 
