@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.evaluation import with_computed
-from tidewater.session import checkpoint_root
+from tidewater.session import checkpoint_root, stored
 
 WINDOW = 13
 #: ASCII characters that separate words: all but letters and digits.
@@ -127,5 +127,5 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text is contaminated, all columns kept."""
     found = contamination(docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text")), items, window, "id", "text")
-    dropped = found.where("contaminated").select(F.col("text_key").alias("dropped_key")).distinct()
+    dropped = stored(found.where("contaminated").select(F.col("text_key").alias("dropped_key")).distinct(), "contaminated")
     return docs.join(dropped, text_key(docs[text_col]) == dropped["dropped_key"], "left_anti")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.ordered import in_runs, with_totals_before
+from tidewater.operators.numbering import in_runs, with_totals_before
 from tidewater.session import checkpoint_root
 
 ARITY = 8
