@@ -68,7 +68,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` as read back from files in the work folder, so that Spark knows its size when it plans a join."""
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def job_database(spark: SparkSession, name: str) -> str:
