@@ -181,6 +181,7 @@ for job, source, table in [("search-log-ingest", "query_log", "search_log"), ("a
 
 def test_catalog_rebuild_matches_sql(spark, sf_dir, tmp_path):
     tables = ["query_log", "auction_bids", "incident_files", "risk_ratings", "kv_lines"]
+    spark.range(1).createOrReplaceTempView("src")  # temporary views of the same name are no tables of the database
     for _ in range(2):
         assert same_rows(rows_of(cj.catalog_rebuild(spark, sf_dir)), duck(cj.CATALOG_REBUILD_SQL, sf_dir, tables))
     assert dict(spark.table("datasets.auctions").dtypes)["bid"] == "float" and {"path", "line_no"} < set(spark.table("dataset_rejects.search_log").columns)

@@ -76,7 +76,8 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
 
 
 def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
-    return spark.sql(f"SHOW TABLES IN {database}" if database else "SHOW TABLES")
+    """Tables of ``database``, or of the current one together with the session's temporary views."""
+    return spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary") if database else spark.sql("SHOW TABLES")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -125,7 +125,7 @@ def rebuild_catalog(spark: SparkSession, tables: dict[str, tuple[DataFrame, Data
         return scan_table(spark, table).agg(F.count("*").alias("n"))
 
     counted = []
-    for name in (r.tableName for r in list_tables(spark, database).collect() if not r.isTemporary):
+    for name in (r.tableName for r in list_tables(spark, database).collect()):
         counted.append(rows_in(f"{database}.{name}").select(F.lit(name).alias("table_name"), F.col("n").alias("n_rows"), F.lit(0).cast("bigint").alias("n_rejected")))
         if name in set_aside:
             counted.append(rows_in(f"{rejects}.{name}").select(F.lit(name), F.lit(0).cast("bigint"), "n"))
