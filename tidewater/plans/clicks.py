@@ -50,17 +50,28 @@ def click_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
 
     The stream keeps events and clicks per user and instant, each record id
     once, so a late event joins or merges the visits that it belongs to when
-    the instants are gathered into sessions.
+    the instants are gathered into sessions.  That happens within each hour
+    first; only an hour's few visits are then put in order per user, so a user
+    with very many events is spread over tasks.
     """
     events = parse_click_messages(drop_redelivered(clicks_stream(spark, data_dir)))[0].where(F.col("event_time").isNotNull())
     instants = events.groupBy("uid", "event_time").agg(F.count(F.lit(1)).alias("events"), F.sum("click_count").cast("bigint").alias("clicks"))
     state = aggregate_to_date(spark, instants, ["uid", "event_time"], "click_sessions")
+    return joined_visits(state, gap_seconds)
+
+
+def joined_visits(instants: DataFrame, gap_seconds: int) -> DataFrame:
+    """Visits (uid, session_start, session_end, events, clicks) from sums per user and ``event_time``."""
     # Session windows still join events exactly their gap apart, so the gap is just below the pause.
     visit = F.session_window("event_time", f"{gap_seconds * 1_000_000 - 1} microseconds")
-    sessions = state.groupBy("uid", visit).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.sum("events").alias("events"), F.sum("clicks").alias("clicks")
-    )
-    return sessions.drop("session_window")
+    totals = F.sum("events").alias("events"), F.sum("clicks").alias("clicks")
+    hours = instants.withColumn("hour", F.date_trunc("hour", "event_time")).groupBy("uid", "hour", visit)
+    parts = hours.agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"), *totals)
+    by_time = Window.partitionBy("uid").orderBy("start")
+    pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(by_time))
+    parts = parts.withColumn("opens", F.coalesce(pause >= gap_seconds * 1_000_000, F.lit(True)).cast("int"))
+    visits = parts.withColumn("visit", F.sum("opens").over(by_time)).groupBy("uid", "visit")
+    return visits.agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"), *totals).drop("visit")
 
 
 def closed_sessions(messages: DataFrame, gap_seconds: int = 1800, lateness: str = "4 hours") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import heavy_hitters, match_rate, top_k
+from tidewater.operators.recommend import recommend_unseen
 from tidewater.session import job_database
 from tidewater.sources.files import relative_path
 from tidewater.sources.lines import file_path, save_parsed
@@ -124,6 +125,18 @@ def search_next_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.groupBy("query_word", "next_word").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("users"))
 
 
+def clicked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, host, searches): the result hosts that each user clicked; a search uploaded twice counts once."""
+    clicks = search_log(spark, data_dir).select("user_id", F.substring_index("hit_url", "/", 1).alias("host"), "access_time", "query_word")
+    return clicks.where("host != ''").distinct().groupBy("user_id", "host").agg(F.count("*").alias("searches"))
+
+
+def search_host_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """``n`` result hosts for every user that they haven't clicked yet, learned from which users click which hosts."""
+    clicked = clicked_hosts(spark, data_dir).withColumn("strength", F.log1p("searches"))
+    return recommend_unseen(clicked, "user_id", "host", "strength", n)
+
+
 def search_click_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per hit rank and their share of all valid searches."""
     log = search_log(spark, data_dir)
