@@ -30,6 +30,12 @@ def in_runs(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("run", F.spark_partition_id()).checkpoint()
 
 
+def with_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """(``column``, ``name``): every value of ``column`` with a whole number from 0, in the order of the values."""
+    values = in_runs(rows.select(column).distinct(), column).withColumn("_all", F.lit(0))
+    return numbered(values, "_all", "run", column, name).select(column, F.col(name).cast("int"))
+
+
 def with_totals_before(rows: DataFrame, key: str, order: list[str], **amounts: Column) -> DataFrame:
     """``rows`` of ``in_runs`` with a column for each amount: its total over the key's earlier rows.
 

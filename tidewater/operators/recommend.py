@@ -6,13 +6,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.numbering import in_runs, numbered
-
-
-def with_ids(uses: DataFrame, column: str, name: str) -> DataFrame:
-    """(``column``, ``name``): every value of ``column`` with a whole number from 0."""
-    values = in_runs(uses.select(column).distinct(), column).withColumn("_all", F.lit(0))
-    return numbered(values, "_all", "run", column, name).select(column, F.col(name).cast("int"))
+from tidewater.operators.numbering import with_ids
 
 
 def fit_tastes(uses: DataFrame, rank: int = 16, penalty: float = 0.1, confidence: float = 10.0, rounds: int = 10, seed: int = 11) -> ALSModel:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import heavy_hitters, match_rate, top_k
+from tidewater.operators.frequent_sets import frequent_sets
 from tidewater.operators.recommend import recommend_unseen
 from tidewater.session import job_database
 from tidewater.sources.files import relative_path
@@ -137,6 +138,12 @@ def search_host_recommendations(spark: SparkSession, data_dir: str, n: int = 10)
     return recommend_unseen(clicked, "user_id", "host", "strength", n)
 
 
+def search_host_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of result hosts that at least five users and 0.5 % of all users click; ``hosts`` are joined by commas."""
+    sets = frequent_sets(clicked_hosts(spark, data_dir), "user_id", "host", least_users=5, one_in=200)
+    return sets.select(F.array_join("items", ",").alias("hosts"), "size", "users")
+
+
 def search_click_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per hit rank and their share of all valid searches."""
     log = search_log(spark, data_dir)
