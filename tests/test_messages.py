@@ -107,6 +107,7 @@ BATCH_CASES = [
     (ck.click_os_share_per_hour, cq.CLICK_OS_SHARE_PER_HOUR_SQL, "click_messages"),
     (ck.click_late_event_share, cq.CLICK_LATE_EVENT_SHARE_SQL, "click_messages"),
     (ck.click_user_retention, cq.CLICK_USER_RETENTION_SQL, "click_messages"),
+    (ck.click_traffic_spikes, cq.CLICK_TRAFFIC_SPIKES_SQL, "click_messages"),
 ]
 
 

@@ -44,6 +44,7 @@ CASES = [
     (sl.search_click_positions, q.SEARCH_CLICK_POSITIONS_SQL),
     (sl.first_result_click_rate, q.FIRST_RESULT_CLICK_RATE_SQL),
     (sl.search_log_ingest, q.SEARCH_LOG_INGEST_SQL),
+    (sl.search_log_merge_retries, q.SEARCH_LOG_MERGE_RETRIES_SQL),
 ]
 
 
@@ -52,6 +53,15 @@ def test_matches_reference_sql(spark, sf_dir, job, sql):
     assert same_rows(rows_of(job(spark, sf_dir)), duck(sql, sf_dir, ["query_log"]))
 
 
+def test_retried_lines_are_kept_once(spark):
+    files = {"d/part-1": "aab", "d/retry-1": "abcc", "d/retry-2": "cde", "e/retry-1": "a", "retry-3": "x", "/retry-3": "x", "d/retry-x/part": "a"}
+    lines = spark.createDataFrame([(path, k, line) for path, text in files.items() for k, line in enumerate(text)], "path string, line_no long, line string")
+    merged = sl.without_retried_lines(lines)
+    kept = {"d/part-1": "aab", "d/retry-1": "cc", "d/retry-2": "de", "e/retry-1": "a", "retry-3": "x", "/retry-3": "x", "d/retry-x/part": "a"}
+    found = {path: "".join(r.line for r in sorted(merged.collect(), key=lambda r: r.line_no) if r.path == path) for path in files}
+    assert found == kept and same_rows(rows_of(sl.without_retried_lines(merged)), rows_of(merged))
+
+
 def test_approximate_jobs_within_bounds(spark, sf_dir):
     valid = duck(q.VALID_SEARCH_LOG_SQL, sf_dir, ["query_log"])
     users = {r[3] for r in valid}

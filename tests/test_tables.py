@@ -40,8 +40,9 @@ def test_bid_parsing_rules(spark):
         (au.auction_summary, au.AUCTION_SUMMARY_SQL),
         (au.auction_price_vs_open, au.AUCTION_PRICE_VS_OPEN_SQL),
         (au.auction_bid_increments, au.AUCTION_BID_INCREMENTS_SQL),
+        (au.auction_winners, au.AUCTION_WINNERS_SQL),
     ],
-    ids=["ingest", "distinct", "summary", "price_vs_open", "bid_increments"],
+    ids=["ingest", "distinct", "summary", "price_vs_open", "bid_increments", "winners"],
 )
 def test_auction_jobs_match_sql(spark, sf_dir, job, sql):
     assert same_rows(rows_of(job(spark, sf_dir)), duck(sql, sf_dir, ["auction_bids"]))

@@ -83,6 +83,24 @@ def auction_bid_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_auction.where("bids > 1").select("auctionid", "bids", ((F.col("last") - F.col("first")) / (F.col("bids") - 1)).alias("mean_increase"))
 
 
+def auction_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per auction: the highest bid, the earliest of equal ones, with its bidder; the best bid of anybody else; and
+    whether the recorded final price is that bid on every line.
+
+    Bids are reduced to one row per bidder first, so a heavily bid auction
+    collapses before its bidders are compared.
+    """
+    best = F.min(F.struct((-F.col("bid")).alias("down"), "bidtime", "bidder", "bid")).alias("best")
+    prices = F.min("price").alias("low"), F.max("price").alias("high")
+    per_bidder = bids(spark, data_dir).groupBy("auctionid", "bidder").agg(best, *prices)
+    won = per_bidder.groupBy("auctionid").agg(F.min("best").alias("won"), F.min("low").alias("low"), F.max("high").alias("high"))
+    others = per_bidder.join(won.select("auctionid", "won"), "auctionid").where("bidder != won.bidder").groupBy("auctionid").agg(F.max("best.bid").alias("runner_up_bid"))
+    agrees = (F.col("low") == F.col("won.bid")) & (F.col("high") == F.col("won.bid"))
+    return won.join(others, "auctionid", "left").select(
+        "auctionid", F.col("won.bidder").alias("winner"), F.col("won.bid").alias("winning_bid"), "won.bidtime", "runner_up_bid", agrees.alias("price_agrees")
+    )
+
+
 def auction_price_forecast(spark: SparkSession, data_dir: str, reg: float = 0.1) -> DataFrame:
     """Final prices of the auctions held back from training, forecast from what is known at opening.
 
@@ -133,6 +151,15 @@ FROM (
 ) GROUP BY auctionid HAVING count(*) > 1
 """
 
+AUCTION_WINNERS_SQL = f"""
+WITH b AS ({VALID_BIDS_SQL}),
+w AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY auctionid ORDER BY bid DESC, bidtime, bidder) = 1)
+SELECT w.auctionid, w.bidder AS winner, w.bid AS winning_bid, w.bidtime,
+       (SELECT max(bid) FROM b WHERE b.auctionid = w.auctionid AND b.bidder <> w.bidder) AS runner_up_bid,
+       (SELECT bool_and(price = w.bid) FROM b WHERE b.auctionid = w.auctionid) AS price_agrees
+FROM w
+"""
+
 AUCTION_PRICE_VS_OPEN_SQL = f"""
 SELECT item, count(*) AS auctions, sum(n) AS bids, sum(n) / count(*) AS bids_per_auction, avg(markup) AS avg_markup
 FROM (

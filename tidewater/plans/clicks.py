@@ -117,6 +117,35 @@ def click_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def click_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: messages per minute of broker time, each record id once, scored against the hour before (see ``surges``)."""
+    minute = F.window("timestamp", "1 minute").alias("w")
+    counts = drop_redelivered(clicks_stream(spark, data_dir)).groupBy(minute).agg(F.count(F.lit(1)).alias("events")).select(F.col("w.start").alias("minute"), "events")
+    return surges(aggregate_to_date(spark, counts, ["minute"], "click_traffic_spikes"))
+
+
+def surges(counts: DataFrame, minutes: int = 60) -> DataFrame:
+    """(minute, events, expected, score) of every row of ``counts`` (minute, events).
+
+    ``expected`` is the mean of the ``minutes`` before, in which a minute
+    without a row counts as 0; ``score`` is the distance from it in standard
+    deviations, null where those minutes are all alike.  Both are null in the
+    first ``minutes``.  Each count is passed on to the minutes that it is
+    compared with, so no task has to hold the whole history.
+    """
+    first = counts.agg(F.min(F.unix_seconds("minute"))).first()[0]
+    later = F.explode(F.sequence(F.lit(0), F.lit(minutes))).alias("later")
+    passed = counts.select(F.unix_seconds("minute").alias("at"), F.col("events").cast("decimal(15,0)").alias("n"), later)
+    before = F.when(F.col("later") > 0, F.col("n")).otherwise(0)
+    sums = passed.groupBy((F.col("at") + F.col("later") * 60).alias("at")).agg(
+        F.max(F.when(F.col("later") == 0, F.col("n"))).cast("bigint").alias("events"), F.sum(before).alias("total"), F.sum(before * before).alias("squares")
+    )
+    spread = F.sqrt((F.col("squares") * minutes - F.col("total") * F.col("total")).cast("double")) / minutes
+    expected = F.when(F.col("at") - F.lit(first) >= minutes * 60, F.col("total").cast("double") / minutes)
+    scored = sums.where("events IS NOT NULL").select(F.timestamp_seconds("at").alias("minute"), "events", expected.alias("expected"), spread.alias("spread"))
+    return scored.select("minute", "events", "expected", F.when(F.col("spread") > 0, (F.col("events") - F.col("expected")) / F.col("spread")).alias("score"))
+
+
 def ingest_click_stream(
     messages: DataFrame, target: str, work: str, dedup_watermark: str | None = None, partitions: int | None = None
 ) -> None:

@@ -73,3 +73,15 @@ s AS (SELECT *, sum(CASE WHEN before IS NULL OR event_time - before >= INTERVAL
 SELECT uid, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events, CAST(sum(click_count) AS BIGINT) AS clicks
 FROM s GROUP BY uid, visit
 """
+
+CLICK_TRAFFIC_SPIKES_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", date_trunc('minute', timezone('UTC', timestamp)) AS minute FROM click_messages),
+c AS (SELECT minute, count(*) AS events FROM r GROUP BY minute),
+every AS (SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute FROM c),
+n AS (SELECT minute, events, coalesce(events, 0) AS n FROM every LEFT JOIN c USING (minute)),
+s AS (SELECT minute, events, count(*) OVER hour AS minutes, avg(n) OVER hour AS mean, stddev_pop(n) OVER hour AS spread
+      FROM n WINDOW hour AS (ORDER BY minute ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
+SELECT minute, events, CASE WHEN minutes = 60 THEN mean END AS expected,
+       CASE WHEN minutes = 60 AND spread > 0 THEN (events - mean) / spread END AS score
+FROM s WHERE events IS NOT NULL
+"""

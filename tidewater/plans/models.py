@@ -10,11 +10,12 @@ from tidewater.functions.hashing import keyed_uniform
 from tidewater.operators import ml
 from tidewater.operators.aggregates import safe_corr
 from tidewater.operators.ranks import rank_correlations
+from tidewater.operators.rules import short_rules
 from tidewater.operators.sampling import resample, train_test_split
 from tidewater.session import job_database
-from tidewater.sources.lines import save_parsed
+from tidewater.sources.lines import literal, save_parsed
 from tidewater.sources.points import parse_labeled_points, parse_regression_points
-from tidewater.sources.ratings import RATING_NAMES, encode_ratings, known_class, rating_lines
+from tidewater.sources.ratings import CLASS_CODES, RATING_CODES, RATING_NAMES, encode_ratings, known_class, rating_lines
 from tidewater.sources.tables import read_table, save_table
 
 SEED = 11
@@ -64,6 +65,19 @@ def risk_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.coefficients(spark, ml.fit_logistic(train, reg=0.0), list(RATING_NAMES))
 
 
+def bankruptcy_rating_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest rules over the six ratings that tell bankrupt from sound companies, from all rating files.
+
+    A rule covers at least 5 % of the companies and is right for 90 % of them.
+    """
+    lines = read_table(spark, data_dir, "risk_ratings")
+    tabbed = F.col("path").startswith("bankruptcy/tsv/")
+    known = [known_class(lines.where(only), sep).select(F.split("line", literal(sep), -1).alias("f")) for sep, only in (("\t", tabbed), (",", ~tabbed))]
+    cases = known[0].union(known[1]).select(*(F.get("f", i).alias(name) for i, name in enumerate((*RATING_NAMES, "class"))))
+    rules = short_rules(cases, RATING_NAMES, list(RATING_CODES), "class", list(CLASS_CODES))
+    return rules.select(F.array_join("conditions", " and ").alias("rule"), "class", "covered", "correct")
+
+
 # --- linear regression --------------------------------------------------------
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tidewater.operators.aggregates import heavy_hitters, match_rate, top_k
 from tidewater.operators.frequent_sets import frequent_sets
 from tidewater.operators.recommend import recommend_unseen
-from tidewater.session import job_database
+from tidewater.session import job_database, stored
 from tidewater.sources.files import relative_path
 from tidewater.sources.lines import file_path, save_parsed
 from tidewater.sources.searchlog import parse_search_log, valid_search_log
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, save_table
 from tidewater.streaming.sinks import parsed_writer, run_checkpointed
 
 
@@ -37,6 +37,30 @@ def search_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{db}.search_log")
 
 
+def without_retried_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` (path, line_no, line) without those of retried uploads that their folder holds already.
+
+    A file named ``retry-...`` repeats an upload.  Its line stays only where no
+    other upload of the folder has an equal one, and of several retries the one
+    with the smallest path keeps it.  Uploads that are not retries stay whole:
+    only the lines found in retries are looked up in them.
+    """
+    name = F.substring_index("path", "/", -1)
+    placed = lines.select("path", "line_no", "line", F.left("path", F.length("path") - F.length(name)).alias("folder"), name.startswith("retry-").alias("retry"))
+    uploads, retries = placed.where("NOT retry"), placed.where("retry")
+    retried = stored(retries.groupBy("folder", "line").agg(F.min("path").alias("path")), "retried_lines")
+    present = uploads.join(retried.select("folder", "line"), ["folder", "line"], "left_semi").select("folder", "line").distinct()
+    missing = retried.join(present, ["folder", "line"], "left_anti")
+    return uploads.union(retries.join(missing, ["folder", "line", "path"], "left_semi").select(uploads.columns)).select("path", "line_no", "line")
+
+
+def search_log_merge_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log with retried uploads merged in, as table ``search_log.merged_lines``, which a rerun replaces."""
+    table = f"{job_database(spark, 'search_log')}.merged_lines"
+    save_table(without_retried_lines(read_table(spark, data_dir, "query_log")), table)
+    return spark.table(table)
+
+
 # Searches per user, asked of a view through SQL.
 USER_COUNTS_SQL = "SELECT UserID, count(*) AS PotNum FROM {view} GROUP BY UserID"
 

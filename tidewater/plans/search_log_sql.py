@@ -81,3 +81,11 @@ WITH s AS (
 SELECT query_word, next_word, count(*) AS steps, count(DISTINCT user_id) AS users
 FROM n WHERE query_word <> next_word GROUP BY 1, 2
 """
+
+SEARCH_LOG_MERGE_RETRIES_SQL = r"""
+WITH n AS (SELECT path, line_no, line, regexp_extract(path, '[^/]*$') AS name FROM query_log),
+p AS (SELECT *, starts_with(name, 'retry-') AS retry, left(path, length(path) - length(name)) AS folder FROM n)
+SELECT path, line_no, line FROM p
+WINDOW same AS (PARTITION BY folder, line)
+QUALIFY NOT retry OR (bool_and(retry) OVER same AND path = min(path) OVER same)
+"""
