@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.urls import resolve_link
 from tidewater.operators.graph import pagerank
-from tidewater.operators.matrix import check_problems, multiply
+from tidewater.operators.matrix import block_pieces, check_problems, multiply
 from tidewater.plans import matrices as mt
 from tidewater.plans import web
 from tidewater.plans import web_sql as wq
@@ -180,6 +180,22 @@ def test_matrix_checks_on_built_rows(spark):
     assert sorted((r.i, r.j, r.v) for r in multiply(rows).collect()) == [(0, 0, 1.0), (1, 0, 3.0)]
 
 
+def test_products_larger_than_a_block(spark):
+    """No task needs more of a matrix than one block of each side, and the blocks' sums are the whole product."""
+    rng = np.random.default_rng(1)
+    sides = {p: (rng.normal(size=(m, k)), rng.normal(size=(k, n))) for p, m, k, n in [("wide", 2, 7, 9), ("tall", 10, 3, 1), ("deep", 1, 11, 1), ("even", 6, 6, 6)]}
+    rows = spark.createDataFrame(
+        [(p, side, i, row.tolist()) for p, pair in sides.items() for side, matrix in zip(("left", "right"), pair) for i, row in enumerate(matrix)],
+        "problem string, side string, row_idx long, vals array<double>",
+    )
+    largest = block_pieces(rows, 3).groupBy("problem", "bi", "bj", "bt", "side").agg(F.count("*").alias("n"), F.max(F.size("vals")).alias("length"))
+    assert largest.agg(F.max("n"), F.max("length")).first() == (3, 3)
+    got = {(r.problem, r.i, r.j): r.v for r in multiply(rows, block=3).collect()}
+    want = {(p, i, j): v for p, (a, b) in sides.items() for (i, j), v in np.ndenumerate(a @ b)}
+    assert got.keys() == want.keys() and multiply(rows, block=3).count() == len(want)
+    assert all(got[cell] == pytest.approx(v) for cell, v in want.items())
+
+
 MATRIX_SQL = [
     (mt.matrix_shapes, mt.MATRIX_SHAPES_SQL),
     (mt.matrix_row_slice, mt.MATRIX_ROW_SLICE_SQL),

@@ -1,15 +1,23 @@
 """Dense matrices stored as rows ``(problem, side, row_idx, vals)``.
 
-Products join left cells ``(i, t, a)`` to right rows ``t`` on ``(problem, t)``
-and sum ``a * b_tj`` per ``(problem, i, j)``.  Shapes are checked first and
-invalid problems reported.
+Products are computed block by block: Spark brings the pieces of rows and
+columns that meet in a block of the product to one task, which multiplies them.
+Shapes are checked first and invalid problems reported.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLOCK = 1024  # rows and columns of a block: 8 MB of doubles
+
 
 def cells(rows: DataFrame) -> DataFrame:
     """``(problem, side, i, j, v)``: one row per stored element, nulls kept."""
@@ -41,7 +49,7 @@ def matrix_column(rows: DataFrame, index: int) -> DataFrame:
 
 
 def check_problems(rows: DataFrame) -> DataFrame:
-    """``(problem, valid, reason)`` for every problem, from one aggregate over its rows.
+    """``(problem, valid, reason)`` for every problem, and the rows and columns of a valid one's product, from one aggregate over its rows.
 
     ``(problem, side, row_idx)`` identifies a stored row, so a side's indices
     are exactly 0..n-1 when the smallest is 0 and the largest is n - 1.
@@ -73,21 +81,60 @@ def check_problems(rows: DataFrame) -> DataFrame:
         .when((F.col("l_nulls") > 0) | (F.col("r_nulls") > 0), "null element")
         .when(F.col("l_min_len") != F.col("r_n"), "inner dimensions differ")
     )
-    return agg.select("problem", reason.isNull().alias("valid"), reason.alias("reason"))
+    return agg.select(
+        "problem", reason.isNull().alias("valid"), reason.alias("reason"), F.col("l_n").alias("n_rows"), F.col("r_min_len").alias("n_cols")
+    )
+
+
+def block_pieces(rows: DataFrame, block: int) -> DataFrame:
+    """The rows of valid problems, cut to ``block`` values and repeated for every block of the product that needs them.
+
+    Product block ``(bi, bj)`` is the sum over ``bt`` of left block ``(bi, bt)`` times right block ``(bt, bj)``.
+    """
+    shapes = check_problems(rows).where("valid AND n_cols > 0").select("problem", "n_rows", "n_cols")
+    is_left = F.col("side") == "left"
+
+    def blocks(length):
+        return F.explode(F.sequence(F.lit(0), F.floor((length - 1) / block).cast("int")))
+
+    own = F.floor(F.col("row_idx") / block).cast("int")
+    pieces = (
+        rows.where(F.col("side").isin("left", "right"))
+        .join(shapes, "problem")
+        .withColumn("_piece", blocks(F.size("vals")))
+        .withColumn("_copy", blocks(F.when(is_left, F.col("n_cols")).otherwise(F.col("n_rows"))))
+    )
+    return pieces.select(
+        "problem",
+        F.when(is_left, own).otherwise(F.col("_copy")).alias("bi"),
+        F.when(is_left, F.col("_copy")).otherwise(F.col("_piece")).alias("bj"),
+        F.when(is_left, F.col("_piece")).otherwise(own).alias("bt"),
+        "side",
+        "row_idx",
+        F.slice("vals", F.col("_piece") * block + 1, block).cast("array<double>").alias("vals"),
+    )
 
 
-def multiply(rows: DataFrame) -> DataFrame:
+def multiply(rows: DataFrame, block: int = BLOCK) -> DataFrame:
     """``(problem, i, j, v)``: every cell of left x right for each valid problem, zeros included.
 
-    Each left cell ``(i, t, a)`` joins the single right row ``t`` of its
-    problem (a many-to-one join), the row scaled by ``a`` is exploded into
-    ``(i, j, a * b_tj)`` inside the same task, and the terms are summed per
-    ``(problem, i, j)`` with map-side partial sums.  Only the left side is
-    filtered to valid problems; the join drops the right rows of all others.
+    A task holds one block of the product and the two blocks being multiplied,
+    whatever the size of the matrices and the number of problems.
     """
-    valid = check_problems(rows).where("valid").select("problem")
-    left = rows.where(F.col("side") == "left").join(valid, "problem", "left_semi")
-    a = cells(left).select("problem", "i", F.col("j").alias("t"), F.col("v").alias("a"))
-    b = rows.where(F.col("side") == "right").select("problem", F.col("row_idx").alias("t"), F.col("vals").alias("b"))
-    terms = a.join(b, ["problem", "t"]).select("problem", "i", "a", F.posexplode("b").alias("j", "b"))
-    return terms.groupBy("problem", "i", F.col("j").cast("bigint").alias("j")).agg(F.sum(F.col("a") * F.col("b")).alias("v"))
+    keys = ["problem", "bi", "bj"]
+
+    def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = (piece for frame in frames for piece in frame.itertuples(index=False, name=None))
+        for (problem, bi, bj), of_block in groupby(pieces, itemgetter(0, 1, 2)):
+            total = 0.0
+            for _, factors in groupby(of_block, itemgetter(3)):
+                left, right = (np.array([piece[6] for piece in side]) for _, side in groupby(factors, itemgetter(4)))
+                total = total + left @ right
+            i = np.arange(len(total)) + bi * block
+            yield pd.DataFrame({"problem": problem, "i": i, "first_j": bj * block, "v": list(total)})
+
+    ordered = block_pieces(rows, block).repartition(*keys).sortWithinPartitions(*keys, "bt", "side", "row_idx")
+    product_rows = ordered.mapInPandas(products, f"problem {rows.schema['problem'].dataType.simpleString()}, i bigint, first_j bigint, v array<double>")
+    return product_rows.select("problem", "i", "first_j", F.posexplode("v").alias("j", "v")).select(
+        "problem", "i", (F.col("first_j") + F.col("j")).alias("j"), "v"
+    )
