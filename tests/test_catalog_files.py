@@ -7,6 +7,7 @@ import os
 import subprocess
 import sys
 
+import pytest
 from conftest import duck, rows_of, same_rows
 from pyspark.sql import functions as F
 
@@ -148,6 +149,38 @@ def test_merge_inventory_and_size(spark, tmp_path):
     assert sorted(r.line for r in read_text_lines(spark, dst).collect()) == sorted(["a", "b\r", "", "天"])
 
 
+@pytest.mark.parametrize("implementation", ["LocalFileSystem", "RawLocalFileSystem"])
+def test_large_merged_files_are_written_in_pieces(spark, tmp_path, implementation):
+    """Many tasks write each file, on storage that joins files (the raw one) and on storage that does not."""
+    root, lines = tmp_path / "logs", [f"{k} 天" * (k % 7) for k in range(4000)]
+    root.mkdir()
+    for part in range(4):
+        (root / f"part-{part}.tsv").write_text("".join(f"{line}\n" for line in lines[part::4]))
+    (root / "retry-1.tsv").write_text("left out\n")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.file.impl", f"org.apache.hadoop.fs.{implementation}")
+    hadoop.set("fs.file.impl.disable.cache", "true")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    stages = spark.sparkContext.statusTracker()
+    try:
+        for files in (1, 3):
+            dst = str(tmp_path / f"merged-{files}")
+            spark.sparkContext.setJobGroup(dst, "merge")
+            merge_files(spark, str(root), dst, contains="part-", files=files, piece_bytes=5000)
+            tasks = [stages.getStageInfo(s).numTasks for job in stages.getJobIdsForGroup(dst) for s in stages.getJobInfo(job).stageIds if stages.getStageInfo(s)]
+            assert max(tasks) >= dataset_size(spark, dst).first().bytes / 5000
+            data = [f for f in os.listdir(dst) if not f.startswith((".", "_"))]
+            assert len(data) == files and os.listdir(dst).count("_SUCCESS") == 1 and len([f for f in os.listdir(dst) if f.startswith("_")]) == 1
+            sizes = [os.path.getsize(os.path.join(dst, f)) for f in data]
+            assert max(sizes) < 1.5 * min(sizes)
+            assert sorted(r.line for r in read_text_lines(spark, dst).collect()) == sorted(lines)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        hadoop.unset("fs.file.impl")
+        hadoop.unset("fs.file.impl.disable.cache")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_cli_ingest_rerun_replaces(spark, sf_dir, tmp_path):
     from tidewater.cli import main
 
