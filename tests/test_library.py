@@ -109,6 +109,23 @@ def test_console_and_partition_sinks(spark, tmp_path, capfd):
     assert seen.value == 25
 
 
+def test_console_sink_fetches_only_what_it_prints(spark, tmp_path, capsys):
+    """A batch of 20 MB is printed by an application that may fetch 1 MB of results."""
+    src = str(tmp_path / "in")
+    spark.range(0, 100_000, 1, 1).selectExpr("lpad(id, 200, '.') AS value").write.text(src)
+    conf, key = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = conf.get(key, "1g")
+    conf.set(key, "1m")
+    try:
+        q = run_checkpointed(console_sink(spark.readStream.text(src), rows=10), f"{new_work_dir(spark, 'console')}/c")
+    finally:
+        conf.set(key, before)
+    printed = capsys.readouterr().out
+    assert "Batch: 0" in printed and "only showing top 10 rows" in printed
+    assert [line.strip("| ") for line in printed.splitlines() if line.startswith("|")] == ["value", *(f"{k:.>200}" for k in range(10))]
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 100_000
+
+
 def test_topic_folder_round_trip(spark, tmp_path):
     assert _kafka_target("kafka://b1:9092,b2:9092/words") == ("b1:9092,b2:9092", "words")
     assert _kafka_target(str(tmp_path)) is None

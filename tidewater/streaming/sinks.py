@@ -75,8 +75,19 @@ def compact_update_log(spark: SparkSession, folder: str, keys: list[str], target
 
 
 def console_sink(stream: DataFrame, rows: int = 10, output_mode: str = "append") -> DataStreamWriter:
-    """A writer printing the first ``rows`` rows of every batch to the console."""
-    return stream.writeStream.format("console").outputMode(output_mode).option("numRows", rows).option("truncate", False)
+    """A writer printing the first ``rows`` rows of every batch to the console.
+
+    Spark's own console format fetches whole batches to print their first rows;
+    here each task hands over no more than it may have to print.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        line = "-" * 43
+        print(f"{line}\nBatch: {batch_id}\n{line}")
+        # One row more than printed tells show() whether to say that others follow.
+        batch.orderBy(F.monotonically_increasing_id()).limit(rows + 1).show(rows, truncate=False)
+
+    return stream.writeStream.outputMode(output_mode).foreachBatch(show)
 
 
 def partition_sink(stream: DataFrame, fn: Callable[[Iterable[Row]], None]) -> DataStreamWriter:
